@@ -19,6 +19,7 @@ from parkwatch.operators import audit, feeds, forecast, occupancy, quality, regi
 from parkwatch.plans import ingest as plans
 from parkwatch.session import new_work_dir, shared_dir
 from parkwatch.sources import sinks
+from parkwatch.sources.sizing import spread_small_input
 from parkwatch.sources.schemas import PARKING_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_HISTORY
 from parkwatch.sources.tables import read_parking_history as _scan_parking
 from parkwatch.sources.tables import read_table, table_path
@@ -27,7 +28,8 @@ from parkwatch.streaming import ingest_stream as streams
 
 
 def _t(spark, d, name):
-    return read_table(spark, d, name)
+    df = read_table(spark, d, name)
+    return spread_small_input(df) if name == "captures" else df
 
 
 def _labelled(spark, d):

@@ -18,7 +18,7 @@ from parkwatch.functions.clock import (
     slot_start,
 )
 from parkwatch.functions.text import EXPECTED_CAR_PARKS, UNKNOWN_CAR_PARK
-from parkwatch.operators.feeds import decoded_runs
+from parkwatch.operators.feeds import decoded_runs, select_where
 from parkwatch.sources.schemas import DECLARED_KEYS
 
 SLOT_MICROS = SLOT_MINUTES * 60 * 1_000_000
@@ -49,8 +49,9 @@ def with_coverage(labelled: DataFrame) -> DataFrame:
 
 def coverage_audit(labelled: DataFrame) -> DataFrame:
     """Accepted parking runs whose set of car-park letters differs from A, B, C, E, F."""
-    d = with_coverage(labelled).filter(F.col("mismatch"))
-    return d.select("run_id", "site", "retrieved_at", "missing", "extra")
+    d = with_coverage(labelled)
+    return select_where(d, F.coalesce(F.col("mismatch"), F.lit(False)),
+                        *[F.col(c) for c in ("run_id", "site", "retrieved_at", "missing", "extra")])
 
 
 def traffic_row_count(days) -> F.Column:
@@ -122,19 +123,20 @@ def rejected_feed_report(captures: DataFrame) -> DataFrame:
 def fallback_usage(labelled: DataFrame) -> DataFrame:
     """Per site and local date: accepted parking runs, those that used the fallback map,
     and the rows those fallback runs labelled '?'."""
-    d = labelled.filter("parking_accepted")
-    fb = F.col("map_source") == "fallback"
+    ok = F.col("parking_accepted")
+    fb = ok & (F.col("map_source") == "fallback")
     unknown = F.size(F.filter("elements", lambda e: e["car_park"] == UNKNOWN_CAR_PARK))
-    return d.groupBy("site", F.to_date("retrieved_at").alias("local_date")).agg(
-        F.count("*").alias("runs"),
+    g = labelled.groupBy("site", F.to_date("retrieved_at").alias("local_date")).agg(
+        F.count(F.when(ok, 1)).alias("runs"),
         F.count(F.when(fb, 1)).alias("fallback_runs"),
         F.coalesce(F.sum(F.when(fb, unknown)), F.lit(0)).cast("bigint").alias("unknown_rows"),
     )
+    return g.filter(F.col("runs") > 0)
 
 
 def totals_mismatch(captures: DataFrame) -> DataFrame:
     """Published site totals beside the sums of the car-park elements, per accepted run."""
-    d = decoded_runs(captures).filter("parking_accepted")
+    d = decoded_runs(captures)
 
     def summed(field):
         return F.aggregate(
@@ -145,8 +147,8 @@ def totals_mismatch(captures: DataFrame) -> DataFrame:
 
     t_occ = P.variant_long(F.col("p.totalOccupied"))
     t_vac = P.variant_long(F.col("p.totalVacant"))
-    d = d.select(
-        "run_id", "site",
+    d = select_where(
+        d, F.col("parking_accepted"), F.col("run_id"), F.col("site"),
         t_occ.alias("total_occupied"), summed("occupied").alias("sum_occupied"),
         t_vac.alias("total_vacant"), summed("vacant").alias("sum_vacant"),
     )

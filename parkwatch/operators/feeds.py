@@ -118,15 +118,14 @@ def validate_feeds(captures: DataFrame) -> DataFrame:
 def rejected_bodies(captures: DataFrame) -> DataFrame:
     """Rejected feeds with their raw body and reason, kept for inspection and replay."""
     d = decoded_runs(captures)
-    parking = d.filter(~F.col("parking_accepted")).select(
-        "run_id", "site", "captured_at", F.lit("parking").alias("feed"),
-        F.col("parking_reason").alias("reason"), F.col("parking_body").alias("body"),
-    )
-    traffic = d.filter(~F.col("traffic_accepted")).select(
-        "run_id", "site", "captured_at", F.lit("traffic").alias("feed"),
-        F.col("traffic_reason").alias("reason"), F.col("traffic_body").alias("body"),
-    )
-    return parking.unionByName(traffic)
+
+    def bad(feed):
+        return F.when(~F.col(f"{feed}_accepted"), F.struct(
+            F.lit(feed).alias("feed"), F.col(f"{feed}_reason").alias("reason"),
+            F.col(f"{feed}_body").alias("body")))
+
+    rows = F.filter(F.array(bad("parking"), bad("traffic")), lambda x: x.isNotNull())
+    return d.select("run_id", "site", "captured_at", F.inline(rows))
 
 
 def _element_row(e: Column, i: Column) -> Column:
@@ -138,16 +137,33 @@ def _element_row(e: Column, i: Column) -> Column:
     )
 
 
+def only_if(accepted: Column, rows: Column) -> Column:
+    """The rows of an accepted feed, NULL otherwise, for use inside a generator.
+
+    Generating from NULL yields no row, so rejected runs drop out without a Filter; a Filter
+    on the verdict would be pushed below the decode and evaluate it a second time.
+    """
+    return F.when(accepted, rows)
+
+
+def select_where(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """``df.filter(condition).select(*columns)`` for conditions computed from the decoded
+    bodies: the row is kept through a one-element generator, so the condition is not pushed
+    below the decode and evaluated twice."""
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def parking_elements(captures: DataFrame) -> DataFrame:
     """Elements of every accepted parking body with the run's site, time and totals."""
-    d = decoded_runs(captures).filter("parking_accepted")
+    d = decoded_runs(captures)
     return d.select(
         "run_id",
         "site",
         "retrieved_at",
         P.variant_long(F.col("p.totalOccupied")).alias("total_occupied"),
         P.variant_long(F.col("p.totalVacant")).alias("total_vacant"),
-        F.inline(F.transform(F.col("p.occupancy"), _element_row)),
+        F.inline(only_if(F.col("parking_accepted"),
+                         F.transform(F.col("p.occupancy"), _element_row))),
     )
 
 
@@ -180,9 +196,10 @@ def traffic_rows_array(days: Column) -> Column:
 
 
 def _traffic_rows(captures: DataFrame) -> DataFrame:
-    d = decoded_runs(captures).filter("traffic_accepted")
+    d = decoded_runs(captures)
     return d.select(
-        "run_id", "site", "retrieved_at", F.inline(traffic_rows_array(F.col("t.traffic.days")))
+        "run_id", "site", "retrieved_at",
+        F.inline(only_if(F.col("traffic_accepted"), traffic_rows_array(F.col("t.traffic.days")))),
     )
 
 
@@ -235,7 +252,7 @@ def labelled_runs(captures: DataFrame, fallback: DataFrame) -> DataFrame:
 def ingest_parking(captures: DataFrame, fallback: DataFrame) -> DataFrame:
     """Parking history rows (with run_id): every element of every accepted parking body,
     labelled with the run's region map; unknown ids become '?'."""
-    d = labelled_runs(captures, fallback).filter("parking_accepted")
+    d = labelled_runs(captures, fallback)
     rows = d.select(
         "run_id", "site", "retrieved_at", "total_occupied", "total_vacant",
         F.inline("elements"),
@@ -248,7 +265,7 @@ def ingest_parking(captures: DataFrame, fallback: DataFrame) -> DataFrame:
 
 def label_car_parks(captures: DataFrame, fallback: DataFrame) -> DataFrame:
     """One row per flattened element: its region id and the letter from the run's map."""
-    d = labelled_runs(captures, fallback).filter("parking_accepted")
+    d = labelled_runs(captures, fallback)
     return d.select("run_id", F.inline("elements")).select(
         "run_id", "pos", "region_id", "car_park"
     )

@@ -100,7 +100,7 @@ def resolve_region_map(labelled: DataFrame) -> DataFrame:
 
     ``labelled`` is the output of ``feeds.labelled_runs``.
     """
-    d = labelled.filter("parking_accepted")
+    d = labelled
     page = F.transform(
         first_pairs(F.col("page_pairs")),
         lambda x: F.struct(x["region_id"].alias("region_id"), x["letter"].alias("letter")),
@@ -109,7 +109,8 @@ def resolve_region_map(labelled: DataFrame) -> DataFrame:
         F.col("fallback_pairs"),
         lambda x: F.struct(x["region_id"].alias("region_id"), x["car_park"].alias("letter")),
     )
-    chosen = F.when(F.col("map_source") == "page", page).otherwise(fb)
+    chosen = F.when(F.col("parking_accepted"),
+                    F.when(F.col("map_source") == "page", page).otherwise(fb))
     return d.select("run_id", "map_source", F.inline(chosen)).select(
         "run_id", "region_id", "letter", F.col("map_source").alias("source")
     )
@@ -117,7 +118,7 @@ def resolve_region_map(labelled: DataFrame) -> DataFrame:
 
 def unknown_regions(labelled: DataFrame) -> DataFrame:
     """Each accepted parking element whose id is not in its run's map (labelled '?')."""
-    d = labelled.filter("parking_accepted").select(
+    d = labelled.select(
         "run_id", "site", "retrieved_at", "map_source", F.inline("elements")
     )
     return d.filter(F.col("car_park") == "?").select(
@@ -175,7 +176,7 @@ def unknown_region_catalog(labelled: DataFrame, captures: DataFrame,
     ``in_fallback``: the site's fallback map has the id; ``in_any_page``: some page of the
     same site names it.
     """
-    unknown = labelled.filter("parking_accepted").select(
+    unknown = labelled.select(
         "run_id", "site", "captured_at", F.inline("elements")
     ).filter((F.col("car_park") == "?") & F.col("region_id").isNotNull())
     g = unknown.groupBy("site", "region_id").agg(

@@ -18,3 +18,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Decoding the feed bodies is CPU-bound. A capture table stored as a handful of large row
+    groups would otherwise be parsed by a handful of tasks; a round-robin spread fixes
+    that. An input already split into at least as many partitions as cores (any large
+    table) is returned unchanged, so big inputs are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
