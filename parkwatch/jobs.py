@@ -199,6 +199,11 @@ def rejected_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.rejected_feed_report(_t(spark, tables_dir, "captures"))
 
 
+def rejected_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed bodies with their reason, one row per run and rejected feed."""
+    return feeds.rejected_bodies(_t(spark, tables_dir, "captures"))
+
+
 def fallback_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.fallback_usage(_labelled(spark, tables_dir))
 
@@ -408,3 +413,20 @@ def streaming_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     table = os.path.join(out, "latest_forecast")
     streams.latest_forecast_table(spark, stream, table, os.path.join(out, "checkpoint"))
     return spark.read.parquet(table).select(*plans.LATEST_COLUMNS)
+
+
+# ---- models ---------------------------------------------------------------------------
+
+def alert_threshold_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkwatch.operators import models
+    return models.alert_threshold_model(_t(spark, tables_dir, "traffic_history"))
+
+
+def daily_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkwatch.operators import models
+    return models.daily_profile_clusters(_t(spark, tables_dir, "parking_history"))
+
+
+def occupancy_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkwatch.operators import models
+    return models.occupancy_forecast_model(_t(spark, tables_dir, "parking_history"))
