@@ -157,29 +157,29 @@ def full_episodes(parking: DataFrame) -> DataFrame:
 
     An observation is all rows of a site, car park and time. An episode runs from its
     first full observation to the next observation with space (NULL if none yet).
+
+    Each observation with space opens a group that its following full observations join;
+    that same observation closes the previous group's episode. Keying full observations by
+    their group and observations with space by the group before lets one aggregation, on
+    the window's own partitioning, produce start, end and length: one shuffle in all.
     """
     obs = (
         parking.filter(F.col("vacant").isNotNull())
+        .repartition("site", "car_park")
         .groupBy("site", "car_park", "retrieved_at")
         .agg(F.max((F.col("vacant") <= 0).cast("int")).alias("full"))
     )
-    w = Window.partitionBy("site", "car_park").orderBy("retrieved_at")
-    # each non-full observation opens a new group; the full ones after it belong to it
-    grouped = obs.withColumn(
-        "grp", F.sum(1 - F.col("full")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    per_grp = grouped.groupBy("site", "car_park", "grp").agg(
+    w = Window.partitionBy("site", "car_park").orderBy("retrieved_at").rowsBetween(
+        Window.unboundedPreceding, 0)
+    grouped = obs.withColumn("grp", F.sum(1 - F.col("full")).over(w))
+    key = F.when(F.col("full") == 1, F.col("grp")).otherwise(F.col("grp") - 1)
+    per_episode = grouped.groupBy("site", "car_park", key.alias("episode")).agg(
         F.min(F.when(F.col("full") == 1, F.col("retrieved_at"))).alias("episode_start"),
-        F.sum("full").alias("observations"),
-        F.min(F.when(F.col("full") == 0, F.col("retrieved_at"))).alias("opened_at"),
+        F.min(F.when(F.col("full") == 0, F.col("retrieved_at"))).alias("episode_end"),
+        F.sum("full").cast("bigint").alias("observations"),
     )
-    nxt = per_grp.select(
-        "site", "car_park", (F.col("grp") - 1).alias("grp"), F.col("opened_at").alias("episode_end")
-    )
-    episodes = per_grp.filter(F.col("observations") > 0)
-    return episodes.join(nxt, ["site", "car_park", "grp"], "left").select(
-        "site", "car_park", "episode_start", "episode_end",
-        F.col("observations").cast("bigint"),
+    return per_episode.filter(F.col("observations") > 0).select(
+        "site", "car_park", "episode_start", "episode_end", "observations"
     )
 
 

@@ -13,25 +13,28 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     return history.dropDuplicates()
 
 
-def _duplicate_rows(history: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of exact duplicates, as a one-row frame."""
-    per_row = history.groupBy(*history.columns).agg(F.count("*").alias("n"))
-    return per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("dups"))
-
-
 def _report(table: str, history: DataFrame, checks: dict) -> DataFrame:
-    counts = history.agg(
-        F.count("*").alias("total"),
-        *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()],
+    """Counts of failing rows per check and of duplicate rows, from one aggregation.
+
+    Rows are first grouped by all their columns (equal rows, nulls included, become one
+    group with its multiplicity n, combined map-side); every check is a function of the
+    columns, so the counts are sums of n over the groups that fail it, and the duplicates
+    are the sum of n - 1.
+    """
+    per_row = history.groupBy(*history.columns).agg(F.count("*").alias("_n"))
+    n = F.col("_n")
+    counts = per_row.agg(
+        F.sum(n).alias("total"),
+        *[F.sum(F.when(cond, n).otherwise(0)).alias(name) for name, cond in checks.items()],
+        F.sum(n - 1).alias("duplicate_rows"),
     )
-    counts = counts.crossJoin(_duplicate_rows(history))
-    entries = [F.struct(F.lit(name).alias("check"), F.col(name).alias("failing"))
-               for name in checks] + [
-        F.struct(F.lit("duplicate_rows").alias("check"), F.col("dups").alias("failing"))
-    ]
+    names = list(checks) + ["duplicate_rows"]
+    entries = [F.struct(F.lit(c).alias("check"), F.col(c).alias("failing")) for c in names]
     return counts.select(
-        F.lit(table).alias("table_name"), "total", F.inline(F.array(*entries))
-    ).select("table_name", "check", F.col("failing").cast("bigint"), "total")
+        F.lit(table).alias("table_name"), F.coalesce("total", F.lit(0)).alias("total"),
+        F.inline(F.array(*entries)),
+    ).select("table_name", "check", F.coalesce(F.col("failing"), F.lit(0)).cast("bigint")
+             .alias("failing"), F.col("total").cast("bigint"))
 
 
 def history_quality_report(parking: DataFrame, traffic: DataFrame) -> DataFrame:
