@@ -36,7 +36,7 @@ def alert_threshold_model(traffic: DataFrame) -> DataFrame:
         F.struct((F.col("prefix_y") - F.col("prefix_g")).alias("f"),
                  F.col("occupancy").alias("a")).alias("fa"),
         (F.col("prefix_r") - F.col("prefix_y")).alias("gb"),
-    ).checkpoint(eager=True)
+    )
     best_a = ordered.inclusive_prefix_min(terms, "occupancy", "fa", "best")
     totals = d.agg(
         F.count("*").alias("rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parkwatch.functions.clock import epoch_micros
 from parkwatch.functions.text import EXPECTED_CAR_PARKS
+from parkwatch.operators import ordered
 from parkwatch.sources.schemas import PARKING_COLUMNS
 from parkwatch.sources.sizing import broadcast_if_small
 
@@ -160,18 +161,20 @@ def full_episodes(parking: DataFrame) -> DataFrame:
 
     Each observation with space opens a group that its following full observations join;
     that same observation closes the previous group's episode. Keying full observations by
-    their group and observations with space by the group before lets one aggregation, on
-    the window's own partitioning, produce start, end and length: one shuffle in all.
+    their group and observations with space by the group before lets one aggregation
+    produce start, end and length. The group number is a running count computed per car
+    park and day with carried offsets, so a heavily polled car park is not sorted in one
+    task.
     """
     obs = (
         parking.filter(F.col("vacant").isNotNull())
-        .repartition("site", "car_park")
         .groupBy("site", "car_park", "retrieved_at")
         .agg(F.max((F.col("vacant") <= 0).cast("int")).alias("full"))
+        .withColumns({"day": F.to_date("retrieved_at"), "space": 1 - F.col("full")})
     )
-    w = Window.partitionBy("site", "car_park").orderBy("retrieved_at").rowsBetween(
-        Window.unboundedPreceding, 0)
-    grouped = obs.withColumn("grp", F.sum(1 - F.col("full")).over(w))
+    # running count of observations with space, per car park in time order, day by day
+    grouped = ordered.chunked_running_sum(
+        obs, ["site", "car_park"], "day", ["retrieved_at"], "space", "grp")
     key = F.when(F.col("full") == 1, F.col("grp")).otherwise(F.col("grp") - 1)
     per_episode = grouped.groupBy("site", "car_park", key.alias("episode")).agg(
         F.min(F.when(F.col("full") == 1, F.col("retrieved_at"))).alias("episode_start"),

@@ -59,3 +59,46 @@ def inclusive_prefix_min(ranged: DataFrame, order_col: str, col: str, out: str)
         *ranged.columns,
         F.when(c.isNull() | (local < c), local).otherwise(c).alias(out),
     )
+
+
+def chunked_running_sum(df: DataFrame, keys, chunk_col: str, order_cols, value_col: str,
+                        out: str) -> DataFrame:
+    """Add ``out``: the running (inclusive) sum of ``value_col`` per ``keys`` in
+    ``order_cols`` order, computed per (keys, chunk) with a carried-in offset.
+
+    ``chunk_col`` must not decrease along the order (e.g. the day of the ordering time).
+    Each window then spans one chunk of one key, so a key holding a large share of the rows
+    is spread over as many tasks as it has chunks; the offsets come from a window over the
+    per-chunk totals, one row per key and chunk.
+    """
+    keys, order_cols = list(keys), list(order_cols)
+    local_w = Window.partitionBy(*keys, chunk_col).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = df.withColumn("_local_sum", F.sum(value_col).over(local_w))
+    totals = df.groupBy(*keys, chunk_col).agg(F.sum(value_col).alias("_chunk_sum"))
+    carry_w = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, chunk_col, F.coalesce(
+        F.sum("_chunk_sum").over(carry_w), F.lit(0)).alias("_offset"))
+    return local.join(offsets, [*keys, chunk_col]).withColumn(
+        out, F.col("_offset") + F.col("_local_sum")).drop("_offset", "_local_sum")
+
+
+def previous_across_chunks(df: DataFrame, keys, chunk_col: str, order_cols,
+                           value_col: str, out: str) -> DataFrame:
+    """Add ``out``: ``value_col`` of the previous row per ``keys`` in ``order_cols``
+    order (NULL for the first), computed per (keys, chunk); the first row of a chunk takes
+    the last value of the key's previous chunk."""
+    keys, order_cols = list(keys), list(order_cols)
+    local_w = Window.partitionBy(*keys, chunk_col).orderBy(*order_cols)
+    local = df.withColumns({
+        "_prev": F.lag(value_col).over(local_w),
+        "_first": F.row_number().over(local_w) == 1,
+    })
+    last = df.groupBy(*keys, chunk_col).agg(
+        F.max(F.struct(*order_cols, F.col(value_col).alias("_v")))["_v"].alias("_last"))
+    carry_w = Window.partitionBy(*keys).orderBy(chunk_col)
+    carry = last.select(*keys, chunk_col, F.lag("_last").over(carry_w).alias("_carry"))
+    j = local.join(carry, [*keys, chunk_col])
+    return j.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+                        ).drop("_prev", "_first", "_carry")

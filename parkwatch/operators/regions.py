@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.text import REGION_PAIR_PATTERN
+from parkwatch.operators import ordered
 from parkwatch.sources.sizing import broadcast_if_small
 
 
@@ -148,11 +149,14 @@ def region_label_history(captures: DataFrame) -> DataFrame:
     firsts = captures.select(
         "run_id", "site", "captured_at", F.inline(first_pairs(page_pairs(F.col("page_body"))))
     ).select("site", "region_id", "letter", "captured_at", "run_id")
-    w = Window.partitionBy("site", "region_id").orderBy("captured_at", "run_id")
-    marked = firsts.withColumn(
-        "starts",
-        F.coalesce(F.lag("letter").over(w) != F.col("letter"), F.lit(True)).cast("int"),
-    ).withColumn("island", F.sum("starts").over(w))
+    firsts = firsts.withColumn("day", F.to_date("captured_at"))
+    keys, order = ["site", "region_id"], ["captured_at", "run_id"]
+    # the previous mention and the running island number are computed per id and day with
+    # values carried from earlier days, so a heavily polled site is not sorted in one task
+    prev = ordered.previous_across_chunks(firsts, keys, "day", order, "letter", "prev")
+    starts = prev.withColumn(
+        "starts", F.coalesce(F.col("prev") != F.col("letter"), F.lit(True)).cast("int"))
+    marked = ordered.chunked_running_sum(starts, keys, "day", order, "starts", "island")
     islands = marked.groupBy("site", "region_id", "island").agg(
         F.first("letter").alias("letter"),
         F.min(F.struct("captured_at", "run_id"))["captured_at"].alias("valid_from"),

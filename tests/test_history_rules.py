@@ -174,3 +174,32 @@ def test_gaps_duplicates_and_label_history(spark, scratch):
     ]
     run(spark, folder, "region_name_catalog")
     run(spark, folder, "first_region_label")
+
+
+def test_sequences_continue_across_days(spark, scratch):
+    parking = [
+        p("S", T(2024, 1, 1, 23, 30), "A", 100, 0),
+        p("S", T(2024, 1, 2, 0, 30), "A", 100, 0),    # the episode continues past midnight
+        p("S", T(2024, 1, 2, 1, 0), "A", 90, 10),
+        p("S", T(2024, 1, 3, 23, 0), "A", 100, 0),
+        p("S", T(2024, 1, 5, 8, 0), "A", 100, 0),     # a full day later, still full
+    ]
+    captures = [
+        c(1, "S", T(2024, 1, 1, 10), pair("r1", "A - x")),
+        c(2, "S", T(2024, 1, 1, 12), pair("r1", "A - x")),
+        c(3, "S", T(2024, 1, 2, 10), pair("r1", "A - x")),   # same letter on the next day
+        c(4, "S", T(2024, 1, 2, 12), pair("r1", "B - x")),
+        c(5, "S", T(2024, 1, 4, 10), pair("r1", "B - x")),   # a day without mention between
+        c(6, "S", T(2024, 1, 4, 11), pair("r1", "A - x")),
+    ]
+    folder = write_tables(scratch, parking_history=parking, captures=captures)
+    assert run(spark, folder, "full_episodes") == sorted([
+        ("S", "A", T(2024, 1, 1, 23, 30), T(2024, 1, 2, 1, 0), 2),
+        ("S", "A", T(2024, 1, 3, 23, 0), None, 2),
+    ], key=str)
+    hist = run(spark, folder, "region_label_history")
+    assert [(h[2], h[3], h[4], h[5]) for h in hist] == [
+        ("A", T(2024, 1, 1, 10), T(2024, 1, 2, 12), 3),
+        ("A", T(2024, 1, 4, 11), None, 1),
+        ("B", T(2024, 1, 2, 12), T(2024, 1, 4, 11), 2),
+    ]
