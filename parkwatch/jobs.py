@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from parkwatch.operators import audit, feeds, forecast, occupancy, quality, regions, sampling

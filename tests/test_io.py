@@ -10,7 +10,7 @@ from parkwatch.operators import feeds
 from parkwatch.operators.forecast import latest_forecast
 from parkwatch.plans import ingest as plans
 from parkwatch.sources import sinks
-from parkwatch.sources.schemas import PARKING_COLUMNS, PARKING_HISTORY, TRAFFIC_HISTORY
+from parkwatch.sources.schemas import PARKING_COLUMNS, PARKING_HISTORY
 from parkwatch.sources.tables import read_parking_history, read_table
 
 
@@ -92,4 +92,38 @@ def test_upsert_latest_forecast_is_idempotent(spark, tables_root, scratch):
     everything = hist.unionByName(source.select(*hist.columns))
     expected = latest_forecast(everything).select(*plans.LATEST_COLUMNS)
     assert diff_rows(once, [tuple(r) for r in expected.collect()]) == ""
-    assert TRAFFIC_HISTORY is not None
+
+
+def test_ingest_captures_writes_every_output(spark, tables_root, scratch):
+    d = os.path.join(tables_root, "odd")
+    captures, fb = read_table(spark, d, "captures"), read_table(spark, d, "region_fallback")
+    status = plans.ingest_captures(spark, captures, fb, scratch)
+    assert status.count() == 2 * captures.count()
+    assert status.groupBy("run_id").count().filter("count <> 2").count() == 0
+    bad = status.filter(~F.col("accepted"))
+    assert bad.filter(F.col("reason").isNull() | (F.col("rows") != 0)).count() == 0
+    assert status.filter(F.col("accepted") & F.col("reason").isNotNull()).count() == 0
+    assert status.filter((F.col("feed") == "traffic") & F.col("map_source").isNotNull()).count() == 0
+    assert status.filter((F.col("feed") == "parking") & F.col("accepted")
+                         & ~F.col("map_source").isin("page", "fallback")).count() == 0
+
+    def stored(name):
+        return [tuple(r) for r in spark.read.parquet(os.path.join(scratch, name)).collect()]
+
+    parking = feeds.ingest_parking(captures, fb)
+    assert diff_rows(stored(plans.PARKING),
+                     [tuple(r) for r in parking.drop("run_id").collect()]) == ""
+    assert diff_rows(stored(plans.TRAFFIC),
+                     [tuple(r) for r in feeds.ingest_traffic(captures).drop("run_id").collect()]) == ""
+    per_run = {r.run_id: r.rows for r in status.filter("feed = 'parking'").collect()}
+    counted = {r.run_id: r["count"] for r in parking.groupBy("run_id").count().collect()}
+    assert all(per_run[k] == v for k, v in counted.items())
+    assert sum(per_run.values()) == parking.count()
+    from parkwatch.operators import audit, regions
+    labelled = feeds.labelled_runs(captures, fb)
+    assert diff_rows(stored(plans.COVERAGE),
+                     [tuple(r) for r in audit.coverage_audit(labelled).collect()]) == ""
+    assert diff_rows(stored(plans.UNKNOWN),
+                     [tuple(r) for r in regions.unknown_regions(labelled).collect()]) == ""
+    rejected = spark.read.parquet(os.path.join(scratch, plans.REJECTED))
+    assert rejected.count() == bad.count()

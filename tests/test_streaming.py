@@ -92,3 +92,39 @@ def test_streaming_aggregates_equal_batch(spark, tables_root, scratch):
         F.date_trunc("hour", "retrieved_at").cast("timestamp_ntz").alias("window_start"),
     ).agg(F.count("*").alias("rows"), F.avg("occupied").alias("avg_occupied"))
     assert diff_rows(rows(got), rows(expected)) == ""
+
+
+def test_watermarked_windows_drop_rows_later_than_the_limit(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from fixtures import ALL_FIVE, capture, fallback_df, parking
+    from test_history_rules import ARROW
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    body = parking(ALL_FIVE)
+    batches = [
+        [capture(1, body, captured_at=dt.datetime(2024, 1, 1, 0, 5))],
+        [capture(2, body, captured_at=dt.datetime(2024, 1, 1, 6, 5))],    # moves event time on
+        [capture(5, body, captured_at=dt.datetime(2024, 1, 1, 7, 0))],
+        [capture(3, body, captured_at=dt.datetime(2024, 1, 1, 0, 20)),    # hours late: dropped
+         capture(4, body, captured_at=dt.datetime(2024, 1, 1, 5, 10))],   # within the limit
+        [capture(6, body, captured_at=dt.datetime(2024, 1, 1, 12, 0))],   # closes the rest
+    ]
+    schema = ARROW["captures"]
+    for i, rows in enumerate(batches):
+        path = os.path.join(src, f"part-{i}.parquet")
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)],
+                                schema=schema), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)
+    out = os.path.join(scratch, "windows")
+    stream = streams.read_captures_stream(spark, src, max_files_per_trigger=1)
+    streams.watermarked_occupancy_windows(spark, stream, fallback_df(spark), out,
+                                          os.path.join(scratch, "ck"), lateness="2 hours")
+    got = {(r.car_park, r.window_start.hour): r.rows for r in spark.read.parquet(out).collect()}
+    # local windows (UTC+10): the 10:00 window closed before run 3 arrived, so it keeps 1 row
+    assert {k: v for k, v in got.items() if k[0] == "A"} == {
+        ("A", 10): 1, ("A", 15): 1, ("A", 16): 1, ("A", 17): 1}
