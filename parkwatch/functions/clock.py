@@ -68,3 +68,26 @@ def at_hour(day: Column, hour: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0)
     ) + F.make_dt_interval(F.lit(0), hour.cast("int"))
+
+
+def as_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ wall clock as the TIMESTAMP instant with the same UTC digits.
+
+    Streaming watermarks and ``window`` need an instant; converting this way (through
+    microseconds) keeps hour boundaries on the wall clock whatever the session zone.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of ``as_instant``: the UTC digits of an instant as TIMESTAMP_NTZ."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.unix_micros(instant)
+    return epoch + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (micros / 1_000_000).cast("decimal(20,6)"))
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime or ISO text, without any zone conversion."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.clock import at_hour, epoch_micros
+from parkwatch.functions.clock import at_hour, epoch_micros, ntz_literal
 
 KEY = ["site", "datestamp", "hour"]
 HOUR_MICROS = 3600 * 1_000_000
@@ -37,7 +37,7 @@ def red_hours_this_week(traffic: DataFrame, as_of: str = "2024-06-15 12:00:00")
     first = as_of_ts.date()
     last = first + dt.timedelta(days=6)
     d = traffic.filter(
-        (F.col("retrieved_at") <= F.lit(as_of_ts).cast("timestamp_ntz"))
+        (F.col("retrieved_at") <= ntz_literal(as_of_ts))
         & F.col("datestamp").between(F.lit(first), F.lit(last))
         & F.col("hour").between(0, 23)
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkwatch.functions.clock import ntz_literal
 from parkwatch.functions.text import ALERT_LEVELS
 from parkwatch.operators import ordered
 
@@ -156,8 +157,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
 
     hourly = hourly_rates(parking).checkpoint(eager=True)
     cutoff = hourly.agg(F.max("hour_start")).first()[0]
-    split = F.col("hour_start") >= F.lit(cutoff).cast("timestamp_ntz") - F.make_dt_interval(
-        F.lit(holdout_days))
+    split = F.col("hour_start") >= ntz_literal(cutoff) - F.make_dt_interval(F.lit(holdout_days))
 
     def stats(rows):
         profile = rows.groupBy("site", "car_park", F.weekday("hour_start").alias("weekday"),
