@@ -196,10 +196,22 @@ def traffic_rows_array(days: Column) -> Column:
 
 
 def _traffic_rows(captures: DataFrame) -> DataFrame:
+    """Forecast rows of accepted bodies, flattened with two generators (code-generated)."""
     d = decoded_runs(captures)
-    return d.select(
+    days = d.select(
         "run_id", "site", "retrieved_at",
-        F.inline(only_if(F.col("traffic_accepted"), traffic_rows_array(F.col("t.traffic.days")))),
+        F.posexplode(only_if(F.col("traffic_accepted"), F.col("t.traffic.days"))).alias(
+            "day_pos", "day"),
+    )
+    hours = days.select(
+        "run_id", "site", "retrieved_at", "day_pos", P.day_date(F.col("day")).alias("datestamp"),
+        F.posexplode("day.hours").alias("hour_pos", "h"),
+    )
+    return hours.select(
+        "run_id", "site", "retrieved_at", "day_pos", "hour_pos", "datestamp",
+        hour_from_text(F.col("h.timestamp")).alias("hour"),
+        round_half_even_exact(F.col("h.occupancy"), 6).alias("occupancy"),
+        P.variant_text(F.col("h.alertLevel")).alias("alert_level"),
     )
 
 
