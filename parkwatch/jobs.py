@@ -371,7 +371,6 @@ def _stream_setup(spark, tables_dir, name):
 def streaming_red_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, stream = _stream_setup(spark, tables_dir, "stream_red_hours")
     streams.running_red_hours(spark, stream, out, os.path.join(out, "checkpoint"))
-    from pyspark.sql.types import StructType
     schema = StructType().add("site", "string").add("datestamp", "date").add("red_hours", "long")
     return streams.latest_published(spark, out, "red_hours", ["site", "datestamp"],
                                     ["red_hours"], schema)
@@ -381,7 +380,6 @@ def streaming_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFra
     out, stream = _stream_setup(spark, tables_dir, "stream_windows")
     streams.running_occupancy_windows(spark, stream, _t(spark, tables_dir, "region_fallback"),
                                       out, os.path.join(out, "checkpoint"))
-    from pyspark.sql.types import StructType
     schema = (StructType().add("site", "string").add("car_park", "string")
               .add("window_start", "timestamp_ntz").add("rows", "long")
               .add("avg_occupied", "double"))

@@ -231,7 +231,7 @@ def payload_key_drift(captures: DataFrame) -> DataFrame:
         F.try_parse_json("parking_body").alias("pv"), F.try_parse_json("traffic_body").alias("tv"),
     )
 
-    def each_obj(arr_v, path_in_elem=None):
+    def each_obj(arr_v):
         return F.transform(arr_v, lambda e: _object_keys(e, "$"))
 
     p_elems = F.try_variant_get(F.col("pv"), "$.occupancy", "array<variant>")

@@ -150,7 +150,7 @@ def replace_date_range(spark: SparkSession, table: str, new_rows: DataFrame, fir
     # both sides are bounded by the number of dates in the range
     stored_dates = {r[0] for r in stored.filter(in_range).select(date_col).distinct().collect()}
     new_dates = {r[0] for r in new_rows.select(date_col).distinct().collect()}
-    sinks.clear_partitions(spark, new_rows, table, date_col, sorted(stored_dates - new_dates))
+    sinks.clear_partitions(new_rows, table, date_col, sorted(stored_dates - new_dates))
 
 
 def reprocess_date_range(spark: SparkSession, captures: DataFrame, fallback: DataFrame,

@@ -128,3 +128,27 @@ def test_watermarked_windows_drop_rows_later_than_the_limit(spark, scratch):
     # local windows (UTC+10): the 10:00 window closed before run 3 arrived, so it keeps 1 row
     assert {k: v for k, v in got.items() if k[0] == "A"} == {
         ("A", 10): 1, ("A", 15): 1, ("A", 16): 1, ("A", 17): 1}
+
+
+def test_replayed_batch_writes_nothing_twice(spark, tables_root, scratch):
+    d = os.path.join(tables_root, "sf0.01")
+    src = os.path.join(scratch, "src")
+    split_by_landing(d, src, 3)
+    fb = read_table(spark, d, "region_fallback")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    streams.ingest_stream(spark, streams.read_captures_stream(spark, src, max_files_per_trigger=1),
+                          fb, out, ck)
+    before = rows(streams.stream_parking_history(spark, out))
+    # as if the query died after writing its last batch but before committing it
+    commits = os.path.join(ck, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    streams.ingest_stream(spark, streams.read_captures_stream(spark, src, max_files_per_trigger=1),
+                          fb, out, ck)
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert diff_rows(rows(streams.stream_parking_history(spark, out)), before) == ""
+    captures = read_table(spark, d, "captures")
+    assert diff_rows(before, rows(feeds.ingest_parking(captures, fb))) == ""
