@@ -46,11 +46,13 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_parking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parking history rows (with run_id) built from every accepted parking body."""
     return feeds.ingest_parking(_t(spark, tables_dir, "captures"),
                                 _t(spark, tables_dir, "region_fallback"))
 
 
 def ingest_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast history rows (with run_id) built from every accepted forecast body."""
     return feeds.ingest_traffic(_t(spark, tables_dir, "captures"))
 
 
@@ -67,14 +69,20 @@ def ingest_captures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- sources and sinks ----------------------------------------------------------------
 
 def read_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored parking history, scanned with its declared schema."""
     return _scan_parking(spark, table_path(tables_dir, "parking_history"))
 
 
 def read_traffic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored forecast history, scanned with its declared schema."""
     return _scan_traffic(spark, table_path(tables_dir, "traffic_history"))
 
 
 def append_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the parking rows of the captures to a copy of the stored history.
+
+    Returns the table after the append.
+    """
     target = os.path.join(new_work_dir(spark, "append_parking"), "parking_history")
     new_rows = feeds.ingest_parking(_t(spark, tables_dir, "captures"),
                                     _t(spark, tables_dir, "region_fallback")).drop("run_id")
@@ -83,6 +91,10 @@ def append_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_traffic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the forecast rows of the captures to a copy of the stored history.
+
+    Returns the table after the append.
+    """
     target = os.path.join(new_work_dir(spark, "append_traffic"), "traffic_history")
     new_rows = feeds.ingest_traffic(_t(spark, tables_dir, "captures")).drop("run_id")
     return plans.append_history(spark, _t(spark, tables_dir, "traffic_history"), new_rows,
@@ -90,11 +102,13 @@ def append_traffic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the parking history as CSV in the published format; returns the text written."""
     target = os.path.join(new_work_dir(spark, "export_csv"), "parking_history_csv")
     return sinks.export_parking_csv(_t(spark, tables_dir, "parking_history"), target)
 
 
 def partition_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the forecast history partitioned by local retrieval date; returns the stored rows."""
     target = os.path.join(new_work_dir(spark, "partitioned"), "traffic_history")
     plans.seed_partitioned(_t(spark, tables_dir, "traffic_history"), target)
     schema = StructType(list(TRAFFIC_HISTORY.fields) + [StructField("retrieved_date", DateType())])
@@ -102,12 +116,14 @@ def partition_history_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def dedupe_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the parking history without rows appended twice; returns what was written."""
     target = os.path.join(new_work_dir(spark, "dedupe_parking"), "parking_history")
     quality.dedupe_history(_t(spark, tables_dir, "parking_history")).write.parquet(target)
     return spark.read.parquet(target).select(*PARKING_COLUMNS)
 
 
 def dedupe_traffic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the forecast history without rows appended twice; returns what was written."""
     target = os.path.join(new_work_dir(spark, "dedupe_traffic"), "traffic_history")
     quality.dedupe_history(_t(spark, tables_dir, "traffic_history")).write.parquet(target)
     return spark.read.parquet(target).select(*TRAFFIC_COLUMNS)
@@ -115,6 +131,10 @@ def dedupe_traffic_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reprocess_date_range(spark: SparkSession, tables_dir: str, first: str = "2024-03-01",
                          last: str = "2024-03-07") -> DataFrame:
+    """Rebuilds both histories for local dates first..last from the captures.
+
+    Returns the parking table afterwards.
+    """
     work = new_work_dir(spark, "reprocess")
     parking_table = os.path.join(work, "parking_history")
     traffic_table = os.path.join(work, "traffic_history")
@@ -127,6 +147,7 @@ def reprocess_date_range(spark: SparkSession, tables_dir: str, first: str = "202
 
 
 def upsert_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the captures' forecasts into a stored current-forecast table; returns the table."""
     shared_dir(spark)
     table = os.path.join(new_work_dir(spark, "latest_forecast"), "latest_forecast")
     stored = forecast.latest_forecast(_t(spark, tables_dir, "traffic_history")).select(
@@ -139,55 +160,68 @@ def upsert_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- per-run steps --------------------------------------------------------------------
 
 def stamp_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local retrieval time and forecast start date of every capture."""
     return feeds.stamp_runs(_t(spark, tables_dir, "captures"))
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body states, totals and array sizes of every capture."""
     return feeds.decode_payloads(_t(spark, tables_dir, "captures"))
 
 
 def validate_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict and rejection reason per capture and feed."""
     return feeds.validate_feeds(_t(spark, tables_dir, "captures"))
 
 
 def flatten_parking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car-park elements of accepted parking bodies, before labelling."""
     return feeds.flatten_parking(_t(spark, tables_dir, "captures"))
 
 
 def flatten_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast hours of accepted forecast bodies, with their positions."""
     return feeds.flatten_traffic(_t(spark, tables_dir, "captures"))
 
 
 def extract_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region id/name pairs found in every directions page."""
     return regions.extract_regions(_t(spark, tables_dir, "captures"))
 
 
 def first_region_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first letter each page gives each region id."""
     return regions.first_region_label(_t(spark, tables_dir, "captures"))
 
 
 def resolve_region_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted parking run's id-to-letter map and its source."""
     return regions.resolve_region_map(_labelled(spark, tables_dir))
 
 
 def label_car_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The letter given to every flattened car-park element."""
     return feeds.label_car_parks(_t(spark, tables_dir, "captures"),
                                  _t(spark, tables_dir, "region_fallback"))
 
 
 def unknown_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car-park elements whose region id is missing from their run's map."""
     return regions.unknown_regions(_labelled(spark, tables_dir))
 
 
 def coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted parking runs whose car-park letters differ from A, B, C, E, F."""
     return audit.coverage_audit(_labelled(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One status line per capture: verdicts, rows, map source, unknown ids, coverage."""
     return audit.run_summary(_labelled(spark, tables_dir))
 
 
 def name_car_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parking history rows with the display name of their car park."""
     return occupancy.name_car_parks(_t(spark, tables_dir, "parking_history"),
                                     _t(spark, tables_dir, "car_park_names"))
 
@@ -195,6 +229,7 @@ def name_car_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- capture audits -------------------------------------------------------------------
 
 def rejected_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, rejected feeds and missing bodies per site, local date and feed."""
     return audit.rejected_feed_report(_t(spark, tables_dir, "captures"))
 
 
@@ -204,42 +239,52 @@ def rejected_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fallback_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted parking runs per site and day that had to use the fallback map."""
     return audit.fallback_usage(_labelled(spark, tables_dir))
 
 
 def totals_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published site totals beside the sums of the car-park elements, per run."""
     return audit.totals_mismatch(_t(spark, tables_dir, "captures"))
 
 
 def duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-hour slots in which a site was captured more than once."""
     return audit.duplicate_runs(_t(spark, tables_dir, "captures"))
 
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of half-hour slots without any capture, per site."""
     return audit.coverage_gaps(_t(spark, tables_dir, "captures"))
 
 
 def late_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures that reached storage more than an hour after being taken."""
     return audit.late_captures(_t(spark, tables_dir, "captures"))
 
 
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON keys in the feeds that the declared schemas do not name."""
     return audit.payload_key_drift(_t(spark, tables_dir, "captures"))
 
 
 def site_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health line per site from the run status lines."""
     return audit.site_day_summary(audit.run_summary(_labelled(spark, tables_dir)))
 
 
 def region_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of the letter each region id was given."""
     return regions.region_label_history(_t(spark, tables_dir, "captures"))
 
 
 def region_name_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name the pages gave each region id, with first and last sighting."""
     return regions.region_name_catalog(_t(spark, tables_dir, "captures"))
 
 
 def unknown_region_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region ids that could not be labelled, per site, with where they are known."""
     captures = _t(spark, tables_dir, "captures")
     fallback = _t(spark, tables_dir, "region_fallback")
     return regions.unknown_region_catalog(feeds.labelled_runs(captures, fallback), captures,
@@ -247,61 +292,75 @@ def unknown_region_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_region_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct region ids reported per site."""
     return sampling.approx_distinct_region_ids(
         feeds.parking_elements(_t(spark, tables_dir, "captures")))
 
 
 def sample_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible one-in-a-hundred sample of the captures."""
     return sampling.sample_runs(_t(spark, tables_dir, "captures"))
 
 
 # ---- parking history analyses ---------------------------------------------------------
 
 def busiest_car_parks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean occupied spaces per site and car park, busiest first."""
     return occupancy.busiest_car_parks(_t(spark, tables_dir, "parking_history"))
 
 
 def busiest_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest car park of each site at each local hour of day."""
     return occupancy.busiest_by_hour(_t(spark, tables_dir, "parking_history"))
 
 
 def occupancy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of spaces in use at every parking observation."""
     return occupancy.occupancy_rate(_t(spark, tables_dir, "parking_history"))
 
 
 def hourly_occupancy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical occupancy per car park, weekday and hour."""
     return occupancy.hourly_occupancy_profile(_t(spark, tables_dir, "parking_history"))
 
 
 def daily_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each car park's daily peak occupancy and when it was first reached."""
     return occupancy.daily_peak_occupancy(_t(spark, tables_dir, "parking_history"))
 
 
 def rolling_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-hour trailing mean of occupied spaces at every observation."""
     return occupancy.rolling_occupancy(_t(spark, tables_dir, "parking_history"))
 
 
 def full_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods during which a car park was full."""
     return occupancy.full_episodes(_t(spark, tables_dir, "parking_history"))
 
 
 def capacity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apparent capacity of each car park and how stable it is."""
     return occupancy.capacity_profile(_t(spark, tables_dir, "parking_history"))
 
 
 def occupancy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean occupied by site, month and car park with subtotals."""
     return occupancy.occupancy_rollup(_t(spark, tables_dir, "parking_history"))
 
 
 def occupancy_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose occupancy rate is far from usual for their weekday and hour."""
     return occupancy.occupancy_anomalies(_t(spark, tables_dir, "parking_history"))
 
 
 def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of occupied spaces per car park."""
     return occupancy.approx_occupancy_quantiles(_t(spark, tables_dir, "parking_history"))
 
 
 def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each data-quality check on both histories."""
     return quality.history_quality_report(_t(spark, tables_dir, "parking_history"),
                                           _t(spark, tables_dir, "traffic_history"))
 
@@ -309,27 +368,33 @@ def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- forecast history analyses --------------------------------------------------------
 
 def red_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RED forecast rows per site and forecast day over every retrieval."""
     return forecast.red_hours(_t(spark, tables_dir, "traffic_history"))
 
 
 def red_hours_this_week(spark: SparkSession, tables_dir: str,
                         as_of: str = "2024-06-15 12:00:00") -> DataFrame:
+    """RED hours per day of the week from as_of, by the forecast current at as_of."""
     return forecast.red_hours_this_week(_t(spark, tables_dir, "traffic_history"), as_of)
 
 
 def latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current forecast of every site, day and hour, with its number of versions."""
     return forecast.latest_forecast(_t(spark, tables_dir, "traffic_history"))
 
 
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how far each forecast hour was revised."""
     return forecast.forecast_revisions(_t(spark, tables_dir, "traffic_history"))
 
 
 def forecast_lead_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of forecasts from the final forecast, by lead time."""
     return forecast.forecast_lead_drift(_t(spark, tables_dir, "traffic_history"))
 
 
 def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current forecast ratio of each hour beside the occupancy observed then."""
     return forecast.forecast_vs_observed(
         _t(spark, tables_dir, "traffic_history"),
         occupancy.observed_ratios(_t(spark, tables_dir, "parking_history")),
@@ -337,26 +402,32 @@ def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_forecast_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest hour of each site and day in the current forecast."""
     return forecast.peak_forecast_hour(_t(spark, tables_dir, "traffic_history"))
 
 
 def alert_level_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current forecast hours by site and alert level, with all subtotals."""
     return forecast.alert_level_rollup(_t(spark, tables_dir, "traffic_history"))
 
 
 def red_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of RED hours in each site's current forecast."""
     return forecast.red_streaks(_t(spark, tables_dir, "traffic_history"))
 
 
 def weekly_red_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current forecast hours and RED hours per site and week."""
     return forecast.weekly_red_hours(_t(spark, tables_dir, "traffic_history"))
 
 
 def top_busy_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest hours of each site's current forecast."""
     return forecast.top_busy_hours(_t(spark, tables_dir, "traffic_history"))
 
 
 def alert_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupancy range under each alert level text."""
     return forecast.alert_consistency(_t(spark, tables_dir, "traffic_history"))
 
 
@@ -369,6 +440,7 @@ def _stream_setup(spark, tables_dir, name):
 
 
 def streaming_red_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RED forecast rows per site and day, kept current by a stream over the captures."""
     out, stream = _stream_setup(spark, tables_dir, "stream_red_hours")
     streams.running_red_hours(spark, stream, out, os.path.join(out, "checkpoint"))
     schema = StructType().add("site", "string").add("datestamp", "date").add("red_hours", "long")
@@ -377,6 +449,10 @@ def streaming_red_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly occupancy per car park, kept current by a stream over the captures.
+
+    Late captures still update their window.
+    """
     out, stream = _stream_setup(spark, tables_dir, "stream_windows")
     streams.running_occupancy_windows(spark, stream, _t(spark, tables_dir, "region_fallback"),
                                       out, os.path.join(out, "checkpoint"))
@@ -389,6 +465,7 @@ def streaming_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def watermarked_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly occupancy windows from a stream that closes windows after a lateness limit."""
     out, stream = _stream_setup(spark, tables_dir, "stream_watermarked")
     path = os.path.join(out, "windows")
     streams.watermarked_occupancy_windows(spark, stream, _t(spark, tables_dir, "region_fallback"),
@@ -397,6 +474,7 @@ def watermarked_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def streaming_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage warnings appended by a stream over the captures."""
     out, stream = _stream_setup(spark, tables_dir, "stream_coverage")
     path = os.path.join(out, "coverage_audit")
     streams.coverage_warnings(spark, stream, _t(spark, tables_dir, "region_fallback"), path,
@@ -405,6 +483,7 @@ def streaming_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-forecast table merged batch by batch from a stream over the captures."""
     shared_dir(spark)
     out, stream = _stream_setup(spark, tables_dir, "stream_latest")
     table = os.path.join(out, "latest_forecast")
@@ -415,15 +494,18 @@ def streaming_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- models ---------------------------------------------------------------------------
 
 def alert_threshold_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupancy cut points that best separate GREEN, YELLOW and RED."""
     from parkwatch.operators import models
     return models.alert_threshold_model(_t(spark, tables_dir, "traffic_history"))
 
 
 def daily_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site-days grouped into typical daily occupancy shapes (k-means)."""
     from parkwatch.operators import models
     return models.daily_profile_clusters(_t(spark, tables_dir, "parking_history"))
 
 
 def occupancy_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day hourly occupancy-rate forecasts per car park (gradient-boosted trees)."""
     from parkwatch.operators import models
     return models.occupancy_forecast_model(_t(spark, tables_dir, "parking_history"))
