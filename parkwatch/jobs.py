@@ -359,6 +359,11 @@ def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return occupancy.approx_occupancy_quantiles(_t(spark, tables_dir, "parking_history"))
 
 
+def site_totals_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published site totals once per site and retrieval time, with the site's rate."""
+    return occupancy.site_totals_series(_t(spark, tables_dir, "parking_history"))
+
+
 def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each data-quality check on both histories."""
     return quality.history_quality_report(_t(spark, tables_dir, "parking_history"),

@@ -282,3 +282,16 @@ def observed_ratios(parking: DataFrame) -> DataFrame:
         "site", F.to_date("retrieved_at").alias("datestamp"),
         F.hour("retrieved_at").cast("int").alias("hour"),
     ).agg(F.avg(F.col("o") / F.col("cap")).alias("observed_ratio"), F.count("*").alias("runs"))
+
+
+def site_totals_series(parking: DataFrame) -> DataFrame:
+    """The site-wide totals as a time series: one row per site, retrieval time and published
+    pair of totals, with the site's occupancy rate.
+
+    The totals are repeated on every car-park row of a run, so summing or averaging them
+    over rows overcounts; this keeps each distinct published pair once (two runs in the same
+    second with different totals both stay).
+    """
+    d = parking.select("site", "retrieved_at", "total_occupied", "total_vacant").dropDuplicates()
+    cap = F.col("total_occupied") + F.col("total_vacant")
+    return d.withColumn("site_rate", F.when(cap > 0, F.col("total_occupied") / cap))
