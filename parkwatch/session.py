@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session running these jobs should carry: UTC session clock (times in the
-# tables carry no zone), adaptive execution for skewed keys and small partitions.
+# tables carry no zone; the jobs do not depend on it), adaptive execution for skewed keys and
+# small partitions, and RocksDB for streaming state, which the late-inclusive running
+# windows keep for every hour ever seen.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
