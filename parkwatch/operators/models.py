@@ -155,6 +155,9 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
+    from parkwatch.session import shared_dir
+
+    shared_dir(parking.sparkSession)
     hourly = hourly_rates(parking).checkpoint(eager=True)
     cutoff = hourly.agg(F.max("hour_start")).first()[0]
     split = F.col("hour_start") >= ntz_literal(cutoff) - F.make_dt_interval(F.lit(holdout_days))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parkwatch.operators import audit, feeds
 from parkwatch.operators.forecast import KEY, latest_forecast
+from parkwatch.session import shared_dir
 from parkwatch.sources import sinks
 from parkwatch.sources.schemas import PARKING_COLUMNS, TRAFFIC_COLUMNS
 
@@ -196,6 +197,7 @@ def merge_latest_forecast(spark: SparkSession, table: str, source: DataFrame) ->
         F.max(F.struct("retrieved_at", "occupancy", "alert_level")).alias("m")
     ).select(*KEY, "m.retrieved_at", "m.occupancy", "m.alert_level")
     # cut the lineage to the stored files before their partitions are overwritten
+    shared_dir(spark)
     merged = merged.checkpoint(eager=True)
     sinks.write_partitioned_by_date(merged, table, "datestamp", replace=True)
     return spark.read.parquet(table).select(*LATEST_COLUMNS)

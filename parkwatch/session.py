@@ -25,7 +25,11 @@ RECOMMENDED_CONF = {
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parkwatch",
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+    """A local session for development and tests (no web UI).
+
+    ``checkpoint_dir`` is used only when the session's configuration names no
+    ``spark.checkpoint.dir`` of its own.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -36,11 +40,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parkw
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+    elif checkpoint_dir:
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -52,7 +58,13 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse folder, so that checkpoints and written intermediates have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
+    else:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
