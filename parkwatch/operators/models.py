@@ -169,7 +169,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
         overall = rows.groupBy("site", "car_park").agg(F.avg("rate").alias("overall_rate"))
         return profile, overall
 
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="rate", maxIter=30, maxDepth=5, seed=seed),
     ])
@@ -181,14 +181,14 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
     evaluator = RegressionEvaluator(labelCol="rate", predictionCol="prediction",
                                     metricName="rmse")
     test = feats.filter(split)
-    model = pipeline.fit(feats.filter(~split))
+    model = estimator.fit(feats.filter(~split))
     rmse = evaluator.evaluate(model.transform(test))
     base = evaluator.evaluate(test.withColumn("prediction", F.col("profile_rate")))
 
     profile, overall = stats(hourly)
     all_mean = hourly.agg(F.avg("rate")).first()[0] or 0.0
     all_feats = _forecast_features(hourly, profile, overall, all_mean)
-    final = pipeline.fit(all_feats)
+    final = estimator.fit(all_feats)
     last = hourly.groupBy("site", "car_park").agg(F.max("hour_start").alias("last"))
     future = last.select(
         "site", "car_park",
