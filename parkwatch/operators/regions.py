@@ -128,15 +128,20 @@ def unknown_regions(labelled: DataFrame) -> DataFrame:
 
 
 def region_name_catalog(captures: DataFrame) -> DataFrame:
-    """Every name each page gave each region id, with run count and first/last capture."""
-    return (
-        _site_pairs(captures)
-        .groupBy("site", "region_id", "region_name")
-        .agg(
-            F.count_distinct("run_id").alias("runs"),
-            F.min("captured_at").alias("first_seen"),
-            F.max("captured_at").alias("last_seen"),
-        )
+    """Every name each page gave each region id, with run count and first/last capture.
+
+    Pairs are de-duplicated within each run's row first, so runs are counted with a plain
+    count in one aggregation.
+    """
+    pairs = F.array_distinct(F.transform(
+        page_pairs(F.col("page_body")),
+        lambda x: F.struct(x["region_id"].alias("region_id"), x["region_name"].alias("region_name")),
+    ))
+    per_run = captures.select("site", "captured_at", F.inline(pairs))
+    return per_run.groupBy("site", "region_id", "region_name").agg(
+        F.count("*").alias("runs"),
+        F.min("captured_at").alias("first_seen"),
+        F.max("captured_at").alias("last_seen"),
     )
 
 
@@ -180,12 +185,19 @@ def unknown_region_catalog(labelled: DataFrame, captures: DataFrame,
     ``in_fallback``: the site's fallback map has the id; ``in_any_page``: some page of the
     same site names it.
     """
-    unknown = labelled.select(
-        "run_id", "site", "captured_at", F.inline("elements")
-    ).filter((F.col("car_park") == "?") & F.col("region_id").isNotNull())
-    g = unknown.groupBy("site", "region_id").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("run_id").alias("runs"),
+    # unknown ids of each run with their number of rows, counted within the run's row
+    ids = F.transform(
+        F.filter("elements", lambda e: (e["car_park"] == "?") & e["region_id"].isNotNull()),
+        lambda e: e["region_id"])
+    per_run = labelled.select("site", "captured_at", ids.alias("ids")).select(
+        "site", "captured_at",
+        F.inline(F.transform(F.array_distinct("ids"), lambda i: F.struct(
+            i.alias("region_id"),
+            F.size(F.filter("ids", lambda x: x == i)).alias("n")))),
+    )
+    g = per_run.groupBy("site", "region_id").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count("*").alias("runs"),
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
     )
