@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ COVERAGE = "coverage_audit"
 UNKNOWN = "unknown_regions"
 REJECTED = "rejected_feeds"
 STATUS = "run_status"
+INGEST_ID = "ingest_id"
 
 
 def compact_runs(captures: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -79,24 +81,30 @@ def ingest_captures(spark: SparkSession, captures: DataFrame, fallback: DataFram
                     out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the whole ingest over ``captures`` and write every output under ``out_dir``.
 
-    Appends to ``parking_history`` and ``traffic_history`` (created when new); writes the
-    coverage audit, the unknown-region report, the rejected bodies with their reason and
-    the status table. Returns the status rows: one per run and feed.
+    Appends to ``parking_history`` and ``traffic_history`` (created when new). The compact
+    run table, coverage audit, unknown-region report, rejected bodies with their reason and
+    status table of this ingest go to new ``ingest_id=<id>`` folders of their tables, so
+    earlier ingests' outputs are never replaced. Returns the status rows: one per run and
+    feed.
     """
-    runs_path = os.path.join(out_dir, RUNS)
-    compact_runs(captures, fallback).write.mode("overwrite").parquet(runs_path)
-    runs = spark.read.parquet(runs_path)
+    tag = f"{INGEST_ID}={uuid.uuid4().hex}"
+
+    def own(table):
+        return os.path.join(out_dir, table, tag)
+
+    compact_runs(captures, fallback).write.parquet(own(RUNS))
+    runs = spark.read.parquet(own(RUNS))
 
     sinks.append_rows(parking_rows(runs).drop("run_id"), os.path.join(out_dir, PARKING), fmt)
     sinks.append_rows(traffic_rows(runs).drop("run_id"), os.path.join(out_dir, TRAFFIC), fmt)
     runs.filter(F.col("mismatch")).select(
         "run_id", "site", "retrieved_at", "missing", "extra"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, COVERAGE))
+    ).write.parquet(own(COVERAGE))
     runs.filter("parking_accepted").select(
         "run_id", "site", "retrieved_at", "map_source", F.inline("elements")
     ).filter(F.col("car_park") == "?").select(
         "run_id", "pos", "site", "retrieved_at", "region_id", "map_source"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, UNKNOWN))
+    ).write.parquet(own(UNKNOWN))
     rejected = runs.select(
         "run_id", "site", "captured_at",
         F.inline(F.array(
@@ -106,10 +114,9 @@ def ingest_captures(spark: SparkSession, captures: DataFrame, fallback: DataFram
                      F.col("bad_traffic_body").alias("body")),
         )),
     ).filter(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, REJECTED))
-    status_path = os.path.join(out_dir, STATUS)
-    status_rows(runs).write.mode("overwrite").parquet(status_path)
-    return spark.read.parquet(status_path)
+    rejected.write.parquet(own(REJECTED))
+    status_rows(runs).write.parquet(own(STATUS))
+    return spark.read.parquet(own(STATUS))
 
 
 def append_history(spark: SparkSession, existing: DataFrame, new_rows: DataFrame,

@@ -108,7 +108,8 @@ def test_ingest_captures_writes_every_output(spark, tables_root, scratch):
                          & ~F.col("map_source").isin("page", "fallback")).count() == 0
 
     def stored(name):
-        return [tuple(r) for r in spark.read.parquet(os.path.join(scratch, name)).collect()]
+        df = spark.read.parquet(os.path.join(scratch, name))
+        return [tuple(r) for r in df.drop(plans.INGEST_ID).collect()]
 
     parking = feeds.ingest_parking(captures, fb)
     assert diff_rows(stored(plans.PARKING),
@@ -127,3 +128,7 @@ def test_ingest_captures_writes_every_output(spark, tables_root, scratch):
                      [tuple(r) for r in regions.unknown_regions(labelled).collect()]) == ""
     rejected = spark.read.parquet(os.path.join(scratch, plans.REJECTED))
     assert rejected.count() == bad.count()
+    # a second ingest into the same folder appends and keeps the first one's outputs
+    plans.ingest_captures(spark, captures, fb, scratch)
+    assert spark.read.parquet(os.path.join(scratch, plans.STATUS)).count() == 2 * status.count()
+    assert spark.read.parquet(os.path.join(scratch, plans.PARKING)).count() == 2 * parking.count()
