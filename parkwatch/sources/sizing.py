@@ -20,15 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
+def spread_small_input(df: DataFrame, ratio: int = 4) -> DataFrame:
+    """Spread an input read as far fewer partitions than the cluster has cores.
 
     Decoding the feed bodies is CPU-bound. A capture table stored as a handful of large row
-    groups would otherwise be parsed by a handful of tasks; a round-robin spread fixes
-    that. An input already split into at least as many partitions as cores (any large
-    table) is returned unchanged, so big inputs are never shuffled for this.
+    groups would otherwise be parsed by a handful of tasks; a round-robin spread (made
+    repeatable by Spark's sort before round-robin) fixes that. Only inputs with at most
+    1/``ratio`` as many partitions as cores are spread: for anything larger the shuffle of
+    the bodies would cost more than the idle cores, so it is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * ratio <= cores:
         return df.repartition(cores)
     return df
