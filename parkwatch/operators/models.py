@@ -39,10 +39,10 @@ def alert_threshold_model(traffic: DataFrame) -> DataFrame:
         (F.col("prefix_r") - F.col("prefix_y")).alias("gb"),
     )
     best_a = ordered.inclusive_prefix_min(terms, "occupancy", "fa", "best")
-    totals = d.agg(
-        F.count("*").alias("rows"),
-        F.count(F.when(F.col("alert_level") == "GREEN", 1)).alias("n_g"),
-        F.count(F.when(F.col("alert_level") == "YELLOW", 1)).alias("n_y"),
+    totals = ranged.agg(
+        F.sum(F.col("g") + F.col("y") + F.col("r")).alias("rows"),
+        F.sum("g").alias("n_g"),
+        F.sum("y").alias("n_y"),
     )
     best = best_a.agg(
         F.min(F.struct((F.col("best.f") + F.col("gb")).alias("e"),
@@ -53,7 +53,7 @@ def alert_threshold_model(traffic: DataFrame) -> DataFrame:
     return j.select(
         F.col("m.a").alias("yellow_from"),
         F.col("m.b").alias("red_from"),
-        F.col("rows"),
+        F.col("rows").cast("bigint").alias("rows"),
         (1 - errors / F.col("rows")).alias("accuracy"),
     )
 
