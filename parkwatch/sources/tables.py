@@ -15,20 +15,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored Parquet table and cast it to its declared schema.
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` in the declared ``schema``: columns taken by name and converted with
+    ``try_cast`` (a value that cannot be read as its type becomes NULL, not an error; a
+    missing column is NULL). On conforming files the casts are no-ops and column pruning
+    still reaches the scan."""
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in present
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
 
-    Columns are selected and cast by name, so a file with extra columns or wider types still
-    yields the declared shape; the casts are no-ops on conforming files and are pushed into
-    the scan's projection.
-    """
-    schema = schemas.TABLES[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a stored Parquet table in its declared schema (see ``conform``)."""
+    return conform(spark.read.parquet(table_path(tables_dir, name)), schemas.TABLES[name])
 
 
 def read_parking_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a stored parking history (Parquet or CSV with header) with its declared schema."""
+    """Scan a stored parking history (Parquet or CSV with header) in its declared schema.
+
+    Nothing is inferred: CSV is parsed with the declared schema (unparseable values become
+    NULL), Parquet columns are converted by name from the file's own types.
+    """
     return _read_history(spark, path, fmt, schemas.PARKING_HISTORY)
 
 
@@ -48,5 +58,4 @@ def _read_history(spark, path, fmt, schema) -> DataFrame:
             .option("nullValue", "")
             .csv(path)
         )
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return conform(spark.read.parquet(path), schema)

@@ -132,3 +132,24 @@ def test_ingest_captures_writes_every_output(spark, tables_root, scratch):
     plans.ingest_captures(spark, captures, fb, scratch)
     assert spark.read.parquet(os.path.join(scratch, plans.STATUS)).count() == 2 * status.count()
     assert spark.read.parquet(os.path.join(scratch, plans.PARKING)).count() == 2 * parking.count()
+
+
+def test_unreadable_values_become_null(spark, scratch):
+    path = os.path.join(scratch, "p")
+    # made-up rows whose counts were stored as text, some of it not a number
+    spark.createDataFrame(
+        [("S1", "2024-01-01 10:00:00", "A", "12", "x", "1", None)],
+        "site string, retrieved_at string, car_park string, occupied string, vacant string, "
+        "total_occupied string, total_vacant string").write.parquet(path)
+    df = read_parking_history(spark, path)
+    assert df.schema == PARKING_HISTORY
+    import datetime as dt
+    assert [tuple(r) for r in df.collect()] == [
+        ("S1", dt.datetime(2024, 1, 1, 10), "A", 12, None, 1, None)]
+    csv = os.path.join(scratch, "c")
+    os.makedirs(csv)
+    with open(os.path.join(csv, "part.csv"), "w") as fh:
+        fh.write(",".join(PARKING_COLUMNS) + "\n")
+        fh.write("S1,2024-01-01 10:00:00,A,12,x,1,\n")
+    got = read_parking_history(spark, csv, fmt="csv").collect()
+    assert [tuple(r) for r in got] == [("S1", dt.datetime(2024, 1, 1, 10), "A", 12, None, 1, None)]
