@@ -106,3 +106,26 @@ def test_sample_is_reproducible_and_sized(spark):
         assert abs(r["count"] - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
     c = sampling.sample_runs(df, 0.01, seed=6)
     assert sorted(r.run_id for r in c.collect()) != sorted(r.run_id for r in a.collect())
+
+
+def test_forecast_model_learns_a_daily_pattern(spark):
+    import datetime as dt
+
+    rng = random.Random(3)
+    rows = []
+    start = dt.datetime(2024, 1, 1)
+    for h in range(24 * 60):
+        t = start + dt.timedelta(hours=h)
+        for cp, peak in (("A", 14), ("B", 20)):
+            rate = 0.2 + 0.6 * math.exp(-((t.hour - peak) ** 2) / 8) + rng.uniform(-0.02, 0.02)
+            occ = int(rate * 1000)
+            rows.append(("S", t, cp, occ, 1000 - occ, 0, 0))
+    df = spark.createDataFrame(
+        rows, "site string, retrieved_at timestamp_ntz, car_park string, occupied long, "
+              "vacant long, total_occupied long, total_vacant long")
+    out = models.occupancy_forecast_model(df, horizon_hours=24, holdout_days=7)
+    row = out.first()
+    # the spread of the rates is about 0.25; held-out error must be near the noise level
+    assert row.holdout_rmse < 0.05
+    preds = {(r.car_park, r.forecast_hour.hour): r.predicted_rate for r in out.collect()}
+    assert preds[("A", 14)] > preds[("A", 3)] + 0.3 and preds[("B", 20)] > preds[("B", 8)] + 0.3
