@@ -153,3 +153,26 @@ def test_unreadable_values_become_null(spark, scratch):
         fh.write("S1,2024-01-01 10:00:00,A,12,x,1,\n")
     got = read_parking_history(spark, csv, fmt="csv").collect()
     assert [tuple(r) for r in got] == [("S1", dt.datetime(2024, 1, 1, 10), "A", 12, None, 1, None)]
+
+
+def test_date_partitioned_appends_and_compaction(spark, tables_root, scratch):
+    hist = read_table(spark, os.path.join(tables_root, "sf0.01"), "parking_history")
+    table = os.path.join(scratch, "parking")
+    # three small appends, as frequent polls would leave them
+    for part in hist.randomSplit([1.0, 1.0, 1.0], seed=3):
+        sinks.append_rows(part.repartition(4), table, partition_by_date=True)
+    day = hist.select(F.to_date("retrieved_at").alias("d")).groupBy("d").count().orderBy(
+        F.desc("count")).first().d
+    folder = os.path.join(table, f"retrieved_date={day.isoformat()}")
+
+    def files():
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    before = len(files())
+    stored = spark.read.parquet(table).drop("retrieved_date")
+    expected = [tuple(r) for r in stored.collect()]
+    sinks.compact_partitions(spark, table, "retrieved_date", [day])
+    assert len(files()) < before and len(files()) >= 1
+    after = [tuple(r) for r in spark.read.parquet(table).drop("retrieved_date").collect()]
+    assert diff_rows(after, expected) == ""
+    assert diff_rows(after, [tuple(r) for r in hist.collect()]) == ""
