@@ -1,8 +1,8 @@
 """From raw captures to typed feed rows.
 
 Every step here is a per-run expression: decoding, validation, labelling and flattening all
-read only the run's own row (plus a broadcast of the per-site fallback map), so the whole
-ingest path runs without a shuffle and scales with the number of captures.
+read only the run's own row (plus the per-site fallback map, broadcast after a size check),
+so the captures are never shuffled and the work scales with their number.
 """
 
 from __future__ import annotations
