@@ -166,11 +166,15 @@ def full_episodes(parking: DataFrame) -> DataFrame:
     park and day with carried offsets, so a heavily polled car park is not sorted in one
     task.
     """
+    # one hash partitioning on (car park, day) serves the observation aggregate, the
+    # per-day running counts and the per-day totals
     obs = (
         parking.filter(F.col("vacant").isNotNull())
-        .groupBy("site", "car_park", "retrieved_at")
+        .withColumn("day", F.to_date("retrieved_at"))
+        .repartition("site", "car_park", "day")
+        .groupBy("site", "car_park", "day", "retrieved_at")
         .agg(F.max((F.col("vacant") <= 0).cast("int")).alias("full"))
-        .withColumns({"day": F.to_date("retrieved_at"), "space": 1 - F.col("full")})
+        .withColumn("space", 1 - F.col("full"))
     )
     # running count of observations with space, per car park in time order, day by day
     grouped = ordered.chunked_running_sum(

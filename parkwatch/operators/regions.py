@@ -154,7 +154,8 @@ def region_label_history(captures: DataFrame) -> DataFrame:
     firsts = captures.select(
         "run_id", "site", "captured_at", F.inline(first_pairs(page_pairs(F.col("page_body"))))
     ).select("site", "region_id", "letter", "captured_at", "run_id")
-    firsts = firsts.withColumn("day", F.to_date("captured_at"))
+    firsts = firsts.withColumn("day", F.to_date("captured_at")).repartition(
+        "site", "region_id", "day")
     keys, order = ["site", "region_id"], ["captured_at", "run_id"]
     # the previous mention and the running island number are computed per id and day with
     # values carried from earlier days, so a heavily polled site is not sorted in one task
