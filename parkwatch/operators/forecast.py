@@ -52,9 +52,14 @@ def red_hours_this_week(traffic: DataFrame, as_of: str = "2024-06-15 12:00:00")
 
 
 def _versions(traffic: DataFrame) -> DataFrame:
-    """One row per key and retrieval time with that version's value, hash-partitioned on the
-    key so the per-key steps that follow reuse the same shuffle."""
-    d = traffic.filter(F.col("datestamp").isNotNull()).repartition(*KEY)
+    """One row per key and retrieval time with that version's value.
+
+    Rows are hash-partitioned once on (site, datestamp): that satisfies every per-hour
+    step that follows (versions, latest version, revision windows) and per-day steps such
+    as the peak hour, so they share the one shuffle; a heavily polled site still spreads
+    over one partition key per forecast day.
+    """
+    d = traffic.filter(F.col("datestamp").isNotNull()).repartition("site", "datestamp")
     v = d.groupBy(*KEY, "retrieved_at").agg(
         F.max(F.struct("occupancy", "alert_level")).alias("v")
     )

@@ -51,6 +51,7 @@ def test_forecast_versions_share_one_shuffle(spark, tables_root, static_plans):
     traffic = read_table(spark, os.path.join(tables_root, "sf0.01"), "traffic_history")
     assert len(shuffles(plan(forecast.latest_forecast(traffic)))) == 1
     assert len(shuffles(plan(forecast.forecast_revisions(traffic)))) == 1
+    assert len(shuffles(plan(forecast.peak_forecast_hour(traffic)))) == 1
 
 
 def test_dedupe_and_group_share_one_shuffle(spark, tables_root, static_plans):
