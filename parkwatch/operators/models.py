@@ -5,7 +5,7 @@ Training runs on Spark: aggregations and Spark ML estimators, never a collect of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.clock import ntz_literal
@@ -20,9 +20,11 @@ def alert_threshold_model(traffic: DataFrame) -> DataFrame:
     yellow_from <= red_from, both observed occupancy values. With G(v), Y(v), R(v) the
     counts of each level below v, the errors of a pair (a, b) are
     ``[Y(a) - G(a)] + [R(b) - Y(b)] + |G| + |Y|``: a term in a plus a term in b. So the exact
-    optimum is, for every b, the best a <= b (a running minimum) plus the term in b: two
-    passes of prefix aggregates over the distinct values, no pair enumeration. Ties go to
-    the smallest yellow_from, then the smallest red_from.
+    optimum is, for every b, the best a <= b (a running minimum) plus the term in b, with
+    no pair enumeration. The distinct values are range-partitioned; each partition computes
+    its running counts and minimum locally, and a one-row-per-partition summary supplies
+    the counts and minimum carried in from the partitions before it. Ties go to the
+    smallest yellow_from, then the smallest red_from.
     """
     d = traffic.filter(F.col("alert_level").isin(*ALERT_LEVELS))
     per_value = d.groupBy("occupancy").agg(
@@ -30,27 +32,50 @@ def alert_threshold_model(traffic: DataFrame) -> DataFrame:
         F.count(F.when(F.col("alert_level") == "YELLOW", 1)).alias("y"),
         F.count(F.when(F.col("alert_level") == "RED", 1)).alias("r"),
     )
+    pid = ordered.PID
     ranged = ordered.range_partitioned(per_value, "occupancy")
-    pre = ordered.exclusive_prefix_sums(ranged, "occupancy", ["g", "y", "r"])
-    terms = pre.select(
-        ordered.PID, "occupancy",
-        F.struct((F.col("prefix_y") - F.col("prefix_g")).alias("f"),
-                 F.col("occupancy").alias("a")).alias("fa"),
-        (F.col("prefix_r") - F.col("prefix_y")).alias("gb"),
+
+    # within each range partition: exclusive running counts, the local terms and the
+    # running minimum of the term in a (one sort)
+    w = Window.partitionBy(pid).orderBy("occupancy")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(
+        pid, "occupancy", "g", "y", "r",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"l{c}") for c in "gyr"],
+    ).withColumns({
+        "lf": F.col("ly") - F.col("lg"),
+        "lgb": F.col("lr") - F.col("ly"),
+    }).withColumn("lbest", F.min(F.struct("lf", F.col("occupancy").alias("a"))).over(upto))
+
+    # one row per partition: its totals and local minimum; carries from the partitions
+    # before it (a table with one row per partition)
+    summary = local.groupBy(pid).agg(
+        F.sum("g").alias("tg"), F.sum("y").alias("ty"), F.sum("r").alias("tr"),
+        F.min(F.struct("lf", F.col("occupancy").alias("a"))).alias("mf"),
     )
-    best_a = ordered.inclusive_prefix_min(terms, "occupancy", "fa", "best")
-    totals = ranged.agg(
-        F.sum(F.col("g") + F.col("y") + F.col("r")).alias("rows"),
-        F.sum("g").alias("n_g"),
-        F.sum("y").alias("n_y"),
+    cw = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        pid, "mf",
+        *[F.coalesce(F.sum(f"t{c}").over(cw), F.lit(0)).alias(f"c{c}") for c in "gyr"],
     )
-    best = best_a.agg(
-        F.min(F.struct((F.col("best.f") + F.col("gb")).alias("e"),
-                       F.col("best.a").alias("a"), F.col("occupancy").alias("b"))).alias("m")
+    carry = carry.withColumn("pmin", F.struct(
+        (F.col("cy") - F.col("cg") + F.col("mf.lf")).alias("f"), F.col("mf.a").alias("a")))
+    carry = carry.withColumn("cmin", F.min("pmin").over(cw))
+
+    j = local.join(F.broadcast(carry.select(pid, "cg", "cy", "cr", "cmin")), pid)
+    here = F.struct((F.col("cy") - F.col("cg") + F.col("lbest.lf")).alias("f"),
+                    F.col("lbest.a").alias("a"))
+    best = F.when(F.col("cmin").isNull() | (here < F.col("cmin")), here).otherwise(F.col("cmin"))
+    total = best["f"] + (F.col("cr") - F.col("cy") + F.col("lgb"))
+    pick = j.agg(F.min(F.struct(total.alias("e"), best["a"].alias("a"),
+                                F.col("occupancy").alias("b"))).alias("m"))
+    totals = summary.agg(
+        F.sum(F.col("tg") + F.col("ty") + F.col("tr")).alias("rows"),
+        F.sum("tg").alias("n_g"), F.sum("ty").alias("n_y"),
     )
-    j = best.crossJoin(totals)
     errors = F.col("m.e") + F.col("n_g") + F.col("n_y")
-    return j.select(
+    return pick.crossJoin(totals).select(
         F.col("m.a").alias("yellow_from"),
         F.col("m.b").alias("red_from"),
         F.col("rows").cast("bigint").alias("rows"),

@@ -1,10 +1,9 @@
-"""Exact prefix (running) aggregates over a global order, computed in parallel.
+"""Exact running aggregates over an order, computed in parallel.
 
-A window ordered over a whole table without a partition key runs in one task. Here the
-rows are range-partitioned on the order column instead; each partition computes its local
-running values, and a small table of per-partition totals (one row per partition) supplies
-each partition's carry-in from the partitions before it. The range-partitioned input is
-checkpointed so that its partition ids stay fixed between the two passes.
+A window ordered over a whole table (or over one heavy key) runs in one task. Instead the
+rows are split into ordered pieces (range partitions, or days of one key); each piece
+computes its local running values, and a small table with one row per piece supplies the
+values carried in from the pieces before it.
 """
 
 from __future__ import annotations
@@ -27,40 +26,6 @@ def range_partitioned(df: DataFrame, order_col: str, partitions: int | None = No
     ).checkpoint(eager=True)
 
 
-def _carry(per_pid: DataFrame, cols, combine) -> DataFrame:
-    """Exclusive running combination over partition ids of a table with one row per id."""
-    w = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    return per_pid.select(PID, *[combine(c).over(w).alias(f"_carry_{c}") for c in cols])
-
-
-def exclusive_prefix_sums(ranged: DataFrame, order_col: str, cols) -> DataFrame:
-    """Add ``prefix_<c>``: the sum of ``c`` over all rows strictly before each row in the
-    order (the order column must be unique)."""
-    totals = ranged.groupBy(PID).agg(*[F.sum(c).alias(c) for c in cols])
-    carry = F.broadcast(_carry(totals, cols, F.sum))
-    w = Window.partitionBy(PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    j = ranged.join(carry, PID, "left")
-    return j.select(
-        *ranged.columns,
-        *[(F.coalesce(F.col(f"_carry_{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(w), F.lit(0)))
-          .alias(f"prefix_{c}") for c in cols],
-    )
-
-
-def inclusive_prefix_min(ranged: DataFrame, order_col: str, col: str, out: str) -> DataFrame:
-    """Add ``out``: the minimum of ``col`` over all rows up to and including each row."""
-    mins = ranged.groupBy(PID).agg(F.min(col).alias(col))
-    carry = F.broadcast(_carry(mins, [col], F.min))
-    w = Window.partitionBy(PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = F.min(col).over(w)
-    c = F.col(f"_carry_{col}")
-    j = ranged.join(carry, PID, "left")
-    return j.select(
-        *ranged.columns,
-        F.when(c.isNull() | (local < c), local).otherwise(c).alias(out),
-    )
-
-
 def chunked_running_sum(df: DataFrame, keys, chunk_col: str, order_cols, value_col: str,
                         out: str) -> DataFrame:
     """Add ``out``: the running (inclusive) sum of ``value_col`` per ``keys`` in
