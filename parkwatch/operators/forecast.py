@@ -185,12 +185,21 @@ def weekly_red_hours(traffic: DataFrame) -> DataFrame:
 
 
 def top_busy_hours(traffic: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest hours of each site's current forecast, ranked 1..k."""
+    """The ``k`` busiest hours of each site's current forecast, ranked 1..k.
+
+    Two steps: each forecast day keeps its own top ``k`` (on the partitioning the versions
+    already have), then each site ranks those candidates; a site's top ``k`` is always
+    among its days' top ``k``, and the per-site step sees at most ``k`` rows per day.
+    """
     cur = current_hours(traffic)
+    order = [F.desc("occupancy"), F.asc("hour")]
+    per_day = cur.withColumn(
+        "day_rank", F.row_number().over(Window.partitionBy("site", "datestamp").orderBy(*order))
+    ).filter(F.col("day_rank") <= k)
     w = Window.partitionBy("site").orderBy(
         F.desc("occupancy"), F.asc("datestamp"), F.asc("hour")
     )
-    ranked = cur.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = per_day.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("site", F.col("rank").cast("int"), "datestamp", "hour", "occupancy",
                          "alert_level")
 
