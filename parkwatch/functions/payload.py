@@ -33,19 +33,26 @@ def decode_traffic(body: Column) -> Column:
     return F.from_json(body, TRAFFIC_PAYLOAD_DDL, _JSON_OPTIONS)
 
 
-def body_state(body: Column, decoded: Column) -> Column:
-    """'missing' for a NULL body, 'malformed' when it is not a JSON object, else 'ok'.
+def is_single_json_object(body: Column) -> Column:
+    """True when the text is exactly one JSON object (surrounding white space allowed).
 
-    A body that parsed but did not fit the declared shape also sets the corrupt-record
-    field; only then is the text re-checked for being a JSON object at all.
+    Spark's JSON readers stop after the first complete value, so ``{...} xyz`` or
+    ``{...}{...}`` would pass as objects. Wrapped in brackets, such text is no longer a
+    valid array, and an array of several objects has more than one element. The element
+    schema names no field, so the check only tokenizes the text.
     """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRUCT<>>")
+    return F.coalesce(
+        (F.size(wrapped) == 1) & F.element_at(wrapped, 1).isNotNull(), F.lit(False)
+    )
+
+
+def body_state(body: Column, decoded: Column) -> Column:
+    """'missing' for a NULL body, 'malformed' when it is not exactly one JSON object (empty,
+    HTML, truncated, trailing text, an array or a scalar), else 'ok'."""
     return (
         F.when(body.isNull(), F.lit(STATE_MISSING))
-        .when(decoded.isNull(), F.lit(STATE_MALFORMED))
-        .when(
-            decoded[CORRUPT_FIELD].isNotNull() & F.json_object_keys(body).isNull(),
-            F.lit(STATE_MALFORMED),
-        )
+        .when(decoded.isNull() | ~is_single_json_object(body), F.lit(STATE_MALFORMED))
         .otherwise(F.lit(STATE_OK))
     )
 

@@ -226,9 +226,12 @@ def _object_keys(v, path):
 
 def payload_key_drift(captures: DataFrame) -> DataFrame:
     """JSON keys found in the feeds that the declared payload schemas do not name."""
+    def parsed(body):
+        return F.when(P.is_single_json_object(F.col(body)), F.try_parse_json(body))
+
     base = captures.select(
         "run_id", "captured_at",
-        F.try_parse_json("parking_body").alias("pv"), F.try_parse_json("traffic_body").alias("tv"),
+        parsed("parking_body").alias("pv"), parsed("traffic_body").alias("tv"),
     )
 
     def each_obj(arr_v):

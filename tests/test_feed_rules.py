@@ -121,6 +121,10 @@ BAD_PARKING = {
     "occupancy not array": json.dumps({"totalOccupied": 1, "totalVacant": 1, "occupancy": {}}),
     "element not object": parking([element("id-a", 1, 1), 5]),
     "null element": parking([element("id-a", 1, 1), None]),
+    "trailing text": parking(ALL_FIVE) + " xyz",
+    "two objects": parking(ALL_FIVE) + parking(ALL_FIVE),
+    "extra brace": parking(ALL_FIVE) + "}",
+    "object list": parking(ALL_FIVE) + "," + parking(ALL_FIVE),
 }
 
 
@@ -138,12 +142,14 @@ def test_decode_states(spark):
     cap = captures_df(spark, [
         capture(1, None), capture(2, ""), capture(3, "<html>x</html>"),
         capture(4, '{"error": "x"}'), capture(5, "[1, 2]"), capture(6, parking(ALL_FIVE)),
+        capture(7, parking(ALL_FIVE) + " xyz"), capture(8, " " + parking(ALL_FIVE) + "\n"),
     ])
     got = rows_of(feeds.decode_payloads(cap), "run_id", "parking_state", "total_occupied",
                   "n_elements", "n_days", "n_hours")
     assert got == [(1, "missing", None, None, 1, 1), (2, "malformed", None, None, 1, 1),
                    (3, "malformed", None, None, 1, 1), (4, "ok", None, None, 1, 1),
-                   (5, "malformed", None, None, 1, 1), (6, "ok", 500, 5, 1, 1)]
+                   (5, "malformed", None, None, 1, 1), (6, "ok", 500, 5, 1, 1),
+                   (7, "malformed", None, None, 1, 1), (8, "ok", 500, 5, 1, 1)]
 
 
 def test_json_null_is_kept_missing_key_rejects(spark):
