@@ -18,7 +18,9 @@ from parkwatch.sources.schemas import (
     TRAFFIC_PAYLOAD_DDL,
 )
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+# Strict JSON: Spark would otherwise accept single-quoted strings, which JSON does not allow.
+_STRICT = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", **_STRICT}
 
 STATE_MISSING = "missing"
 STATE_MALFORMED = "malformed"
@@ -41,7 +43,7 @@ def is_single_json_object(body: Column) -> Column:
     valid array, and an array of several objects has more than one element. The element
     schema names no field, so the check only tokenizes the text.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRUCT<>>")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRUCT<>>", _STRICT)
     return F.coalesce(
         (F.size(wrapped) == 1) & F.element_at(wrapped, 1).isNotNull(), F.lit(False)
     )

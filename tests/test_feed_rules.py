@@ -125,6 +125,7 @@ BAD_PARKING = {
     "two objects": parking(ALL_FIVE) + parking(ALL_FIVE),
     "extra brace": parking(ALL_FIVE) + "}",
     "object list": parking(ALL_FIVE) + "," + parking(ALL_FIVE),
+    "single quotes": parking(ALL_FIVE).replace('"', "'"),
 }
 
 
