@@ -112,13 +112,21 @@ def day_date(day: Column) -> Column:
     return variant_text(day["datestamp"]).try_cast("date")
 
 
+def hour_text(h: Column) -> Column:
+    """The hour entry's timestamp text (NULL when missing, JSON null or not a string)."""
+    ts = h["timestamp"]
+    return F.when(F.schema_of_variant(ts) == "STRING", variant_text(ts))
+
+
 def _hour_problem(h: Column) -> Column:
+    ts = h["timestamp"]
     return (
         F.when(h.isNull(), F.lit("null_hour"))
-        .when(h["timestamp"].isNull(), F.lit("hour_missing_timestamp"))
+        .when(ts.isNull() | json_null(ts), F.lit("hour_missing_timestamp"))
+        .when(F.schema_of_variant(ts) != "STRING", F.lit("hour_timestamp_not_text"))
         .when(h["occupancy"].isNull(), F.lit("hour_missing_occupancy"))
         .when(key_missing(h["alertLevel"]), F.lit("hour_missing_alertLevel"))
-        .when(hour_from_text(h["timestamp"]).isNull(), F.lit("hour_text_not_integer"))
+        .when(hour_from_text(hour_text(h)).isNull(), F.lit("hour_text_not_integer"))
     )
 
 

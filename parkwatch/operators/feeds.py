@@ -181,7 +181,7 @@ def _hour_row(day_pos: Column, day: Column):
             day_pos.alias("day_pos"),
             hour_pos.alias("hour_pos"),
             P.day_date(day).alias("datestamp"),
-            hour_from_text(h["timestamp"]).alias("hour"),
+            hour_from_text(P.hour_text(h)).alias("hour"),
             round_half_even_exact(h["occupancy"], 6).alias("occupancy"),
             P.variant_text(h["alertLevel"]).alias("alert_level"),
         )
@@ -209,7 +209,7 @@ def _traffic_rows(captures: DataFrame) -> DataFrame:
     )
     return hours.select(
         "run_id", "site", "retrieved_at", "day_pos", "hour_pos", "datestamp",
-        hour_from_text(F.col("h.timestamp")).alias("hour"),
+        hour_from_text(P.hour_text(F.col("h"))).alias("hour"),
         round_half_even_exact(F.col("h.occupancy"), 6).alias("occupancy"),
         P.variant_text(F.col("h.alertLevel")).alias("alert_level"),
     )

@@ -23,6 +23,7 @@ tc AS (
   FROM th
 ), hour_ok AS (
   SELECT run_id, bool_and(json_type(hj) = 'OBJECT' AND ts IS NOT NULL AND hour IS NOT NULL
+           AND json_type(hj, '$.timestamp') = 'VARCHAR'
            AND json_type(hj, '$.occupancy') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
            AND json_exists(hj, '$.alertLevel')) AS ok
   FROM tv GROUP BY run_id

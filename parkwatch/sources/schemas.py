@@ -80,7 +80,7 @@ PARKING_PAYLOAD_DDL = (
 
 TRAFFIC_PAYLOAD_DDL = (
     "traffic STRUCT<days: ARRAY<STRUCT<datestamp: VARIANT, "
-    "hours: ARRAY<STRUCT<timestamp: STRING, occupancy: DOUBLE, alertLevel: VARIANT>>>>>, "
+    "hours: ARRAY<STRUCT<timestamp: VARIANT, occupancy: DOUBLE, alertLevel: VARIANT>>>>>, "
     f"{CORRUPT_FIELD} STRING"
 )
 

@@ -190,6 +190,7 @@ BAD_TRAFFIC = {
     "null timestamp": traffic([day("2024-01-01", [hour(None, 0.2)])]),
     "missing timestamp": traffic([day("2024-01-01", [{"occupancy": 0.2, "alertLevel": "RED"}])]),
     "missing alert": traffic([day("2024-01-01", [{"timestamp": "x", "occupancy": 0.2}])]),
+    "numeric timestamp": traffic([day("2024-01-01", [hour(1704085200, 0.2)])]),
     "missing datestamp": traffic([{"hours": [hour("2024-01-01T05:00", 0.2)]}]),
     "hours null": traffic([{"datestamp": "2024-01-01", "hours": None}]),
     "days missing": json.dumps({"traffic": {}}),
