@@ -69,25 +69,22 @@ def json_null(v: Column) -> Column:
 
 
 def variant_long(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "bigint")
+    """A count as an integer: the JSON value's text read as a base-10 integer, NULL when it
+    is not one (a decimal, text, a list). This is the value a history written as text and
+    read with its declared schema ends up with; it does not reject the feed."""
+    return variant_text(v).try_cast("bigint")
 
 
 def variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def bad_long(v: Column) -> Column:
-    """Present, not JSON null, and not convertible to an integer."""
-    return v.isNotNull() & ~json_null(v) & variant_long(v).isNull()
-
-
 def _element_problem(e: Column) -> Column:
     return (
         F.when(e.isNull(), F.lit("null_element"))
         .when(key_missing(e["id"]), F.lit("element_missing_id"))
         .when(key_missing(e["occupied"]), F.lit("element_missing_occupied"))
         .when(key_missing(e["vacant"]), F.lit("element_missing_vacant"))
-        .when(bad_long(e["occupied"]) | bad_long(e["vacant"]), F.lit("element_bad_count"))
     )
 
 
@@ -99,9 +96,6 @@ def parking_reason(state: Column, p: Column) -> Column:
         .when(state == STATE_MALFORMED, F.lit("malformed_json"))
         .when(key_missing(p["totalOccupied"]), F.lit("missing_totalOccupied"))
         .when(key_missing(p["totalVacant"]), F.lit("missing_totalVacant"))
-        .when(
-            bad_long(p["totalOccupied"]) | bad_long(p["totalVacant"]), F.lit("bad_total")
-        )
         .when(p["occupancy"].isNull(), F.lit("occupancy_missing_or_not_array"))
         .when(p[CORRUPT_FIELD].isNotNull(), F.lit("body_does_not_fit_schema"))
         .otherwise(F.try_element_at(problems, F.lit(1)))

@@ -16,8 +16,6 @@ c AS (
       AND els IS NOT NULL
       AND list_bool_and(list_transform(els, lambda e: json_type(e) = 'OBJECT'
             AND json_exists(e, '$.id') AND json_exists(e, '$.occupied') AND json_exists(e, '$.vacant')
-            AND (json_type(e, '$.occupied') = 'NULL' OR try_cast(json_extract_string(e, '$.occupied') AS BIGINT) IS NOT NULL)
-            AND (json_type(e, '$.vacant') = 'NULL' OR try_cast(json_extract_string(e, '$.vacant') AS BIGINT) IS NOT NULL)
           ) || [true]) AS parking_accepted
   FROM pe
 ), fb AS (
@@ -38,10 +36,10 @@ c AS (
 ), prow AS (
   SELECT r.run_id, r.site, r.captured_at, r.retrieved_at, r.map_source, CAST(i AS INTEGER) AS pos,
          json_extract_string(r.els[i + 1], '$.id') AS region_id,
-         try_cast(json_extract_string(r.els[i + 1], '$.occupied') AS BIGINT) AS occupied,
-         try_cast(json_extract_string(r.els[i + 1], '$.vacant') AS BIGINT) AS vacant,
-         try_cast(json_extract_string(r.pj, '$.totalOccupied') AS BIGINT) AS total_occupied,
-         try_cast(json_extract_string(r.pj, '$.totalVacant') AS BIGINT) AS total_vacant,
+         try_cast(CASE WHEN regexp_full_match(trim(json_extract_string(r.els[i + 1], '$.occupied')), '[+-]?[0-9]+') THEN trim(json_extract_string(r.els[i + 1], '$.occupied')) END AS BIGINT) AS occupied,
+         try_cast(CASE WHEN regexp_full_match(trim(json_extract_string(r.els[i + 1], '$.vacant')), '[+-]?[0-9]+') THEN trim(json_extract_string(r.els[i + 1], '$.vacant')) END AS BIGINT) AS vacant,
+         try_cast(CASE WHEN regexp_full_match(trim(json_extract_string(r.pj, '$.totalOccupied')), '[+-]?[0-9]+') THEN trim(json_extract_string(r.pj, '$.totalOccupied')) END AS BIGINT) AS total_occupied,
+         try_cast(CASE WHEN regexp_full_match(trim(json_extract_string(r.pj, '$.totalVacant')), '[+-]?[0-9]+') THEN trim(json_extract_string(r.pj, '$.totalVacant')) END AS BIGINT) AS total_vacant,
          CASE WHEN json_extract_string(r.els[i + 1], '$.id') IS NULL THEN '?'
               ELSE coalesce(r.map_letters[list_position(r.map_ids, json_extract_string(r.els[i + 1], '$.id'))], '?') END AS car_park
   FROM runs r, unnest(range(len(r.els))) AS t(i)

@@ -153,6 +153,13 @@ def test_decode_states(spark):
                    (7, "malformed", None, None, 1, 1), (8, "ok", 500, 5, 1, 1)]
 
 
+def test_counts_of_another_type_keep_the_row(spark):
+    cap = captures_df(spark, [capture(1, parking(
+        [element("id-a", "12", 1.5), element("id-b", "many", True)], total_occupied="7"))])
+    rows = rows_of(feeds.flatten_parking(cap), "pos", "occupied", "vacant", "total_occupied")
+    assert rows == [(0, 12, None, 7), (1, None, None, 7)]
+
+
 def test_json_null_is_kept_missing_key_rejects(spark):
     cap = captures_df(spark, [
         capture(1, parking([element("id-a", None, None), element(None, 1, 2)],

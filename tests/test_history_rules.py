@@ -203,3 +203,35 @@ def test_sequences_continue_across_days(spark, scratch):
         ("A", T(2024, 1, 4, 11), None, 1),
         ("B", T(2024, 1, 2, 12), T(2024, 1, 4, 11), 2),
     ]
+
+
+def test_odd_json_bodies_match_sql(spark, scratch):
+    import json
+
+    def body(*elements, **top):
+        return json.dumps({"totalOccupied": top.get("t", 5), "totalVacant": 1,
+                           "occupancy": list(elements)})
+
+    ok = {"timestamp": "2024-01-01T05:00", "occupancy": 0.5, "alertLevel": "RED"}
+    traffic = json.dumps({"traffic": {"days": [{"datestamp": "2024-01-01", "hours": [ok]}]}})
+    bodies = [
+        body({"id": "r1", "occupied": "12", "vacant": 1.5}, t="7"),     # counts of other types
+        body({"id": "r1", "occupied": 1, "vacant": 2}) + " trailing",  # text after the body
+        body({"id": "r1", "occupied": 1, "vacant": 2}).replace('"', "'"),  # single quotes
+        body({"id": None, "occupied": None, "vacant": None}, t=None),
+        body(),
+    ]
+    rows = [(i, "S", T(2024, 1, 1, 1, i), T(2024, 1, 1, 1, i), b, traffic,
+             '"parking_region_id":"r1","parking_region_name":"A - x"')
+            for i, b in enumerate(bodies)]
+    rows.append((99, "S", T(2024, 1, 1, 2), T(2024, 1, 1, 2), bodies[0],
+                 json.dumps({"traffic": {"days": [{"datestamp": "2024-01-01", "hours": [
+                     dict(ok, timestamp=1704085200)]}]}}), None))
+    folder = write_tables(scratch, captures=rows, region_fallback=[("S", "r1", "B")])
+    for name in ("ingest_parking", "ingest_traffic", "decode_payloads", "totals_mismatch",
+                 "coverage_audit", "run_summary", "rejected_feed_report", "payload_key_drift"):
+        run(spark, folder, name)
+    parked = {r[0]: r for r in run(spark, folder, "ingest_parking")}
+    assert parked[0][4:6] == (12, None) and parked[0][6] == 7
+    assert 1 not in parked and 2 not in parked
+    assert 99 not in {r[0] for r in run(spark, folder, "ingest_traffic")}
