@@ -68,3 +68,13 @@ def test_filters_and_columns_reach_the_scan(spark, tables_root, static_plans):
     assert "GreaterThanOrEqual(datestamp" in pushed and "LessThanOrEqual(hour,23)" in pushed
     read = re.findall(r"ReadSchema: (struct<[^\n]*)", text)[0]
     assert "occupancy" not in read
+
+
+def test_sequence_windows_are_split_by_day(spark, tables_root, static_plans):
+    parking = read_table(spark, os.path.join(tables_root, "sf0.01"), "parking_history")
+    text = plan(occupancy.full_episodes(parking))
+    keys = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\]", text)
+    # the running count over observations is partitioned by car park and day; the only
+    # window by car park alone runs over the per-day totals
+    assert any(re.search(r"car_park#\d+, day#", k) for k in keys)
+    assert len(shuffles(text)) <= 4
