@@ -163,14 +163,11 @@ def _meet(table: pa.Table) -> pa.Table:
     for column, values in ((a, x["set"][first]), (b, y["set"][first]), (size_a, x["size"][first]), (size_b, y["size"][first]),
                            (shared, np.diff(np.append(first, len(x))))) if len(x) else ():
         column.append(values)
-    known = np.ones(sum(map(len, shared)), bool)
+    n_pairs = sum(map(len, shared))
     for ids, told in documents:
-        a.append(ids)
-        b.append(told["set"])
-        size_a.append(told["size"])
-        size_b.append(told["size"])
-        shared.append(np.zeros(len(ids), np.int64))
-    unknown = np.append(~known, np.ones(sum(len(i) for i, _ in documents), bool))
+        for column, values in ((a, ids), (b, told["set"]), (size_a, told["size"]), (size_b, told["size"]), (shared, told["size"])):
+            column.append(values)
+    unknown = np.arange(sum(map(len, shared))) >= n_pairs
     return pa.table([*[pa.array(np.concatenate(c).astype(np.int64)) for c in (a, b, size_a, size_b)],
                      pa.array(np.concatenate(shared).astype(np.int64), mask=unknown)],
                     names=["a", "b", "size_a", "size_b", "shared"])
@@ -210,7 +207,7 @@ class PrefixTree:
             nodes: dict[tuple[int, bytes], int] = {}
             parts = [sets[i][depth:depth + width] for i in inside]
             node = np.array([nodes.setdefault((int(parent[i]), p.tobytes()), len(nodes)) for i, p in zip(inside, parts)])
-            grams = np.full((len(nodes), width), universe, np.int64)
+            grams = np.full((len(nodes), width), universe, np.int32)
             above = np.zeros(len(nodes), np.int64)
             for i, n, p in zip(inside, node, parts):
                 grams[n, :len(p)] = p
@@ -226,13 +223,13 @@ class PrefixTree:
 
     def linked(self, own: np.ndarray, universe: int) -> np.ndarray:
         """Which sets share at least 3/7 of their summed sizes with ``own``."""
-        held = np.zeros(universe + 1, np.int64)
+        held = np.zeros(universe + 1, np.int8)
         held[own] = 1
         found, overlap = [], np.zeros(1, np.int64)
         for above, grams, shortest, rest, ends, at in self.levels:
             total = overlap[above]
             alive = np.flatnonzero(total >= 0)
-            total[alive] += held[grams[alive]].sum(axis=1)
+            total[alive] += held[grams[alive]].sum(axis=1, dtype=np.int64)
             total[7 * (total + rest) < 3 * (len(own) + shortest)] = -1
             found.append(ends[7 * total[at] >= 3 * (len(own) + self.size[ends])])
             overlap = total
@@ -244,13 +241,16 @@ class PrefixTree:
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the number of the first set that it reaches over links."""
     grams, inverse, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(grams), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(grams))  # rare ones first
-    cut = np.cumsum([len(s) for s in sets])[:-1]
-    ranked = [np.sort(s) for s in np.split(rank[inverse], cut)]
+    universe = len(grams)
+    rank = np.empty(universe, np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(universe)  # rare ones first
+    ranked = np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])
+    del grams, inverse, count, rank
+    for s in ranked:
+        s.sort()
     root = np.full(len(sets), -1)
     stock = np.arange(len(sets))
-    tree = PrefixTree(ranked, len(grams))
+    tree = PrefixTree(ranked, universe)
     for first in range(len(sets)):
         if root[first] >= 0:
             continue
@@ -261,8 +261,8 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
                 break
             if 2 * open_sets.sum() < len(stock):
                 stock = stock[open_sets]
-                tree = PrefixTree([ranked[i] for i in stock], len(grams))
-            near = stock[tree.linked(ranked[waiting.pop()], len(grams))]
+                tree = PrefixTree([ranked[i] for i in stock], universe)
+            near = stock[tree.linked(ranked[waiting.pop()], universe)]
             near = near[root[near] < 0]
             root[near] = first
             waiting.extend(near.tolist())
@@ -271,14 +271,16 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 def _join_block(table: pa.Table) -> pa.Table:
     """``doc_id, root``: the links within one block of texts."""
-    table = table.sort_by("doc_id")
-    sets = []
+    ids, sets = table["doc_id"].to_numpy(), []
     for batch in slices(iter(table.to_batches()), "text"):
         grams, doc = _gram_hashes(batch.column("text"))
         first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
         sets.extend(np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:]))
-    ids = table["doc_id"].to_numpy()
-    return pa.table({"doc_id": ids, "root": ids[link_sets(sets)]})
+    del table
+    root = link_sets(sets)
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, root, ids)
+    return pa.table({"doc_id": ids, "root": smallest[root]})
 
 
 def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
