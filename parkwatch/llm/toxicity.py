@@ -82,12 +82,23 @@ def toxic_lexicon(labelled: DataFrame, max_terms: int = MAX_LEXICON) -> np.ndarr
     return np.sort(np.array([r["term"] for r in found], np.int64).view(np.uint64))
 
 
+def _in_lexicon(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """Which words have a term of the lexicon; a small table rules nearly all others out first."""
+    low = np.uint64((1 << 18) - 1)
+    table = np.zeros(1 << 18, bool)
+    table[lexicon & low] = True
+    maybe = np.flatnonzero(table[terms & low].any(axis=1))
+    found = np.zeros(len(terms), bool)
+    found[maybe] = np.isin(terms[maybe], lexicon).any(axis=1)
+    return found
+
+
 def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     """A row per text: lexicon words (log number, density, density near second-person words),
     capitals, exclamation marks, question marks, other punctuation, disguised letters, length."""
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     n, docs = words.per_text, words.n_texts
-    bad = np.isin(_terms(words), lexicon).any(axis=1) if len(lexicon) else np.zeros(len(words.doc), bool)
+    bad = _in_lexicon(_terms(words), lexicon)
     you = np.isin(words.hashes(), Words(pa.array(SECOND_PERSON), NOT_ALPHANUMERIC).hashes())
     at = np.flatnonzero(you)
     near = covered(np.maximum(at - NEAR, words.first[words.doc[at]]),
