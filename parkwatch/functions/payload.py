@@ -39,13 +39,16 @@ def is_single_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
     Spark's JSON readers stop after the first complete value, so ``{...} xyz`` or
-    ``{...}{...}`` would pass as objects. Wrapped in brackets, such text is no longer a
-    valid array, and an array of several objects has more than one element. The element
-    schema names no field, so the check only tokenizes the text.
+    ``{...}]`` would pass as objects. The text is therefore read once as an array element
+    with another element after it, and once as a field's value: what could follow the
+    object in one of the two is an error, or an element too few, in the other. The schemas
+    name no field of the body, so both checks only tokenize the text.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRUCT<>>", _STRICT)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "ARRAY<STRUCT<>>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body STRUCT<>", _STRICT)
     return F.coalesce(
-        (F.size(wrapped) == 1) & F.element_at(wrapped, 1).isNotNull(), F.lit(False)
+        (F.size(listed) == 2) & F.element_at(listed, 1).isNotNull() & field["body"].isNotNull(),
+        F.lit(False),
     )
 
 

@@ -18,7 +18,6 @@ from parkwatch.operators import audit, feeds, forecast, occupancy, quality, regi
 from parkwatch.plans import ingest as plans
 from parkwatch.session import new_work_dir, shared_dir
 from parkwatch.sources import sinks
-from parkwatch.sources.sizing import spread_small_input
 from parkwatch.sources.schemas import PARKING_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_HISTORY
 from parkwatch.sources.tables import read_parking_history as _scan_parking
 from parkwatch.sources.tables import read_table, table_path
@@ -27,8 +26,7 @@ from parkwatch.streaming import ingest_stream as streams
 
 
 def _t(spark, d, name):
-    df = read_table(spark, d, name)
-    return spread_small_input(df) if name == "captures" else df
+    return read_table(spark, d, name)
 
 
 def _labelled(spark, d):
@@ -60,7 +58,7 @@ def ingest_captures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the captures table through the incremental ingest; returns the parking
     history it built."""
     out = new_work_dir(spark, "ingest_stream")
-    stream = streams.read_captures_stream(spark, tables_dir, file_glob="captures.parquet")
+    stream = streams.read_captures_stream(spark, table_path(tables_dir, "captures"))
     streams.ingest_stream(spark, stream, _t(spark, tables_dir, "region_fallback"),
                           os.path.join(out, "tables"), os.path.join(out, "checkpoint"))
     return streams.stream_parking_history(spark, os.path.join(out, "tables"))
@@ -170,8 +168,12 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict and rejection reason per capture and feed."""
-    return feeds.validate_feeds(_t(spark, tables_dir, "captures"))
+    """Verdict and rejection reason per capture and feed; rejected bodies are kept in the
+    stored table for inspection and replay."""
+    path = os.path.join(new_work_dir(spark, "validate_feeds"), "feed_verdicts")
+    verdicts = feeds.feed_verdicts(_t(spark, tables_dir, "captures"))
+    verdicts.write.parquet(path)
+    return spark.read.schema(verdicts.schema).parquet(path).select("run_id", "feed", "accepted", "reason")
 
 
 def flatten_parking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +442,7 @@ def alert_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream_setup(spark, tables_dir, name):
     out = new_work_dir(spark, name)
-    stream = streams.read_captures_stream(spark, tables_dir, file_glob="captures.parquet")
+    stream = streams.read_captures_stream(spark, table_path(tables_dir, "captures"))
     return out, stream
 
 
@@ -470,11 +472,17 @@ def streaming_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def watermarked_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly occupancy windows from a stream that closes windows after a lateness limit."""
-    out, stream = _stream_setup(spark, tables_dir, "stream_watermarked")
-    path = os.path.join(out, "windows")
-    streams.watermarked_occupancy_windows(spark, stream, _t(spark, tables_dir, "region_fallback"),
-                                          path, os.path.join(out, "checkpoint"))
+    """Hourly occupancy windows from a stream that closes windows after a lateness limit.
+
+    The captures are replayed month by month in the order in which they landed, so those
+    that landed long after their hour find its window closed.
+    """
+    out = new_work_dir(spark, "stream_watermarked")
+    path, landing = os.path.join(out, "windows"), os.path.join(out, "landing")
+    for _ in streams.replay_by_landing(_t(spark, tables_dir, "captures"), landing):
+        streams.watermarked_occupancy_windows(
+            spark, streams.read_captures_stream(spark, landing),
+            _t(spark, tables_dir, "region_fallback"), path, os.path.join(out, "checkpoint"))
     return spark.read.parquet(path)
 
 
@@ -493,7 +501,7 @@ def streaming_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     out, stream = _stream_setup(spark, tables_dir, "stream_latest")
     table = os.path.join(out, "latest_forecast")
     streams.latest_forecast_table(spark, stream, table, os.path.join(out, "checkpoint"))
-    return spark.read.parquet(table).select(*plans.LATEST_COLUMNS)
+    return plans.read_latest(spark, table)
 
 
 # ---- models ---------------------------------------------------------------------------

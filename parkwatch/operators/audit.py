@@ -235,7 +235,8 @@ def payload_key_drift(captures: DataFrame) -> DataFrame:
     )
 
     def each_obj(arr_v):
-        return F.transform(arr_v, lambda e: _object_keys(e, "$"))
+        # An element that is no object has no keys; it must not hide those of the others.
+        return F.transform(arr_v, lambda e: F.coalesce(_object_keys(e, "$"), F.array().cast("array<string>")))
 
     p_elems = F.try_variant_get(F.col("pv"), "$.occupancy", "array<variant>")
     days = F.try_variant_get(F.col("tv"), "$.traffic.days", "array<variant>")

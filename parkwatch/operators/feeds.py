@@ -80,7 +80,10 @@ def decode_payloads(captures: DataFrame) -> DataFrame:
         "traffic_state",
         F.when(p_ok, P.variant_long(F.col("p.totalOccupied"))).alias("total_occupied"),
         F.when(p_ok, P.variant_long(F.col("p.totalVacant"))).alias("total_vacant"),
-        F.when(p_ok & occ.isNotNull(), F.size(occ)).alias("n_elements"),
+        # An array that holds anything but objects does not fit the schema; it is counted as text.
+        F.when(p_ok & occ.isNotNull(), F.size(occ)).when(
+            p_ok, F.json_array_length(F.get_json_object("parking_body", "$.occupancy"))
+        ).alias("n_elements"),
         F.when(t_ok & days.isNotNull(), F.size(days)).alias("n_days"),
         F.when(
             t_ok & days.isNotNull(),
@@ -93,28 +96,39 @@ def decode_payloads(captures: DataFrame) -> DataFrame:
     )
 
 
-def validate_feeds(captures: DataFrame) -> DataFrame:
-    """One row per run and feed: accepted, and the reason when rejected."""
+def feed_verdicts(captures: DataFrame) -> DataFrame:
+    """One row per run and feed: accepted, or the reason and the raw body when rejected."""
     d = decoded_runs(captures)
+
+    def rejected(feed):
+        return F.when(~F.col(f"{feed}_accepted"), F.col(f"{feed}_body")).alias("rejected_body")
+
     return d.select(
-        "run_id",
+        "run_id", "site", "captured_at",
         F.inline(
             F.array(
                 F.struct(
                     F.lit("parking").alias("feed"),
                     F.col("parking_accepted").alias("accepted"),
                     F.col("parking_reason").alias("reason"),
+                    rejected("parking"),
                 ),
                 F.struct(
                     F.lit("traffic").alias("feed"),
                     F.col("traffic_accepted").alias("accepted"),
                     F.col("traffic_reason").alias("reason"),
+                    rejected("traffic"),
                 ),
             )
         ),
     )
 
 
+def validate_feeds(captures: DataFrame) -> DataFrame:
+    """One row per run and feed: accepted, and the reason when rejected."""
+    return feed_verdicts(captures).select("run_id", "feed", "accepted", "reason")
+
+
 def rejected_bodies(captures: DataFrame) -> DataFrame:
     """Rejected feeds with their raw body and reason, kept for inspection and replay."""
     d = decoded_runs(captures)

@@ -83,9 +83,20 @@ def latest_forecast(traffic: DataFrame) -> DataFrame:
     )
 
 
+def current_forecast(traffic: DataFrame) -> DataFrame:
+    """The rows of ``latest_forecast`` without the number of versions.
+
+    One plain aggregate, so that Spark combines the many versions of an hour before it
+    shuffles anything.
+    """
+    last = F.max(F.struct("retrieved_at", "occupancy", "alert_level")).alias("last")
+    g = traffic.filter(F.col("datestamp").isNotNull()).groupBy(*KEY).agg(last)
+    return g.select(*KEY, "last.retrieved_at", "last.occupancy", "last.alert_level")
+
+
 def current_hours(traffic: DataFrame) -> DataFrame:
-    """Latest forecast rows for the hours 0-23 only."""
-    return latest_forecast(traffic).filter(F.col("hour").between(0, 23))
+    """Current forecast rows for the hours 0-23 only."""
+    return current_forecast(traffic.filter(F.col("hour").between(0, 23)))
 
 
 def forecast_revisions(traffic: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ def peak_forecast_hour(traffic: DataFrame) -> DataFrame:
 
 def alert_level_rollup(traffic: DataFrame) -> DataFrame:
     """Current forecast hours by site and alert level, with every subtotal (a cube)."""
-    g = latest_forecast(traffic).cube("site", "alert_level").agg(
+    g = current_forecast(traffic).cube("site", "alert_level").agg(
         F.grouping("site").alias("gs"), F.grouping("alert_level").alias("ga"),
         F.count("*").alias("hours"),
     )
@@ -187,8 +198,7 @@ def weekly_red_hours(traffic: DataFrame) -> DataFrame:
 def top_busy_hours(traffic: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest hours of each site's current forecast, ranked 1..k.
 
-    Two steps: each forecast day keeps its own top ``k`` (on the partitioning the versions
-    already have), then each site ranks those candidates; a site's top ``k`` is always
+    Two steps: each forecast day keeps its own top ``k``, then each site ranks those candidates; a site's top ``k`` is always
     among its days' top ``k``, and the per-site step sees at most ``k`` rows per day.
     """
     cur = current_hours(traffic)
@@ -219,7 +229,7 @@ def forecast_vs_observed(traffic: DataFrame, observed: DataFrame) -> DataFrame:
 
     ``observed`` is ``occupancy.observed_ratios`` of the parking history.
     """
-    cur = latest_forecast(traffic).select(*KEY, F.col("occupancy").alias("forecast_occupancy"))
+    cur = current_forecast(traffic).select(*KEY, F.col("occupancy").alias("forecast_occupancy"))
     j = cur.join(observed, KEY, "inner")
     return j.select(
         *KEY, "forecast_occupancy", "observed_ratio", "runs",

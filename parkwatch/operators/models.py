@@ -5,7 +5,7 @@ Training runs on Spark: aggregations and Spark ML estimators, never a collect of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwatch.functions.clock import ntz_literal
@@ -143,7 +143,8 @@ def daily_profile_clusters(parking: DataFrame, k: int = 4, seed: int = 7,
 
 
 def _forecast_features(hourly: DataFrame, profile: DataFrame, overall: DataFrame,
-                       global_rate: float) -> DataFrame:
+                       global_rate: float, learned: Column) -> DataFrame:
+    """Features of each hour; ``learned`` tells the rows that ``profile`` was made from."""
     lag = hourly.select(
         "site", "car_park",
         (F.col("hour_start") + F.make_dt_interval(F.lit(1))).alias("hour_start"),
@@ -153,6 +154,12 @@ def _forecast_features(hourly: DataFrame, profile: DataFrame, overall: DataFrame
     d = d.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
     d = d.join(profile, ["site", "car_park", "weekday", "hour"], "left").join(
         overall, ["site", "car_park"], "left")
+    # A row that is part of the profile must not see its own rate in it.
+    own = F.when(learned & F.col("rate").isNotNull(), 1).otherwise(0)
+    others = F.col("profile_n") - own
+    d = d.withColumn("profile_rate", F.when(
+        others > 0, (F.col("profile_sum") - own * F.coalesce("rate", F.lit(0.0))) / others)
+    ).drop("profile_sum", "profile_n")
     g = F.lit(float(global_rate))
     return d.withColumns({
         "overall_rate": F.coalesce("overall_rate", g),
@@ -190,7 +197,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
     def stats(rows):
         profile = rows.groupBy("site", "car_park", F.weekday("hour_start").alias("weekday"),
                                F.hour("hour_start").alias("hour")).agg(
-            F.avg("rate").alias("profile_rate"))
+            F.sum("rate").alias("profile_sum"), F.count("rate").alias("profile_n"))
         overall = rows.groupBy("site", "car_park").agg(F.avg("rate").alias("overall_rate"))
         return profile, overall
 
@@ -202,7 +209,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
     profile, overall = stats(train_rows)
     train_mean = train_rows.agg(F.avg("rate")).first()[0]
     train_mean = 0.0 if train_mean is None else train_mean
-    feats = _forecast_features(hourly, profile, overall, train_mean).checkpoint(eager=True)
+    feats = _forecast_features(hourly, profile, overall, train_mean, ~split).checkpoint(eager=True)
     evaluator = RegressionEvaluator(labelCol="rate", predictionCol="prediction",
                                     metricName="rmse")
     test = feats.filter(split)
@@ -212,7 +219,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
 
     profile, overall = stats(hourly)
     all_mean = hourly.agg(F.avg("rate")).first()[0] or 0.0
-    all_feats = _forecast_features(hourly, profile, overall, all_mean)
+    all_feats = _forecast_features(hourly, profile, overall, all_mean, F.lit(True))
     final = estimator.fit(all_feats)
     last = hourly.groupBy("site", "car_park").agg(F.max("hour_start").alias("last"))
     future = last.select(
@@ -224,7 +231,7 @@ def occupancy_forecast_model(parking: DataFrame, horizon_hours: int = 24,
         )).alias("hour_start"),
     ).withColumn("rate", F.lit(None).cast("double"))
     with_history = future.unionByName(hourly)
-    future_feats = _forecast_features(with_history, profile, overall, all_mean).join(
+    future_feats = _forecast_features(with_history, profile, overall, all_mean, F.lit(True)).join(
         future.select("site", "car_park", "hour_start"), ["site", "car_park", "hour_start"],
         "left_semi")
     pred = final.transform(future_feats)

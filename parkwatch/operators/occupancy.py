@@ -14,7 +14,6 @@ from parkwatch.functions.clock import epoch_micros
 from parkwatch.functions.text import EXPECTED_CAR_PARKS
 from parkwatch.operators import ordered
 from parkwatch.sources.schemas import PARKING_COLUMNS
-from parkwatch.sources.sizing import broadcast_if_small
 
 TWO_HOURS_MICROS = 2 * 3600 * 1_000_000
 
@@ -82,7 +81,7 @@ def hourly_occupancy_profile(parking: DataFrame) -> DataFrame:
             "hour": F.hour("retrieved_at"),
         }
     )
-    d = distinct_rows_on(d, *keys)
+    d = d.dropDuplicates()
     capacity = F.col("occupied") + F.col("vacant")
     rate = F.when(capacity > 0, F.col("occupied") / capacity)
     return d.groupBy(*keys).agg(
@@ -234,14 +233,13 @@ def occupancy_anomalies(parking: DataFrame, threshold: float = 3.0) -> DataFrame
     rates = rates.withColumns(
         {"weekday": weekday_number(F.col("retrieved_at")), "hour": F.hour("retrieved_at")}
     )
-    rates = distinct_rows_on(rates, *keys)
-    w = Window.partitionBy(*keys)
-    scored = rates.withColumns(
-        {
-            "mean_rate": F.avg("rate").over(w),
-            "std_rate": F.stddev_pop("rate").over(w),
-        }
-    ).withColumn("z", (F.col("rate") - F.col("mean_rate")) / F.col("std_rate"))
+    rates = rates.dropDuplicates()
+    usual = rates.groupBy(*keys).agg(
+        F.avg("rate").alias("mean_rate"), F.stddev_pop("rate").alias("std_rate")
+    )
+    scored = rates.join(usual, keys).withColumn(
+        "z", (F.col("rate") - F.col("mean_rate")) / F.col("std_rate")
+    )
     return scored.filter(
         (F.col("std_rate") > 0) & (F.abs(F.col("z")) > threshold)
     ).select("site", "retrieved_at", "car_park", "rate", "mean_rate", "std_rate", "z")
@@ -262,7 +260,7 @@ def approx_occupancy_quantiles(parking: DataFrame, accuracy: int = 10000) -> Dat
 
 def name_car_parks(parking: DataFrame, names: DataFrame) -> DataFrame:
     """Parking rows with the display name of their car park (NULL when unknown)."""
-    lookup = broadcast_if_small(names.select("car_park", "name").dropDuplicates(["car_park"]))
+    lookup = names.select("car_park", "name").dropDuplicates(["car_park"])
     return parking.join(lookup, "car_park", "left").select(*PARKING_COLUMNS, "name")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from parkwatch.functions.text import REGION_PAIR_PATTERN
 from parkwatch.operators import ordered
-from parkwatch.sources.sizing import broadcast_if_small
 
 
 def page_pairs(page: Column) -> Column:
@@ -60,7 +59,7 @@ def with_run_map(runs: DataFrame, fallback: DataFrame) -> DataFrame:
     map_letters (parallel arrays; array_position gives the first match, so the first pair
     per id wins).
     """
-    fb = broadcast_if_small(fallback_maps(fallback))
+    fb = fallback_maps(fallback)
     d = runs.withColumn("page_pairs", page_pairs(F.col("page_body"))).join(fb, "site", "left")
     use_page = F.coalesce(F.size(F.col("page_pairs")) > 0, F.lit(False))
     return d.withColumns(
@@ -202,9 +201,7 @@ def unknown_region_catalog(labelled: DataFrame, captures: DataFrame,
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
     )
-    in_fb = broadcast_if_small(
-        fallback.select("site", "region_id").distinct().withColumn("in_fallback", F.lit(True))
-    )
+    in_fb = fallback.select("site", "region_id").distinct().withColumn("in_fallback", F.lit(True))
     in_page = (
         _site_pairs(captures).select("site", "region_id").distinct()
         .withColumn("in_any_page", F.lit(True))

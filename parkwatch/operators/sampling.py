@@ -16,9 +16,13 @@ def sample_runs(captures: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     return captures.filter(u < F.lit(fraction))
 
 
-def approx_distinct_region_ids(flat_parking: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null region ids per site (HyperLogLog++, ``rsd`` error)."""
+def approx_distinct_region_ids(flat_parking: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null region ids per site.
+
+    The HyperLogLog sketch keeps the ids' hashes themselves while there are few, so small
+    counts are exact; ``lg_k`` sets the error of large ones (below 1 % at 14).
+    """
     d = flat_parking.filter(F.col("region_id").isNotNull())
     return d.groupBy("site").agg(
-        F.approx_count_distinct("region_id", rsd).cast("bigint").alias("approx_ids")
+        F.hll_sketch_estimate(F.hll_sketch_agg("region_id", lg_k)).cast("bigint").alias("approx_ids")
     )

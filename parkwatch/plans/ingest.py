@@ -14,12 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parkwatch.operators import audit, feeds
-from parkwatch.operators.forecast import KEY, latest_forecast
-from parkwatch.session import shared_dir
+from parkwatch.functions.clock import ntz_literal
+from parkwatch.operators.forecast import current_forecast
+from parkwatch.session import new_work_dir, shared_dir
 from parkwatch.sources import sinks
-from parkwatch.sources.schemas import PARKING_COLUMNS, TRAFFIC_COLUMNS
+from parkwatch.sources.schemas import PARKING_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_HISTORY
 
 RUNS = "runs"
 PARKING = "parking_history"
@@ -29,6 +31,7 @@ UNKNOWN = "unknown_regions"
 REJECTED = "rejected_feeds"
 STATUS = "run_status"
 INGEST_ID = "ingest_id"
+LOCAL_OFFSET = dt.timedelta(hours=10)  # local time is UTC+10 all year
 
 
 def compact_runs(captures: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -129,9 +132,7 @@ def append_history(spark: SparkSession, existing: DataFrame, new_rows: DataFrame
     sinks.append_rows(new_rows.select(*columns), target, fmt)
     reader = spark.read.schema(existing.schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option(
-            "timestampNTZFormat", sinks.CSV_TIME_FORMAT).option("nullValue", "")
-        return reader.csv(target)
+        return reader.options(**sinks.CSV_READ).csv(target)
     return reader.parquet(target)
 
 
@@ -152,8 +153,11 @@ def replace_date_range(spark: SparkSession, table: str, new_rows: DataFrame, fir
     """Replace the partitions of dates ``first``..``last`` of a date-partitioned table with
     ``new_rows`` (which must hold only dates in that range). Dates in the range with stored
     rows but no new row become empty; dates outside it are untouched."""
+    rows_path = new_work_dir(spark, "new-rows")
+    new_rows.write.parquet(rows_path)  # computed once: written to the table, and asked for its dates
+    new_rows = spark.read.schema(new_rows.schema).parquet(rows_path)
     sinks.write_partitioned_by_date(new_rows, table, date_col, replace=True)
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(new_rows.schema).parquet(table)
     in_range = F.col(date_col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     # both sides are bounded by the number of dates in the range
     stored_dates = {r[0] for r in stored.filter(in_range).select(date_col).distinct().collect()}
@@ -161,22 +165,26 @@ def replace_date_range(spark: SparkSession, table: str, new_rows: DataFrame, fir
     sinks.clear_partitions(new_rows, table, date_col, sorted(stored_dates - new_dates))
 
 
+def captured_between(captures: DataFrame, first: str, last: str) -> DataFrame:
+    """Captures of the local dates ``first``..``last``, by plain bounds that reach the scan."""
+    lo = dt.datetime.fromisoformat(first) - LOCAL_OFFSET
+    hi = dt.datetime.fromisoformat(last) + dt.timedelta(days=1) - LOCAL_OFFSET
+    return captures.filter((F.col("captured_at") >= ntz_literal(lo)) & (F.col("captured_at") < ntz_literal(hi)))
+
+
 def reprocess_date_range(spark: SparkSession, captures: DataFrame, fallback: DataFrame,
                          parking_table: str, traffic_table: str, first: str,
                          last: str) -> DataFrame:
     """Rebuild both date-partitioned histories for local dates ``first``..``last`` from the
     captures of those dates; other dates stay as stored. Rerunning gives the same tables.
     Returns the parking table afterwards (without the partition column)."""
-    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    new_parking = feeds.ingest_parking(captures, fallback).drop("run_id")
-    new_parking = new_parking.withColumn("retrieved_date", F.to_date("retrieved_at")).filter(
-        F.col("retrieved_date").between(lo, hi))
-    new_traffic = feeds.ingest_traffic(captures).drop("run_id")
-    new_traffic = new_traffic.withColumn("retrieved_date", F.to_date("retrieved_at")).filter(
-        F.col("retrieved_date").between(lo, hi))
+    captures = captured_between(captures, first, last)
+    day = F.to_date("retrieved_at")
+    new_parking = feeds.ingest_parking(captures, fallback).drop("run_id").withColumn("retrieved_date", day)
+    new_traffic = feeds.ingest_traffic(captures).drop("run_id").withColumn("retrieved_date", day)
     replace_date_range(spark, parking_table, new_parking, first, last)
     replace_date_range(spark, traffic_table, new_traffic, first, last)
-    return spark.read.parquet(parking_table).select(*PARKING_COLUMNS)
+    return spark.read.schema(new_parking.schema).parquet(parking_table).select(*PARKING_COLUMNS)
 
 
 def seed_partitioned(history: DataFrame, table: str) -> None:
@@ -189,22 +197,29 @@ def seed_partitioned(history: DataFrame, table: str) -> None:
 LATEST_COLUMNS = ["site", "datestamp", "hour", "retrieved_at", "occupancy", "alert_level"]
 
 
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """A stored latest-forecast table in its declared schema; it may hold no file yet."""
+    fields = {f.name: f for f in TRAFFIC_HISTORY.fields}
+    return spark.read.schema(StructType([fields[c] for c in LATEST_COLUMNS])).parquet(table) \
+        .select(*LATEST_COLUMNS)
+
+
 def merge_latest_forecast(spark: SparkSession, table: str, source: DataFrame) -> DataFrame:
     """Merge forecast rows into a stored latest-forecast table (partitioned by datestamp).
 
     Per (site, datestamp, hour) the stored row is replaced only by a version retrieved
     later (ties as in ``latest_forecast``); new keys are inserted, others stay. Only the
-    datestamp partitions the source touches are rewritten. Rerunning changes nothing.
+    datestamp partitions the source touches are read and rewritten. Rerunning changes
+    nothing. The table is created if need be.
     """
-    src = latest_forecast(source).select(*LATEST_COLUMNS)
-    stored = spark.read.parquet(table).select(*LATEST_COLUMNS)
-    touched = src.select("datestamp").distinct()
-    old = stored.join(touched, "datestamp", "left_semi")
-    merged = old.unionByName(src).groupBy(*KEY).agg(
-        F.max(F.struct("retrieved_at", "occupancy", "alert_level")).alias("m")
-    ).select(*KEY, "m.retrieved_at", "m.occupancy", "m.alert_level")
-    # cut the lineage to the stored files before their partitions are overwritten
     shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    src = current_forecast(source).select(*LATEST_COLUMNS).checkpoint(eager=True)
+    if not _exists(spark, table):
+        sinks.write_partitioned_by_date(src, table, "datestamp", replace=True)
+        return read_latest(spark, table)
+    dates = [r[0] for r in src.select("datestamp").distinct().collect()]  # bounded by the calendar
+    old = read_latest(spark, table).filter(F.col("datestamp").isin(dates))
+    # the checkpoint cuts the lineage to the stored files before their partitions are overwritten
+    merged = current_forecast(old.unionByName(src)).select(*LATEST_COLUMNS).checkpoint(eager=True)
     sinks.write_partitioned_by_date(merged, table, "datestamp", replace=True)
-    return spark.read.parquet(table).select(*LATEST_COLUMNS)
+    return read_latest(spark, table)

@@ -54,8 +54,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parkw
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    When the session names none (a fresh local session), one is set under the session's
-    warehouse folder, so that checkpoints and written intermediates have a home.
+    When a local session names none, one is set under its warehouse folder, so that
+    checkpoints and written intermediates have a home. On a cluster such a folder might be
+    on one machine only, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -70,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = os.path.join(warehouse.replace("file:", "", 1), "parkwatch-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)

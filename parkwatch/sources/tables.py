@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwatch.sources import schemas
+from parkwatch.sources.sinks import CSV_READ
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -49,13 +50,5 @@ def read_traffic_history(spark: SparkSession, path: str, fmt: str = "parquet") -
 
 def _read_history(spark, path, fmt, schema) -> DataFrame:
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("nullValue", "")
-            .csv(path)
-        )
+        return spark.read.schema(schema).options(**CSV_READ).csv(path)
     return conform(spark.read.parquet(path), schema)

@@ -247,3 +247,25 @@ def test_repeated_runs_all_yield_rows(spark):
     body = parking(ALL_FIVE)
     cap = captures_df(spark, [capture(1, body), capture(2, body)])
     assert feeds.ingest_parking(cap, fallback_df(spark)).count() == 10
+
+
+def test_text_after_a_body_is_malformed(spark):
+    # Bodies deliberately broken for this test.
+    good = parking(ALL_FIVE)
+    bodies = [good, f"  {good} ", good + "]", good + "] junk", good + "]}", good + ",{}]", good + "},{}]",
+              good + ',"a":1', good + good, good + ",{}] }"]
+    df = captures_df(spark, [capture(i, b) for i, b in enumerate(bodies)])
+    states = {r.run_id: r.parking_state for r in feeds.decode_payloads(df).collect()}
+    assert [states[i] for i in range(len(bodies))] == ["ok"] * 2 + ["malformed"] * (len(bodies) - 2)
+
+
+def test_arrays_with_other_elements_are_counted_and_hide_no_keys(spark):
+    from parkwatch.operators import audit
+
+    # Bodies with unknown keys, made up for this test.
+    odd = '{"totalOccupied":1,"totalVacant":1,"occupancy":[7,{"id":"x","occupied":1,"vacant":1,"new":2}]}'
+    null = odd.replace("7", "null")
+    df = captures_df(spark, [capture(1, odd), capture(2, null)])
+    assert {r.run_id: r.n_elements for r in feeds.decode_payloads(df).collect()} == {1: 2, 2: 2}
+    drift = [(r.level, r.json_key, r.runs) for r in audit.payload_key_drift(df).collect() if r.feed == "parking"]
+    assert drift == [("parking_element", "new", 2)]

@@ -1,5 +1,6 @@
 """Appending, CSV export round trip, date partitions, reprocessing and merging."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -176,3 +177,23 @@ def test_date_partitioned_appends_and_compaction(spark, tables_root, scratch):
     after = [tuple(r) for r in spark.read.parquet(table).drop("retrieved_date").collect()]
     assert diff_rows(after, expected) == ""
     assert diff_rows(after, [tuple(r) for r in hist.collect()]) == ""
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch):
+    # Site codes made up to be hard to write as CSV.
+    rows = [(s, dt.datetime(2024, 1, 1, i), "A", i, None, 1, 2)
+            for i, s in enumerate([" A ", 'say "hi"', "two\nlines", "a,b", "back\\", '\\"'])]
+    df = spark.createDataFrame(rows, PARKING_HISTORY)
+    for i, write in enumerate((sinks.export_parking_csv, lambda d, p: sinks.append_rows(d, p, "csv"))):
+        path = os.path.join(scratch, f"csv{i}")
+        write(df, path)
+        assert sorted(map(tuple, sinks.read_parking_csv(spark, path).collect())) == sorted(rows)
+
+
+def test_reprocess_reads_only_the_captures_of_its_dates(spark, tables_root):
+    captures = read_table(spark, os.path.join(tables_root, "sf0.01"), "captures")
+    some = plans.captured_between(captures, "2024-03-04", "2024-05-20")
+    text = spark._jvm.PythonSQLUtils.explainString(some._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(captured_at" in text and "LessThan(captured_at" in text
+    day = F.to_date(F.col("captured_at") + F.expr("interval 10 hours"))
+    assert some.count() == captures.filter(day.between("2024-03-04", "2024-05-20")).count() > 0

@@ -68,6 +68,20 @@ def test_forecast_model_covers_every_car_park(spark, tables_root):
     assert row.holdout_rmse >= 0 and row.profile_rmse >= 0
 
 
+def test_forecast_model_beats_the_profile(spark, tables_root):
+    hist = read_table(spark, os.path.join(tables_root, "sf0.1"), "parking_history")
+    row = models.occupancy_forecast_model(hist).first()
+    assert row.holdout_rmse < row.profile_rmse
+
+
+def test_few_distinct_ids_are_counted_exactly(spark):
+    ids = spark.range(20000).select(
+        F.col("id").alias("site"), F.explode(F.sequence(F.lit(1), F.col("id") % 10 + 1)).alias("n"))
+    ids = ids.select("site", F.concat_ws("-", "site", "n").alias("region_id"))
+    got = sampling.approx_distinct_region_ids(ids)
+    assert got.filter("approx_ids <> site % 10 + 1").count() == 0
+
+
 def test_quantiles_within_rank_error(spark, tables_root):
     hist = read_table(spark, os.path.join(tables_root, "odd"), "parking_history")
     got = occupancy.approx_occupancy_quantiles(hist).collect()

@@ -51,12 +51,22 @@ def test_forecast_versions_share_one_shuffle(spark, tables_root, static_plans):
     traffic = read_table(spark, os.path.join(tables_root, "sf0.01"), "traffic_history")
     assert len(shuffles(plan(forecast.latest_forecast(traffic)))) == 1
     assert len(shuffles(plan(forecast.forecast_revisions(traffic)))) == 1
-    assert len(shuffles(plan(forecast.peak_forecast_hour(traffic)))) == 1
+
+
+def test_current_forecast_is_combined_before_the_shuffle(spark, tables_root, static_plans):
+    traffic = read_table(spark, os.path.join(tables_root, "sf0.01"), "traffic_history")
+    for job in (forecast.alert_level_rollup, forecast.weekly_red_hours, forecast.red_streaks,
+                forecast.top_busy_hours, forecast.peak_forecast_hour):
+        text = plan(job(traffic))
+        first = text[text.rindex("Exchange"):]  # the lowest exchange reads the scan's side
+        assert "partial_max" in first, job.__name__
 
 
 def test_dedupe_and_group_share_one_shuffle(spark, tables_root, static_plans):
     parking = read_table(spark, os.path.join(tables_root, "sf0.01"), "parking_history")
-    assert len(shuffles(plan(occupancy.hourly_occupancy_profile(parking)))) == 1
+    # duplicates go by the whole row, so that no weekday and hour of a busy site is one task
+    text = plan(occupancy.hourly_occupancy_profile(parking))
+    assert len(shuffles(text)) == 2 and "partial_avg" in text
     assert len(shuffles(plan(occupancy.rolling_occupancy(parking)))) == 1
 
 

@@ -34,7 +34,7 @@ def test_stream_ingest_equals_batch_across_restart(spark, tables_root, scratch):
     fb = read_table(spark, d, "region_fallback")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     # first run sees three files, the restart picks up the rest from the checkpoint
-    stream = streams.read_captures_stream(spark, src, file_glob="part-00[0-2].parquet",
+    stream = streams.read_captures_stream(spark, os.path.join(src, "part-00[0-2]"),
                                           max_files_per_trigger=1)
     streams.ingest_stream(spark, stream, fb, out, ck)
     stream = streams.read_captures_stream(spark, src, max_files_per_trigger=2)
@@ -152,3 +152,43 @@ def test_replayed_batch_writes_nothing_twice(spark, tables_root, scratch):
     assert diff_rows(rows(streams.stream_parking_history(spark, out)), before) == ""
     captures = read_table(spark, d, "captures")
     assert diff_rows(before, rows(feeds.ingest_parking(captures, fb))) == ""
+
+
+def test_captures_stored_as_a_folder_are_streamed(spark, tables_root, scratch):
+    """Spark writes large tables as a folder of part files under the table's name."""
+    import shutil
+
+    from parkwatch import jobs
+
+    d = os.path.join(tables_root, "sf0.001")
+    spark.read.parquet(os.path.join(d, "captures.parquet")).repartition(3).write.parquet(
+        os.path.join(scratch, "captures.parquet"))
+    shutil.copy(os.path.join(d, "region_fallback.parquet"), scratch)
+    assert diff_rows(rows(jobs.ingest_captures_stream(spark, scratch)),
+                     rows(jobs.ingest_captures_stream(spark, d))) == ""
+    assert diff_rows(rows(jobs.streaming_red_hours(spark, scratch)),
+                     rows(jobs.streaming_red_hours(spark, d))) == ""
+
+
+def test_latest_forecast_table_survives_an_empty_first_batch(spark, tables_root, scratch):
+    captures = read_table(spark, os.path.join(tables_root, "sf0.001"), "captures")
+    src, table, ck = (os.path.join(scratch, n) for n in ("src", "latest", "ck"))
+    captures.filter("run_id is null").coalesce(1).write.parquet(src)
+    streams.latest_forecast_table(spark, streams.read_captures_stream(spark, src), table, ck)
+    captures.write.mode("append").parquet(src)
+    streams.latest_forecast_table(spark, streams.read_captures_stream(spark, src), table, ck)
+    expected = latest_forecast(feeds.ingest_traffic(captures)).drop("versions")
+    assert diff_rows(rows(spark.read.parquet(table).select(*expected.columns)), rows(expected)) == ""
+
+
+def test_captures_are_replayed_in_landing_order(spark, scratch):
+    import datetime as dt
+
+    from fixtures import capture, captures_df
+
+    taken = dt.datetime(2024, 1, 31, 9)
+    df = captures_df(spark, [capture(1, captured_at=taken, landed_at=dt.datetime(2024, 3, 1)),
+                             capture(2, captured_at=taken), capture(3, captured_at=taken)])
+    landing = os.path.join(scratch, "landing")
+    seen = [(month, spark.read.parquet(landing).count()) for month in streams.replay_by_landing(df, landing)]
+    assert seen == [("2024-01", 2), ("2024-03", 3)]
