@@ -21,6 +21,7 @@ from parkwatch.llm.storage import stored
 from parkwatch.llm.words import Words, mix, quoted, slices, window_hashes
 
 SHINGLE = 5
+LEAST_SHARED = 0.75  # of a set's own n-grams, for any link
 # Linked: 100 * shared >= 75 * (n1 + n2 - shared), which is 7 * shared >= 3 * (n1 + n2).
 _COUNTERS, _PART = 1 << 22, 1 << 16  # a table of fixed size tells frequent n-grams apart
 _FAMILY = 40  # sets that share one early n-gram: up to here, each pair is looked at by itself
@@ -196,10 +197,13 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 class PrefixTree:
-    """Sets of ranked n-grams stored by their common beginnings, in steps of 8, 16, 32, ... n-grams."""
+    """Sets of ranked n-grams stored by their common beginnings, in steps of 8, 16, 32, ... n-grams.
 
-    def __init__(self, sets: list[np.ndarray], universe: int):
-        self.size = np.array([len(s) for s in sets])
+    ``size`` has the full sizes; n-grams that only one set has need not be stored.
+    """
+
+    def __init__(self, sets: list[np.ndarray], size: np.ndarray, universe: int):
+        self.size, stored_grams = size, np.array([len(s) for s in sets])
         self.levels = []
         parent, depth, width = np.zeros(len(sets), np.int64), 0, 8
         inside = np.arange(len(sets))
@@ -214,14 +218,14 @@ class PrefixTree:
                 above[n] = parent[i]
             shortest, longest = np.full(len(nodes), 1 << 60), np.zeros(len(nodes), np.int64)
             np.minimum.at(shortest, node, self.size[inside])
-            np.maximum.at(longest, node, self.size[inside])
+            np.maximum.at(longest, node, stored_grams[inside])
             depth += width
-            ends = self.size[inside] <= depth
+            ends = stored_grams[inside] <= depth
             self.levels.append((above, grams, shortest, np.maximum(longest - depth, 0), inside[ends], node[ends]))
             parent[inside] = node
             inside, width = inside[~ends], 2 * width
 
-    def linked(self, own: np.ndarray, universe: int) -> np.ndarray:
+    def linked(self, own: np.ndarray, own_size: int, universe: int) -> np.ndarray:
         """Which sets share at least 3/7 of their summed sizes with ``own``."""
         held = np.zeros(universe + 1, np.int8)
         held[own] = 1
@@ -230,28 +234,46 @@ class PrefixTree:
             total = overlap[above]
             alive = np.flatnonzero(total >= 0)
             total[alive] += held[grams[alive]].sum(axis=1, dtype=np.int64)
-            total[7 * (total + rest) < 3 * (len(own) + shortest)] = -1
-            found.append(ends[7 * total[at] >= 3 * (len(own) + self.size[ends])])
+            total[7 * (total + rest) < 3 * (own_size + shortest)] = -1
+            found.append(ends[7 * total[at] >= 3 * (own_size + self.size[ends])])
             overlap = total
             if (total < 0).all():
                 break
         return np.concatenate(found)
 
 
+def _places(common: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where ``common`` (sorted) has the n-grams of a set."""
+    if not len(common):
+        return np.zeros(0, np.int64)
+    at = np.searchsorted(common, grams)
+    return at[common[np.minimum(at, len(common) - 1)] == grams]
+
+
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the number of the first set that it reaches over links."""
-    grams, inverse, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    universe = len(grams)
+    size = np.array([len(s) for s in sets])
+    able = np.arange(len(sets))
+    while True:
+        # N-grams of one set alone cannot be shared, and a set needs three quarters of its own.
+        every = np.concatenate([np.zeros(0, np.uint64), *[sets[i] for i in able]])
+        every.sort()
+        common, count = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        del every
+        places = [_places(common, sets[i]) for i in able]
+        enough = np.array([len(at) for at in places], np.int64) >= LEAST_SHARED * size[able]
+        if enough.all():
+            break
+        able = able[enough]
+    universe = len(common)
     rank = np.empty(universe, np.int32)
     rank[np.argsort(count, kind="stable")] = np.arange(universe)  # rare ones first
-    ranked = np.split(rank[inverse], np.cumsum([len(s) for s in sets])[:-1])
-    del grams, inverse, count, rank
-    for s in ranked:
-        s.sort()
-    root = np.full(len(sets), -1)
-    stock = np.arange(len(sets))
-    tree = PrefixTree(ranked, universe)
-    for first in range(len(sets)):
+    ranked = {int(i): np.sort(rank[at]) for i, at in zip(able, places)}
+    root = np.arange(len(sets))
+    root[able] = -1
+    stock = able
+    tree = PrefixTree([ranked[i] for i in stock], size[stock], universe)
+    for first in able.tolist():
         if root[first] >= 0:
             continue
         root[first], waiting = first, [first]
@@ -261,8 +283,9 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
                 break
             if 2 * open_sets.sum() < len(stock):
                 stock = stock[open_sets]
-                tree = PrefixTree([ranked[i] for i in stock], universe)
-            near = stock[tree.linked(ranked[waiting.pop()], universe)]
+                tree = PrefixTree([ranked[i] for i in stock], size[stock], universe)
+            own = waiting.pop()
+            near = stock[tree.linked(ranked[own], size[own], universe)]
             near = near[root[near] < 0]
             root[near] = first
             waiting.extend(near.tolist())
@@ -270,14 +293,30 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _join_block(table: pa.Table) -> pa.Table:
-    """``doc_id, root``: the links within one block of texts."""
-    ids, sets = table["doc_id"].to_numpy(), []
-    for batch in slices(iter(table.to_batches()), "text"):
-        grams, doc = _gram_hashes(batch.column("text"))
-        first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
-        sets.extend(np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:]))
-    del table
-    root = link_sets(sets)
+    """``doc_id, root``: the links within one block of texts.
+
+    The texts are read twice. The first pass only marks, by hash, the n-grams that more than one
+    text has; the second keeps the sets that may share enough of theirs, mostly a few.
+    """
+    def sets() -> Iterator[np.ndarray]:
+        for batch in slices(iter(table.to_batches()), "text"):
+            grams, doc = _gram_hashes(batch.column("text"))
+            first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            yield from (np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:]))
+
+    mask = np.uint64((1 << min(26, max(10, (table.nbytes // 3).bit_length()))) - 1)
+    once, twice = np.zeros(int(mask) + 1, bool), np.zeros(int(mask) + 1, bool)
+    for grams in sets():
+        slot = grams & mask
+        twice[slot[once[slot]]] = True
+        once[slot] = True
+    kept = {i: grams for i, grams in enumerate(sets())
+            if np.count_nonzero(twice[grams & mask]) >= LEAST_SHARED * len(grams)}
+    del once, twice
+    able, ids = np.array(list(kept), np.int64), table["doc_id"].to_numpy()
+    root = np.arange(len(ids))
+    if kept:
+        root[able] = able[link_sets(list(kept.values()))]
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, root, ids)
     return pa.table({"doc_id": ids, "root": smallest[root]})
