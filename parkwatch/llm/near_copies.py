@@ -25,6 +25,7 @@ LEAST_SHARED = 0.75  # of a set's own n-grams, for any link
 # Linked: 100 * shared >= 75 * (n1 + n2 - shared), which is 7 * shared >= 3 * (n1 + n2).
 _COUNTERS, _PART = 1 << 22, 1 << 16  # a table of fixed size tells frequent n-grams apart
 _FAMILY = 40  # sets that share one early n-gram: up to here, each pair is looked at by itself
+_LARGE_BLOCK = 1000  # texts; larger blocks are split again
 _ENTRY = np.dtype([("gram", "<u4"), ("early", "<u4"), ("size", "<i8"), ("set", "<i8")])
 
 
@@ -322,17 +323,11 @@ def _join_block(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "root": smallest[root]})
 
 
-def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document.
-
-    ``component_id`` is the smallest doc_id that a document reaches over links, itself included.
-    Words are parted by ASCII white space, A-Z lower-cased; a text of fewer than five words is
-    one shingle. Texts that are null or have no word have no shingles and link with nothing.
-    ``doc_id`` is an integer and unique.
-    """
-    source = documents.select("doc_id", F.col(quoted(text)).alias("text"))
-    n_buckets = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    offers = _offers(source, gram_classes(source), n_buckets)
+def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Blocks of texts that may link: ``doc_id, set, n_shingles`` of every document, the
+    ``first_id`` of every set, and the ``block`` of every first document that has company."""
+    n_buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offers = _offers(texts, gram_classes(texts), n_buckets)
     met = stored(offers.groupBy("bucket").applyInArrow(
         _meet, "a long, b long, size_a long, size_b long, shared long"), "shared-grams")
     members = met.where("shared is null").select(F.col("a").alias("doc_id"), F.col("b").alias("set"),
@@ -345,6 +340,40 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     blocks = blocks.union(blocks.select("root", "root").distinct()).withColumnRenamed("node", "set")
     first = stored(members.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id")), "sets")
     sent = stored(first.join(blocks, "set").select(F.col("first_id").alias("doc_id"), F.col("root").alias("block")), "blocks")
+    return members, first, sent
+
+
+def _split_again(source: DataFrame, sent: DataFrame, n_texts: int) -> DataFrame:
+    """``sent`` with its large blocks split further.
+
+    The n-gram counters have a fixed size, so among fewer texts they tell rare n-grams from
+    frequent ones more sharply. Ends when a split no longer halves the texts in large blocks.
+    """
+    done = []
+    while True:
+        large = sent.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _LARGE_BLOCK)
+        n_large = large.agg(F.sum("n")).first()[0] or 0
+        if not n_large or 2 * n_large > n_texts:
+            break
+        done.append(sent.join(large, "block", "left_anti").select("doc_id", "block"))
+        texts = stored(source.join(sent.join(large, "block", "left_semi").select("doc_id"), "doc_id"), "large-blocks")
+        sent, n_texts = _split(texts)[2], n_large
+    for part in done:
+        sent = sent.union(part)
+    return sent
+
+
+def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document.
+
+    ``component_id`` is the smallest doc_id that a document reaches over links, itself included.
+    Words are parted by ASCII white space, A-Z lower-cased; a text of fewer than five words is
+    one shingle. Texts that are null or have no word have no shingles and link with nothing.
+    ``doc_id`` is an integer and unique.
+    """
+    source = documents.select("doc_id", F.col(quoted(text)).alias("text"))
+    members, first, sent = _split(source)
+    sent = _split_again(source, sent, first.count())
     roots = stored(source.join(sent, "doc_id").groupBy("block").applyInArrow(_join_block, "doc_id long, root long"), "roots")
     component = first.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
         .select("set", F.coalesce("root", "first_id").alias("component_id"))

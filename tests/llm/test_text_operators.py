@@ -98,7 +98,9 @@ def shingles(text):
     return {tuple(w[a:a + 5]) for a in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
 
 
-def test_near_copy_groups(documents, texts):
+@pytest.mark.parametrize("large_block", [1000, 2])
+def test_near_copy_groups(documents, texts, monkeypatch, large_block):
+    monkeypatch.setattr(near_copies, "_LARGE_BLOCK", large_block)
     sets = {i: shingles(t) for i, t in texts.items()}
     root = {i: i for i in sets}
     for a in sorted(sets):
