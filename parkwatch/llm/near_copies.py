@@ -23,7 +23,8 @@ from parkwatch.llm.words import Words, mix, quoted, slices, window_hashes
 SHINGLE = 5
 LEAST_SHARED = 0.75  # of a set's own n-grams, for any link
 # Linked: 100 * shared >= 75 * (n1 + n2 - shared), which is 7 * shared >= 3 * (n1 + n2).
-_COUNTERS, _PART = 1 << 22, 1 << 16  # a table of fixed size tells frequent n-grams apart
+_COUNTERS, _PART = 1 << 24, 1 << 16  # a table of fixed size tells frequent n-grams apart
+_TO_COUNTER = np.uint64(40)  # the first 24 bits of a hash
 _FAMILY = 40  # sets that share one early n-gram: up to here, each pair is looked at by itself
 _LARGE_BLOCK = 1000  # texts; larger blocks are split again
 _ENTRY = np.dtype([("gram", "<u4"), ("early", "<u4"), ("size", "<i8"), ("set", "<i8")])
@@ -50,7 +51,7 @@ def gram_classes(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.uint32)
         for batch in slices(batches, "text"):
-            np.add(total, np.bincount((_gram_hashes(batch.column(0))[0] >> np.uint64(42)).astype(np.int64),
+            np.add(total, np.bincount((_gram_hashes(batch.column(0))[0] >> _TO_COUNTER).astype(np.int64),
                                       minlength=_COUNTERS), out=total, casting="unsafe")
         yield from _send(total)
 
@@ -60,7 +61,9 @@ def gram_classes(documents: DataFrame) -> np.ndarray:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 total.setdefault(part, np.zeros(_PART, np.int64))[:] += np.frombuffer(counts.as_buffer(), "<u2")
         for part, counts in total.items():
-            yield _rows(part=[part], counts=[np.minimum(counts, 2 ** 31 - 1).astype("<u4").tobytes()])
+            # Eighths of a power of two are close enough to sort counts into classes.
+            steps = np.round(8 * np.log2(np.maximum(counts, 1))).clip(0, 255).astype(np.uint8)
+            yield _rows(part=[part], total=[int(counts.sum())], steps=[steps.tobytes()])
 
     def _send(total: np.ndarray) -> Iterator[pa.RecordBatch]:
         for part in range(_COUNTERS // _PART):
@@ -68,13 +71,14 @@ def gram_classes(documents: DataFrame) -> np.ndarray:
             if own.any():
                 yield _rows(part=[part], counts=[np.minimum(own, 65535).astype("<u2").tobytes()])
 
-    schema = "part long, counts binary"
-    sums = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    table = np.zeros(_COUNTERS)
+    sums = documents.select("text").mapInArrow(count, "part long, counts binary").repartition("part") \
+        .mapInArrow(add, "part long, total long, steps binary").collect()
+    usual = 1.5 * max(1.0, sum(row["total"] for row in sums) / _COUNTERS)
+    by_step = np.clip(np.arange(256) / 8 - np.log2(usual), 0, 31).astype(np.uint8)
+    classes = np.zeros(_COUNTERS, np.uint8)
     for row in sums:
-        table[row["part"] * _PART:(row["part"] + 1) * _PART] = np.frombuffer(row["counts"], "<u4")
-    usual = 1.5 * max(1.0, table.mean())
-    return np.minimum(np.log2(np.maximum(table / usual, 1)), 31).astype(np.uint8)
+        classes[row["part"] * _PART:(row["part"] + 1) * _PART] = by_step[np.frombuffer(row["steps"], np.uint8)]
+    return classes
 
 
 def _rows(**columns: list) -> pa.RecordBatch:
@@ -91,7 +95,7 @@ def _offers(documents: DataFrame, classes: np.ndarray, n_buckets: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, doc = _gram_hashes(batch.column(1))
-            rank = classes[(grams >> np.uint64(42)).astype(np.int64)].astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
+            rank = classes[(grams >> _TO_COUNTER).astype(np.int64)].astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
             first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             sets = [np.unique(rank[a:b]) for a, b in zip(first[:-1], first[1:])]
             size = np.array([len(s) for s in sets])
