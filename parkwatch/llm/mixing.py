@@ -64,8 +64,9 @@ def step_rate(steps: list[np.ndarray]) -> Column:
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], text: str = "text",
-                  max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, n_tokens, domain_p`` (a map of probabilities) and ``rate`` of every document.
+                  max_labelled: int = MAX_LABELLED, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``n_tokens, domain_p`` (a map of probabilities) and ``rate`` of every document, after the
+    columns that ``keep`` names.
 
     ``labelled`` has doc_id and domain; domains that ``weights`` does not name are left out, and
     at most ``max_labelled`` rows fit the classifier, its word vectors included. Words and
@@ -81,22 +82,23 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     def belong(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(tokens(texts)[2]), *[pa.array(p.astype(float)) for p in model.probabilities(texts).T]]
 
-    members = stored(annotate(documents, text, fields, belong, keep=["doc_id"]), "members")
+    members = stored(annotate(documents, text, fields, belong, keep=list(keep)), "members")
     steps = domain_rates(members, [weights[c] for c in model.classes]) if model.classes else []
     shares = [x for k, c in enumerate(model.classes) for x in (F.lit(c), F.col(f"p{k}"))]
-    return members.select("doc_id", "n_tokens",
+    return members.select(*keep, "n_tokens",
                           (F.create_map(*shares) if shares else F.create_map().cast("map<string,double>")).alias("domain_p"),
                           step_rate(steps).alias("rate"))
 
 
-def language_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def language_rates(documents: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Rates that bring the languages to ``LANGUAGE_WEIGHTS``; the labelled documents' languages teach."""
     languages = documents.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id"), "doc_id", "left_semi")
-    return mix_documents(documents, languages, LANGUAGE_WEIGHTS)
+    return mix_documents(documents, languages.distinct(), LANGUAGE_WEIGHTS, keep=keep)
 
 
 def add_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that get a positive rate, with ``rate``; an own column of that name is replaced."""
-    rates = language_rates(documents, labels).where(F.col("rate") > 0).select("doc_id", "rate")
-    own = [F.col(quoted(c)) for c in documents.columns if c.lower() != "rate"]
-    return documents.select(*own).join(rates, "doc_id")
+    own = [c for c in documents.columns if c.lower() != "rate"]
+    whole = documents.select("doc_id", "lang", "text", F.struct(*[quoted(c) for c in own if c != "text"]).alias("rest"))
+    rated = language_rates(whole, labels, keep=("text", "rest")).where(F.col("rate") > 0)
+    return rated.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in own], "rate")

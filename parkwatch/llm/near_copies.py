@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.llm.storage import stored
+from parkwatch.llm.storage import has_unique_ids, numbered, stored, with_row_ids
 from parkwatch.llm.words import Words, mix, quoted, slices, window_hashes
 
 SHINGLE = 5
@@ -91,7 +91,7 @@ def _early(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _offers(documents: DataFrame, classes: np.ndarray, n_buckets: int) -> DataFrame:
-    """The early n-grams of every distinct set, packed by bucket, and (doc_id, set, size) rows."""
+    """The early n-grams of every distinct set, packed by bucket, and (row_id, set, size) rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, doc = _gram_hashes(batch.column(1))
@@ -124,14 +124,14 @@ def _offers(documents: DataFrame, classes: np.ndarray, n_buckets: int) -> DataFr
                 "entries": [entries[order[cut[b]:cut[b + 1]]].tobytes() for b in full]}, schema)
 
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("entries", pa.binary())])
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "bucket long, ids binary, entries binary")
+    return documents.select(F.col("row_id").cast("long"), "text").mapInArrow(run, "bucket long, ids binary, entries binary")
 
 
 def _meet(table: pa.Table) -> pa.Table:
     """Sets of one bucket that share early n-grams, and the bucket's document rows.
 
     ``shared`` counts the common n-grams of a pair; 0 joins members of a large family to one
-    of them; null marks a document (a: doc_id, b: set).
+    of them; null marks a document (a: row_id, b: set).
     """
     a, b, size_a, size_b, shared = ([np.zeros(0, np.int64)] for _ in range(5))
     documents = [(np.frombuffer(i.as_buffer(), "<i8"), np.frombuffer(e.as_buffer(), _ENTRY))
@@ -298,7 +298,7 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _join_block(table: pa.Table) -> pa.Table:
-    """``doc_id, root``: the links within one block of texts.
+    """``row_id, root``: the links within one block of texts.
 
     The texts are read twice. The first pass only marks, by hash, the n-grams that more than one
     text has; the second keeps the sets that may share enough of theirs, mostly a few.
@@ -318,23 +318,23 @@ def _join_block(table: pa.Table) -> pa.Table:
     kept = {i: grams for i, grams in enumerate(sets())
             if np.count_nonzero(twice[grams & mask]) >= LEAST_SHARED * len(grams)}
     del once, twice
-    able, ids = np.array(list(kept), np.int64), table["doc_id"].to_numpy()
+    able, ids = np.array(list(kept), np.int64), table["row_id"].to_numpy()
     root = np.arange(len(ids))
     if kept:
         root[able] = able[link_sets(list(kept.values()))]
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, root, ids)
-    return pa.table({"doc_id": ids, "root": smallest[root]})
+    return pa.table({"row_id": ids, "root": smallest[root]})
 
 
 def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Blocks of texts that may link: ``doc_id, set, n_shingles`` of every document, the
+    """Blocks of texts that may link: ``row_id, set, n_shingles`` of every document, the
     ``first_id`` of every set, and the ``block`` of every first document that has company."""
     n_buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offers = _offers(texts, gram_classes(texts), n_buckets)
     met = stored(offers.groupBy("bucket").applyInArrow(
         _meet, "a long, b long, size_a long, size_b long, shared long"), "shared-grams")
-    members = met.where("shared is null").select(F.col("a").alias("doc_id"), F.col("b").alias("set"),
+    members = met.where("shared is null").select(F.col("a").alias("row_id"), F.col("b").alias("set"),
                                                  F.col("size_a").alias("n_shingles"))
     # The overlap still possible: what is shared early, and all that comes later in one of the sets.
     later = F.greatest(F.floor((3 * F.col("size_a") + 3) / 4), F.floor((6 * F.col("size_b") + 6) / 7)) - 1
@@ -342,8 +342,8 @@ def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .where(7 * (F.col("shared") + later) >= 3 * (F.col("size_a") + F.col("size_b")))
     blocks = connected(pairs.select("a", "b").union(met.where("shared = 0").select("a", "b")))
     blocks = blocks.union(blocks.select("root", "root").distinct()).withColumnRenamed("node", "set")
-    first = stored(members.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id")), "sets")
-    sent = stored(first.join(blocks, "set").select(F.col("first_id").alias("doc_id"), F.col("root").alias("block")), "blocks")
+    first = stored(members.where("n_shingles > 0").groupBy("set").agg(F.min("row_id").alias("first_id")), "sets")
+    sent = stored(first.join(blocks, "set").select(F.col("first_id").alias("row_id"), F.col("root").alias("block")), "blocks")
     return members, first, sent
 
 
@@ -359,33 +359,53 @@ def _split_again(source: DataFrame, sent: DataFrame, n_texts: int) -> DataFrame:
         n_large = large.agg(F.sum("n")).first()[0] or 0
         if not n_large or 2 * n_large > n_texts:
             break
-        done.append(sent.join(large, "block", "left_anti").select("doc_id", "block"))
-        texts = stored(source.join(sent.join(large, "block", "left_semi").select("doc_id"), "doc_id"), "large-blocks")
+        done.append(sent.join(large, "block", "left_anti").select("row_id", "block"))
+        texts = stored(source.join(sent.join(large, "block", "left_semi").select("row_id"), "row_id"), "large-blocks")
         sent, n_texts = _split(texts)[2], n_large
     for part in done:
         sent = sent.union(part)
     return sent
 
 
+def _row_groups(source: DataFrame) -> DataFrame:
+    """``row_id, n_shingles, first_row``: the smallest row that each row of ``source`` (row_id, text)
+    reaches over links, itself included."""
+    members, first, sent = _split(source)
+    sent = _split_again(source, sent, first.count())
+    roots = stored(source.join(sent, "row_id").groupBy("block").applyInArrow(_join_block, "row_id long, root long"), "roots")
+    component = first.join(roots.withColumnRenamed("row_id", "first_id"), "first_id", "left") \
+        .select("set", F.coalesce("root", "first_id").alias("first_row"))
+    return members.join(component, "set", "left").select(
+        "row_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first_row")).otherwise(F.col("row_id")).alias("first_row"))
+
+
 def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
     ``component_id`` is the smallest doc_id that a document reaches over links, itself included.
     Words are parted by ASCII white space, A-Z lower-cased; a text of fewer than five words is
     one shingle. Texts that are null or have no word have no shingles and link with nothing.
-    ``doc_id`` is an integer and unique.
+    ``doc_id`` is an integer. Rows that share one are documents of their own, with a row each.
     """
     source = documents.select("doc_id", F.col(quoted(text)).alias("text"))
-    members, first, sent = _split(source)
-    sent = _split_again(source, sent, first.count())
-    roots = stored(source.join(sent, "doc_id").groupBy("block").applyInArrow(_join_block, "doc_id long, root long"), "roots")
-    component = first.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
-        .select("set", F.coalesce("root", "first_id").alias("component_id"))
-    return members.join(component, "set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    if has_unique_ids(source):
+        return _row_groups(source.withColumnRenamed("doc_id", "row_id")).toDF("doc_id", "n_shingles", "component_id")
+    rows = numbered(source)
+    ids = rows.select(F.col("row id").alias("row_id"), "doc_id")
+    groups = _row_groups(rows.select(F.col("row id").alias("row_id"), "text"))
+    return groups.join(ids, "row_id").join(ids.toDF("first_row", "component_id"), "first_row") \
+        .select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-copy group, with its own columns."""
-    kept = stored(near_copy_groups(documents, text).where("doc_id = component_id").select("doc_id"), "kept")
-    return documents.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of each near-copy group, with its own columns.
+
+    Of rows that share a doc_id and have no words, one stays.
+    """
+    rows = with_row_ids(documents, text)
+    groups = stored(_row_groups(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text"))), "groups")
+    ids = rows.select(F.col("row id").alias("row_id"), "doc_id")
+    wordless = groups.where("n_shingles = 0").join(ids, "row_id").groupBy("doc_id").agg(F.min("row_id").alias("row_id"))
+    kept = stored(groups.where("n_shingles > 0 and row_id = first_row").select("row_id").union(wordless.select("row_id")), "kept")
+    return rows.join(kept.withColumnRenamed("row_id", "row id"), "row id", "left_semi") \
+        .select(*[F.col(quoted(c)) for c in documents.columns])

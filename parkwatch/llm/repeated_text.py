@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from parkwatch.llm.storage import stored
+from parkwatch.llm.storage import with_row_ids
 from parkwatch.llm.words import WHITE_SPACE, Words, covered, mix, quoted, slices, window_hashes
 
 WINDOW = 13
 _MINIMISER = 3  # words
 _SLICE = 16 << 20
 _RUN = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
-_SPAN = "doc_id long, start long, end long"
+_SPAN = "row_id long, start long, end long"
 
 
 def _least(values: np.ndarray, n: int) -> np.ndarray:
@@ -146,18 +146,17 @@ def _repeats(k: int):
 
 
 def _spans(rows: np.ndarray) -> pa.Table:
-    return pa.table([pa.array(rows[:, i].astype(np.int64)) for i in range(3)], names=["doc_id", "start", "end"])
+    return pa.table([pa.array(rows[:, i].astype(np.int64)) for i in range(3)], names=["row_id", "start", "end"])
 
 
-def repeated_spans(documents: DataFrame, k: int = WINDOW, text: str = "text") -> DataFrame:
-    """``doc_id, start, end``: word ranges ``[start, end)`` covered by windows of ``k`` words whose
-    word sequence also starts in a document with a smaller id. Ranges may overlap.
+def repeated_spans(rows: DataFrame, k: int = WINDOW) -> DataFrame:
+    """``row_id, start, end``: word ranges ``[start, end)`` covered by windows of ``k`` words whose
+    word sequence also starts in a row with a smaller id. Ranges may overlap.
 
-    Words are parted by ASCII white space. ``doc_id`` is an integer and unique.
+    ``rows`` has row_id, a unique whole number, and text. Words are parted by ASCII white space.
     """
-    n_buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source = documents.select(F.col("doc_id").cast("long"), F.col(quoted(text)).alias("text"))
-    return _packed_runs(source, k, n_buckets).groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
+    n_buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _packed_runs(rows.select("row_id", "text"), k, n_buckets).groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -181,12 +180,14 @@ def remove_repeats(documents: DataFrame, k: int = WINDOW, text: str = "text") ->
 
     What is repeated is judged on the input, not on what is left. Kept words stay as they are,
     with the white space after them; texts without repeats do not change. Null texts stay null
-    and count 0 words. Columns named like the two new ones are replaced.
+    and count 0 words. Columns named like the two new ones are replaced. ``doc_id`` is an integer;
+    rows that share one are documents of their own, and one of them counts as the first.
     """
-    spans = repeated_spans(documents, k, text).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans to cut"))
+    rows = with_row_ids(documents, text)
+    spans = repeated_spans(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text")), k) \
+        .groupBy(F.col("row_id").alias("row id")).agg(F.collect_list(F.struct("start", "end")).alias("spans to cut"))
     own = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed")]
-    source = documents.select(*[F.col(quoted(c)) for c in own]).join(spans, "doc_id", "left") \
+    source = rows.join(spans, "row id", "left") \
         .select(*[F.col(quoted(c)) for c in own], "spans to cut")
     at = own.index(text)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parkwatch.session import new_work_dir
+from parkwatch.llm.words import quoted
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -13,3 +15,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def has_unique_ids(documents: DataFrame) -> bool:
+    """Whether every row has a doc_id of its own."""
+    return documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+
+
+def numbered(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with column ``row id``: unique numbers that sort like ``doc_id``.
+
+    Rows of one doc_id come in the order of a hash of their text. The result is stored, as a
+    second run could number equal rows in another order.
+    """
+    rows = documents.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col(quoted(text))))
+    return stored(rows.withColumn("row id", F.monotonically_increasing_id()), "rows")
+
+
+def with_row_ids(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with a unique ``row id``: doc_id itself if it can serve, else as ``numbered``."""
+    if has_unique_ids(documents):
+        return documents.withColumn("row id", F.col("doc_id").cast("long"))
+    return numbered(documents, text)

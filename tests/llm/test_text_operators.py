@@ -129,6 +129,23 @@ def test_large_families_are_linked_without_all_pairs(spark):
     assert got == {i: 0 for i in range(150)} | {999: 999}
 
 
+def test_repeated_rows_are_documents_of_their_own(spark):
+    """Rows stored twice beside a near copy, a wordless pair, and another text under a known id."""
+    rng = random.Random(6)
+    base, other = sentence(rng, 60), sentence(rng, 40)
+    rows = [(3, base, "en"), (3, base, "en"), (4, base + " more", "en"), (5, None, "en"), (5, None, "en"), (3, other, "de")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(documents).collect())
+    assert got == [(3, 36, 3), (3, 56, 3), (3, 56, 3), (4, 57, 3), (5, 0, 5), (5, 0, 5)]
+    kept = near_copies.keep_one_per_group(documents).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, base, "en"), (3, other, "de"), (5, None, "en")], key=str)
+    cut = repeated_text.remove_repeats(documents).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in cut) == [
+        (3, 40, 0), (3, 60, 0), (3, 60, 60), (4, 61, 60), (5, 0, 0), (5, 0, 0)]
+    rated = mixing.add_rates(documents, spark.createDataFrame([(4,), (4,)], "doc_id long"))
+    assert rated.columns == ["doc_id", "text", "lang", "rate"] and rated.count() == len(rows)
+
+
 @pytest.mark.parametrize("block_chars", [10 ** 7, 400])
 def test_benchmark_windows(spark, documents, texts, block_chars):
     some = [t for t in texts.values() if len(words(t)) > 20 and len(t) < 2000]
