@@ -385,7 +385,8 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     ``component_id`` is the smallest doc_id that a document reaches over links, itself included.
     Words are parted by ASCII white space, A-Z lower-cased; a text of fewer than five words is
     one shingle. Texts that are null or have no word have no shingles and link with nothing.
-    ``doc_id`` is an integer. Rows that share one are documents of their own, with a row each.
+    ``doc_id`` is an integer. Rows that share one, or have none, are documents of their own, with
+    a row each. Only a group in which no document has an id has a null ``component_id``.
     """
     source = documents.select("doc_id", F.col(quoted(text)).alias("text"))
     if has_unique_ids(source):
@@ -400,12 +401,14 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
 def keep_one_per_group(documents: DataFrame, text: str = "text") -> DataFrame:
     """The document with the smallest id of each near-copy group, with its own columns.
 
-    Of rows that share a doc_id and have no words, one stays.
+    A document without an id stays if no other of its group has one; of several, one stays. Of
+    rows that share a doc_id and have no words, one stays; those without an id all do.
     """
     rows = with_row_ids(documents, text)
     groups = stored(_row_groups(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text"))), "groups")
     ids = rows.select(F.col("row id").alias("row_id"), "doc_id")
-    wordless = groups.where("n_shingles = 0").join(ids, "row_id").groupBy("doc_id").agg(F.min("row_id").alias("row_id"))
+    wordless = groups.where("n_shingles = 0").join(ids, "row_id") \
+        .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("row_id"))).agg(F.min("row_id").alias("row_id"))
     kept = stored(groups.where("n_shingles > 0 and row_id = first_row").select("row_id").union(wordless.select("row_id")), "kept")
     return rows.join(kept.withColumnRenamed("row_id", "row id"), "row id", "left_semi") \
         .select(*[F.col(quoted(c)) for c in documents.columns])

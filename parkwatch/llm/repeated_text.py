@@ -181,7 +181,8 @@ def remove_repeats(documents: DataFrame, k: int = WINDOW, text: str = "text") ->
     What is repeated is judged on the input, not on what is left. Kept words stay as they are,
     with the white space after them; texts without repeats do not change. Null texts stay null
     and count 0 words. Columns named like the two new ones are replaced. ``doc_id`` is an integer;
-    rows that share one are documents of their own, and one of them counts as the first.
+    rows that share one are documents of their own, and one of them counts as the first. Rows
+    without one come after all others.
     """
     rows = with_row_ids(documents, text)
     spans = repeated_spans(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text")), k) \

@@ -19,11 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def has_unique_ids(documents: DataFrame) -> bool:
     """Whether every row has a doc_id of its own."""
-    return documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+    return documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1").isEmpty()
 
 
 def numbered(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with column ``row id``: unique numbers that sort like ``doc_id``.
+    """The documents with column ``row id``: unique numbers that sort like ``doc_id``, nulls last.
 
     Rows of one doc_id come in the order of a hash of their text. The result is stored, as a
     second run could number equal rows in another order.

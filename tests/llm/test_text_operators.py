@@ -146,6 +146,23 @@ def test_repeated_rows_are_documents_of_their_own(spark):
     assert rated.columns == ["doc_id", "text", "lang", "rate"] and rated.count() == len(rows)
 
 
+def test_documents_without_an_id_are_kept(spark):
+    """Null ids beside ids that a float cannot hold."""
+    rng = random.Random(7)
+    big = 2 ** 60 + 1
+    one, two, three = (sentence(rng, 50) for _ in range(3))
+    rows = [(None, one), (big, one), (None, two), (None, two), (big + 1, three), (0, "zero"), (None, None), (None, None)]
+    documents = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string").coalesce(1)
+    got = collections.Counter((r.doc_id, r.component_id) for r in near_copies.near_copy_groups(documents).collect())
+    assert got == {(None, big): 1, (big, big): 1, (None, None): 4, (big + 1, big + 1): 1, (0, 0): 1}
+    kept = collections.Counter((r.doc_id, r.text) for r in near_copies.keep_one_per_group(documents).collect())
+    assert kept == {(big, one): 1, (None, two): 1, (big + 1, three): 1, (0, "zero"): 1, (None, None): 2}
+    left = collections.Counter((r.doc_id, r.text) for r in repeated_text.drop_repeats(documents).collect())
+    assert left == kept
+    rated = mixing.add_rates(documents, spark.createDataFrame([(0,)], "doc_id long"))
+    assert rated.where("doc_id is null").count() == 5
+
+
 @pytest.mark.parametrize("block_chars", [10 ** 7, 400])
 def test_benchmark_windows(spark, documents, texts, block_chars):
     some = [t for t in texts.values() if len(words(t)) > 20 and len(t) < 2000]
