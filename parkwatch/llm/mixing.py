@@ -69,14 +69,14 @@ def mix_documents(documents: DataFrame, labelled: DataFrame, weights: dict[str,
     columns that ``keep`` names.
 
     ``labelled`` has doc_id and domain; domains that ``weights`` does not name are left out, and
-    at most ``max_labelled`` rows fit the classifier, its word vectors included. Words and
-    runs of symbols count as tokens. Null and empty texts have none; their rate follows their
+    at most ``max_labelled`` rows fit the classifier. Its word vectors are learned from all
+    documents. Words and runs of symbols count as tokens. Null and empty texts have none; their rate follows their
     probabilities like any other. Domains without any tokens lose their weight to the others.
     Without labelled rows every rate is 1.
     """
     known = stored(labelled_documents(documents, labelled.where(F.col("domain").isin(*weights)), "domain", max_labelled, text),
                    "labelled")
-    model = TextClassifier.fit(known, word_vectors(known))
+    model = TextClassifier.fit(known, word_vectors(documents, text))
     fields = [StructField("n_tokens", LongType()), *[StructField(f"p{k}", DoubleType()) for k in range(len(model.classes))]]
 
     def belong(texts: pa.Array) -> list[pa.Array]:

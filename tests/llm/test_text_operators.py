@@ -276,6 +276,14 @@ def test_rates_meet_the_targets(labelled):
     assert mixing.language_rates(documents, labels.limit(0)).where("rate = 1").count() == documents.count()
 
 
+def test_language_vectors_are_learned_from_all_documents(labelled, monkeypatch):
+    documents, labels = labelled
+    learned = []
+    monkeypatch.setattr(mixing, "word_vectors", lambda *a: learned.append(text_vectors.word_vectors(*a)) or learned[0])
+    mixing.language_rates(documents, labels.where("doc_id between 0 and 9"))
+    assert abs(learned[0] - text_vectors.word_vectors(documents)).max() < 1e-5
+
+
 def test_word_vectors_do_not_depend_on_partitions(labelled):
     documents, _ = labelled
     one, many = (text_vectors.word_vectors(documents.repartition(n)) for n in (1, 7))
