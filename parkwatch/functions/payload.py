@@ -27,29 +27,38 @@ STATE_MALFORMED = "malformed"
 STATE_OK = "ok"
 
 
+def _decode(body: Column, ddl: str) -> Column:
+    """``body`` read as the value of a field, which is an error when text follows the value."""
+    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"body STRUCT<{ddl}>, {CORRUPT_FIELD} STRING",
+                       _JSON_OPTIONS)
+
+
 def decode_parking(body: Column) -> Column:
-    return F.from_json(body, PARKING_PAYLOAD_DDL, _JSON_OPTIONS)
+    """``body``: the decoded snapshot; ``_corrupt_record`` is set when it does not fit the schema."""
+    return _decode(body, PARKING_PAYLOAD_DDL)
 
 
 def decode_traffic(body: Column) -> Column:
-    return F.from_json(body, TRAFFIC_PAYLOAD_DDL, _JSON_OPTIONS)
+    """``body``: the decoded forecast; ``_corrupt_record`` is set when it does not fit the schema."""
+    return _decode(body, TRAFFIC_PAYLOAD_DDL)
 
 
-def is_single_json_object(body: Column) -> Column:
-    """True when the text is exactly one JSON object (surrounding white space allowed).
+def _first_of_two(body: Column) -> Column:
+    """True when the text reads as one object of an array with another element after it.
 
-    Spark's JSON readers stop after the first complete value, so ``{...} xyz`` or
-    ``{...}]`` would pass as objects. The text is therefore read once as an array element
-    with another element after it, and once as a field's value: what could follow the
-    object in one of the two is an error, or an element too few, in the other. The schemas
-    name no field of the body, so both checks only tokenize the text.
+    Spark's JSON readers stop after the first complete value, so ``{...} xyz`` or ``{...}]``
+    would pass as objects. Read both as an array element and as a field's value, whatever
+    follows the object is an error, or an element too few, in one of the two. The schema
+    names no field of the body, so this only tokenizes the text.
     """
     listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "ARRAY<STRUCT<>>", _STRICT)
+    return F.coalesce((F.size(listed) == 2) & F.element_at(listed, 1).isNotNull(), F.lit(False))
+
+
+def is_single_json_object(body: Column) -> Column:
+    """True when the text is exactly one JSON object (surrounding white space allowed)."""
     field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body STRUCT<>", _STRICT)
-    return F.coalesce(
-        (F.size(listed) == 2) & F.element_at(listed, 1).isNotNull() & field["body"].isNotNull(),
-        F.lit(False),
-    )
+    return _first_of_two(body) & F.coalesce(field["body"].isNotNull(), F.lit(False))
 
 
 def body_state(body: Column, decoded: Column) -> Column:
@@ -57,11 +66,23 @@ def body_state(body: Column, decoded: Column) -> Column:
     HTML, truncated, trailing text, an array or a scalar), else 'ok'."""
     return (
         F.when(body.isNull(), F.lit(STATE_MISSING))
-        .when(decoded.isNull() | ~is_single_json_object(body), F.lit(STATE_MALFORMED))
+        .when(decoded["body"].isNull() | ~_first_of_two(body), F.lit(STATE_MALFORMED))
         .otherwise(F.lit(STATE_OK))
     )
 
 
+def array_texts(text: Column, path: str) -> Column:
+    """The elements of a JSON array, each as its own text, whatever their types; NULL if there is
+    no array. ``path`` names the fields down to the array, parted by dots."""
+    names, schema = path.split("."), "ARRAY<STRING>"
+    for name in reversed(names):
+        schema = f"STRUCT<`{name}`: {schema}>"
+    value = F.from_json(text, schema, _STRICT)
+    for name in names:
+        value = value[name]
+    return value
+
+
 def key_missing(v: Column) -> Column:
     """True when a VARIANT field's key was absent (a JSON null decodes to a variant null)."""
     return v.isNull()
@@ -91,8 +112,9 @@ def _element_problem(e: Column) -> Column:
     )
 
 
-def parking_reason(state: Column, p: Column) -> Column:
+def parking_reason(state: Column, decoded: Column) -> Column:
     """Why a run's parking feed is rejected, NULL when it is accepted."""
+    p = decoded["body"]
     problems = F.filter(F.transform(p["occupancy"], _element_problem), lambda r: r.isNotNull())
     return (
         F.when(state == STATE_MISSING, F.lit("missing_body"))
@@ -100,12 +122,13 @@ def parking_reason(state: Column, p: Column) -> Column:
         .when(key_missing(p["totalOccupied"]), F.lit("missing_totalOccupied"))
         .when(key_missing(p["totalVacant"]), F.lit("missing_totalVacant"))
         .when(p["occupancy"].isNull(), F.lit("occupancy_missing_or_not_array"))
-        .when(p[CORRUPT_FIELD].isNotNull(), F.lit("body_does_not_fit_schema"))
+        .when(decoded[CORRUPT_FIELD].isNotNull(), F.lit("body_does_not_fit_schema"))
         .otherwise(F.try_element_at(problems, F.lit(1)))
     )
 
 
 def day_date(day: Column) -> Column:
+    """The day being forecast; NULL when it is null or not a date, which rejects nothing."""
     return variant_text(day["datestamp"]).try_cast("date")
 
 
@@ -132,16 +155,14 @@ def _day_problem(d: Column) -> Column:
     return (
         F.when(d.isNull(), F.lit("null_day"))
         .when(key_missing(d["datestamp"]), F.lit("day_missing_datestamp"))
-        .when(
-            ~json_null(d["datestamp"]) & day_date(d).isNull(), F.lit("day_bad_datestamp")
-        )
         .when(d["hours"].isNull(), F.lit("hours_missing_or_not_array"))
         .otherwise(F.try_element_at(hour_problems, F.lit(1)))
     )
 
 
-def traffic_reason(state: Column, t: Column) -> Column:
+def traffic_reason(state: Column, decoded: Column) -> Column:
     """Why a run's traffic feed is rejected, NULL when it is accepted."""
+    t = decoded["body"]
     days = t["traffic"]["days"]
     problems = F.filter(F.transform(days, _day_problem), lambda r: r.isNotNull())
     return (
@@ -149,6 +170,6 @@ def traffic_reason(state: Column, t: Column) -> Column:
         .when(state == STATE_MALFORMED, F.lit("malformed_json"))
         .when(t["traffic"].isNull(), F.lit("traffic_missing_or_not_object"))
         .when(days.isNull(), F.lit("days_missing_or_not_array"))
-        .when(t[CORRUPT_FIELD].isNotNull(), F.lit("body_does_not_fit_schema"))
+        .when(decoded[CORRUPT_FIELD].isNotNull(), F.lit("body_does_not_fit_schema"))
         .otherwise(F.try_element_at(problems, F.lit(1)))
     )

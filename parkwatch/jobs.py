@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from parkwatch.operators import audit, feeds, forecast, occupancy, quality, regions, sampling
+from parkwatch.operators import audit, feeds, forecast, occupancy, quality, regions, relabel, sampling
 from parkwatch.plans import ingest as plans
 from parkwatch.session import new_work_dir, shared_dir
 from parkwatch.sources import sinks
@@ -155,6 +155,34 @@ def upsert_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.merge_latest_forecast(spark, table, source)
 
 
+def repair_unknown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parking history with letters recovered from the site's other pages for unknown ids;
+    returns what was written."""
+    work = new_work_dir(spark, "repair_labels")
+    runs = _written(relabel.runs_to_repair(_labelled(spark, tables_dir)), os.path.join(work, "runs"))
+    return _written(relabel.repaired_labels(runs), os.path.join(work, "parking_history"))
+
+
+def refresh_fallback_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the stored fallback map by the newest complete page of each site; returns the new map."""
+    table = os.path.join(new_work_dir(spark, "region_fallback"), "region_fallback")
+    stored = sinks.replace_table(_t(spark, tables_dir, "region_fallback"), table)
+    return sinks.replace_table(regions.refreshed_fallback(_t(spark, tables_dir, "captures"), stored), table)
+
+
+def compact_forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the forecast history as changes with their validity, by forecast day; returns the stored rows."""
+    table = os.path.join(new_work_dir(spark, "compact_forecast"), "forecast_changes")
+    changes = forecast.compact_forecast(_t(spark, tables_dir, "traffic_history"))
+    sinks.write_partitioned_by_date(changes, table, "datestamp")
+    return spark.read.schema(changes.schema).parquet(table).select(*changes.columns)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- per-run steps --------------------------------------------------------------------
 
 def stamp_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +293,11 @@ def late_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_captures(_t(spark, tables_dir, "captures"))
 
 
+def feed_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between capture and landing per site and day: extremes and exact percentiles."""
+    return audit.feed_latency_profile(_t(spark, tables_dir, "captures"))
+
+
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON keys in the feeds that the declared schemas do not name."""
     return audit.payload_key_drift(_t(spark, tables_dir, "captures"))
@@ -280,6 +313,11 @@ def region_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.region_label_history(_t(spark, tables_dir, "captures"))
 
 
+def car_park_region_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a car-park letter's region ids changed in a site's pages, and whether the fallback map knows."""
+    return regions.car_park_region_changes(_t(spark, tables_dir, "captures"), _t(spark, tables_dir, "region_fallback"))
+
+
 def region_name_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every name the pages gave each region id, with first and last sighting."""
     return regions.region_name_catalog(_t(spark, tables_dir, "captures"))
@@ -361,6 +399,16 @@ def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return occupancy.approx_occupancy_quantiles(_t(spark, tables_dir, "parking_history"))
 
 
+def half_hourly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every car park on an unbroken half-hour grid."""
+    return occupancy.half_hourly_occupancy(_t(spark, tables_dir, "parking_history"))
+
+
+def alternatives_when_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space in a site's other car parks at the moments when one was full."""
+    return occupancy.alternatives_when_full(_t(spark, tables_dir, "parking_history"))
+
+
 def site_totals_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published site totals once per site and retrieval time, with the site's rate."""
     return occupancy.site_totals_series(_t(spark, tables_dir, "parking_history"))
@@ -408,6 +456,14 @@ def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_accuracy_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the forecasts against the occupancy later observed, by site and days ahead."""
+    return forecast.forecast_accuracy_by_lead(
+        _t(spark, tables_dir, "traffic_history"),
+        occupancy.observed_ratios(_t(spark, tables_dir, "parking_history")),
+    )
+
+
 def peak_forecast_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest hour of each site and day in the current forecast."""
     return forecast.peak_forecast_hour(_t(spark, tables_dir, "traffic_history"))
@@ -479,20 +535,28 @@ def watermarked_occupancy_windows(spark: SparkSession, tables_dir: str) -> DataF
     """
     out = new_work_dir(spark, "stream_watermarked")
     path, landing = os.path.join(out, "windows"), os.path.join(out, "landing")
-    for _ in streams.replay_by_landing(_t(spark, tables_dir, "captures"), landing):
+    schema = (StructType().add("site", "string").add("car_park", "string")
+              .add("window_start", "timestamp_ntz").add("window_end", "timestamp_ntz")
+              .add("rows", "long").add("avg_occupied", "double"))
+    streams.create_sink(spark, path, schema)
+    for month in streams.replay_by_landing(_t(spark, tables_dir, "captures").drop("traffic_body"), landing):
         streams.watermarked_occupancy_windows(
-            spark, streams.read_captures_stream(spark, landing),
+            spark, streams.read_captures_stream(spark, month),
             _t(spark, tables_dir, "region_fallback"), path, os.path.join(out, "checkpoint"))
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def streaming_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage warnings appended by a stream over the captures."""
     out, stream = _stream_setup(spark, tables_dir, "stream_coverage")
     path = os.path.join(out, "coverage_audit")
+    letters = ArrayType(StringType())
+    schema = (StructType().add("run_id", "long").add("site", "string").add("retrieved_at", "timestamp_ntz")
+              .add("missing", letters).add("extra", letters))
+    streams.create_sink(spark, path, schema)
     streams.coverage_warnings(spark, stream, _t(spark, tables_dir, "region_fallback"), path,
                               os.path.join(out, "checkpoint"))
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def streaming_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -220,46 +220,54 @@ def late_captures(captures: DataFrame, threshold_seconds: int = 3600) -> DataFra
     )
 
 
-def _object_keys(v, path):
-    return F.map_keys(F.try_variant_get(v, path, "map<string,variant>"))
+def feed_latency_profile(captures: DataFrame) -> DataFrame:
+    """Delay from capture to landing per site and local day of capture, in whole seconds.
 
+    The percentiles are exact and are delays that occur: the least one that at least so many
+    percent of the rows do not exceed. They come from the number of rows per delay, so no
+    group's values are collected.
+    """
+    delay = F.floor((epoch_micros(F.col("landed_at")) - epoch_micros(F.col("captured_at"))) / 1_000_000)
+    key = ["site", "local_date"]
+    counts = captures.select("site", local_date_of_capture().alias("local_date"), delay.cast("bigint").alias("delay")) \
+        .groupBy(*key, "delay").agg(F.count(F.lit(1)).alias("n"))
+    day = Window.partitionBy(*key)
+    ranked = counts.withColumn("up_to", F.sum("n").over(day.orderBy("delay"))).withColumn("runs", F.sum("n").over(day))
 
-def payload_key_drift(captures: DataFrame) -> DataFrame:
-    """JSON keys found in the feeds that the declared payload schemas do not name."""
-    def parsed(body):
-        return F.when(P.is_single_json_object(F.col(body)), F.try_parse_json(body))
+    def percentile(p: int):
+        return F.min(F.when(100 * F.col("up_to") >= p * F.col("runs"), F.col("delay"))).alias(f"p{p}_seconds")
 
-    base = captures.select(
-        "run_id", "captured_at",
-        parsed("parking_body").alias("pv"), parsed("traffic_body").alias("tv"),
-    )
+    return ranked.groupBy(*key).agg(F.sum("n").alias("runs"), F.min("delay").alias("min_seconds"), percentile(50),
+                                    percentile(90), percentile(99), F.max("delay").alias("max_seconds"))
 
-    def each_obj(arr_v):
-        # An element that is no object has no keys; it must not hide those of the others.
-        return F.transform(arr_v, lambda e: F.coalesce(_object_keys(e, "$"), F.array().cast("array<string>")))
 
-    p_elems = F.try_variant_get(F.col("pv"), "$.occupancy", "array<variant>")
-    days = F.try_variant_get(F.col("tv"), "$.traffic.days", "array<variant>")
-    hours = F.flatten(
-        F.transform(days, lambda d: F.coalesce(
-            F.try_variant_get(d, "$.hours", "array<variant>"), F.array().cast("array<variant>")))
-    )
-    p_top = _object_keys(F.col("pv"), "$")
-    t_top = _object_keys(F.col("tv"), "$")
-    levels = F.array(
-        F.struct(F.lit("parking").alias("feed"), F.lit("parking_top").alias("level"),
-                 p_top.alias("keys")),
-        F.struct(F.lit("parking").alias("feed"), F.lit("parking_element").alias("level"),
-                 F.when(p_top.isNotNull(), F.flatten(each_obj(p_elems))).alias("keys")),
-        F.struct(F.lit("traffic").alias("feed"), F.lit("traffic_top").alias("level"),
-                 t_top.alias("keys")),
-        F.struct(F.lit("traffic").alias("feed"), F.lit("traffic_object").alias("level"),
-                 F.when(t_top.isNotNull(), _object_keys(F.col("tv"), "$.traffic")).alias("keys")),
-        F.struct(F.lit("traffic").alias("feed"), F.lit("day").alias("level"),
-                 F.when(t_top.isNotNull(), F.flatten(each_obj(days))).alias("keys")),
-        F.struct(F.lit("traffic").alias("feed"), F.lit("hour").alias("level"),
-                 F.when(t_top.isNotNull(), F.flatten(each_obj(hours))).alias("keys")),
-    )
+def payload_key_drift(captures: DataFrame) -> DataFrame:
+    """JSON keys found in the feeds that the declared payload schemas do not name.
+
+    Keys are read from the text, so bodies that repeat a key show all of theirs.
+    """
+    def whole(body):
+        return F.when(P.is_single_json_object(F.col(body)), F.col(body)).alias(body)
+
+    base = captures.select("run_id", "captured_at", whole("parking_body"), whole("traffic_body"))
+    days = P.array_texts(F.col("traffic_body"), "traffic.days")
+    base = base.withColumns({"elements": P.array_texts(F.col("parking_body"), "occupancy"), "days": days})
+    none = F.array().cast("array<string>")
+
+    def each(objects):  # an element that is no object has no keys
+        return F.flatten(F.transform(objects, lambda o: F.coalesce(F.json_object_keys(o), none)))
+
+    hours = F.flatten(F.transform("days", lambda day: F.coalesce(P.array_texts(day, "hours"), none)))
+    forecast = F.from_json("traffic_body", "traffic STRING")["traffic"]
+    levels = F.array(*[
+        F.struct(F.lit(feed).alias("feed"), F.lit(level).alias("level"), keys.alias("keys"))
+        for feed, level, keys in (
+            ("parking", "parking_top", F.json_object_keys("parking_body")),
+            ("parking", "parking_element", each(F.col("elements"))),
+            ("traffic", "traffic_top", F.json_object_keys("traffic_body")),
+            ("traffic", "traffic_object", F.json_object_keys(forecast)),
+            ("traffic", "day", each(F.col("days"))),
+            ("traffic", "hour", each(hours)))])
     per_level = base.select("run_id", "captured_at", F.inline(levels))
     keys = per_level.select(
         "run_id", "captured_at", "feed", "level",

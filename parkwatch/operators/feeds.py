@@ -44,19 +44,21 @@ def decoded_runs(captures: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) ->
         "parking_body",
         "traffic_body",
         "page_body",
-        P.decode_parking(F.col("parking_body")).alias("p"),
-        P.decode_traffic(F.col("traffic_body")).alias("t"),
+        P.decode_parking(F.col("parking_body")).alias("parking"),
+        P.decode_traffic(F.col("traffic_body")).alias("forecast"),
     )
     d = d.withColumns(
         {
-            "parking_state": P.body_state(F.col("parking_body"), F.col("p")),
-            "traffic_state": P.body_state(F.col("traffic_body"), F.col("t")),
+            "parking_state": P.body_state(F.col("parking_body"), F.col("parking")),
+            "traffic_state": P.body_state(F.col("traffic_body"), F.col("forecast")),
         }
     )
     d = d.withColumns(
         {
-            "parking_reason": P.parking_reason(F.col("parking_state"), F.col("p")),
-            "traffic_reason": P.traffic_reason(F.col("traffic_state"), F.col("t")),
+            "parking_reason": P.parking_reason(F.col("parking_state"), F.col("parking")),
+            "traffic_reason": P.traffic_reason(F.col("traffic_state"), F.col("forecast")),
+            "p": F.col("parking.body"),
+            "t": F.col("forecast.body"),
         }
     )
     return d.withColumns(
@@ -74,24 +76,21 @@ def decode_payloads(captures: DataFrame) -> DataFrame:
     t_ok = F.col("traffic_state") == P.STATE_OK
     occ = F.col("p.occupancy")
     days = F.col("t.traffic.days")
+    # Arrays that hold anything but objects do not fit the schema; their entries are counted as text.
+    fits = F.coalesce(F.forall(days, lambda day: day.isNotNull() & day["hours"].isNotNull()), F.lit(False))
+    day_texts = P.array_texts(F.col("traffic_body"), "traffic.days")
     return d.select(
         "run_id",
         "parking_state",
         "traffic_state",
         F.when(p_ok, P.variant_long(F.col("p.totalOccupied"))).alias("total_occupied"),
         F.when(p_ok, P.variant_long(F.col("p.totalVacant"))).alias("total_vacant"),
-        # An array that holds anything but objects does not fit the schema; it is counted as text.
         F.when(p_ok & occ.isNotNull(), F.size(occ)).when(
             p_ok, F.json_array_length(F.get_json_object("parking_body", "$.occupancy"))
         ).alias("n_elements"),
-        F.when(t_ok & days.isNotNull(), F.size(days)).alias("n_days"),
-        F.when(
-            t_ok & days.isNotNull(),
-            F.aggregate(
-                days,
-                F.lit(0),
-                lambda acc, day: acc + F.coalesce(F.size(day["hours"]), F.lit(0)),
-            ),
+        F.when(t_ok & fits, F.size(days)).when(t_ok, F.size(day_texts)).alias("n_days"),
+        F.when(t_ok & fits, F.aggregate(days, F.lit(0), lambda n, day: n + F.size(day["hours"]))).when(
+            t_ok, F.aggregate(day_texts, F.lit(0), lambda n, day: n + F.coalesce(F.size(P.array_texts(day, "hours")), F.lit(0)))
         ).alias("n_hours"),
     )
 

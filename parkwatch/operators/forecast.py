@@ -235,3 +235,42 @@ def forecast_vs_observed(traffic: DataFrame, observed: DataFrame) -> DataFrame:
         *KEY, "forecast_occupancy", "observed_ratio", "runs",
         (F.col("forecast_occupancy") - F.col("observed_ratio")).alias("diff"),
     )
+
+
+def compact_forecast(traffic: DataFrame) -> DataFrame:
+    """The versioned forecast as changes only: one row for each unbroken sequence of versions
+    with the same values, valid from its first version to the first of the next sequence.
+
+    ``forecast_at`` looks up any past moment in the result.
+    """
+    by_time = Window.partitionBy(*KEY).orderBy("retrieved_at")
+    every = Window.partitionBy(*KEY)
+    values = F.struct("occupancy", "alert_level")
+    numbered = _versions(traffic).withColumns({
+        "nth": F.row_number().over(by_time), "of": F.count(F.lit(1)).over(every),
+        "same": F.lag(values).over(by_time).eqNullSafe(values)})
+    starts = numbered.where("nth = 1 or not same")
+    return starts.select(*KEY, F.col("retrieved_at").alias("valid_from"), F.lead("retrieved_at").over(by_time).alias("valid_to"),
+                         "occupancy", "alert_level",
+                         (F.coalesce(F.lead("nth").over(by_time), F.col("of") + 1) - F.col("nth")).cast("bigint").alias("versions"))
+
+
+def forecast_at(compacted: DataFrame, moment: str) -> DataFrame:
+    """The forecast of every site, day and hour as it stood at ``moment`` (local time)."""
+    at = ntz_literal(moment)
+    return compacted.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))) \
+        .select(*KEY, "occupancy", "alert_level")
+
+
+def forecast_accuracy_by_lead(traffic: DataFrame, observed: DataFrame) -> DataFrame:
+    """Error of every forecast version against the ratio later observed, by site and days ahead.
+
+    Versions count up to the hour they are about. ``observed`` is ``occupancy.observed_ratios``.
+    """
+    ahead = traffic.where(F.col("hour").between(0, 23) & (F.col("retrieved_at") < at_hour(F.col("datestamp"), F.col("hour"))))
+    # Partitioned as the join needs it, which also serves the versions: one shuffle of the forecasts.
+    versions = ahead.repartition(*KEY).groupBy(*KEY, "retrieved_at").agg(F.max("occupancy").alias("occupancy"))
+    error = F.col("occupancy") - F.col("observed_ratio")
+    return versions.join(observed.select(*KEY, "observed_ratio"), KEY) \
+        .groupBy("site", F.datediff("datestamp", F.to_date("retrieved_at")).alias("lead_days")).agg(
+            F.count(F.lit(1)).alias("pairs"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.clock import epoch_micros
+from parkwatch.functions.clock import SLOT_MINUTES, epoch_micros, slot_start
 from parkwatch.functions.text import EXPECTED_CAR_PARKS
 from parkwatch.operators import ordered
 from parkwatch.sources.schemas import PARKING_COLUMNS
@@ -297,3 +297,41 @@ def site_totals_series(parking: DataFrame) -> DataFrame:
     d = parking.select("site", "retrieved_at", "total_occupied", "total_vacant").dropDuplicates()
     cap = F.col("total_occupied") + F.col("total_vacant")
     return d.withColumn("site_rate", F.when(cap > 0, F.col("total_occupied") / cap))
+
+
+def half_hourly_occupancy(parking: DataFrame) -> DataFrame:
+    """The counts of every car park on an unbroken half-hour grid, first to last observation.
+
+    A slot takes the latest observation before its end. Slots without one repeat the last
+    known counts, which ``observed_at`` shows by lying before ``slot_start``.
+    """
+    known = parking.where(F.col("car_park").isin(*EXPECTED_CAR_PARKS) & F.col("occupied").isNotNull()
+                          & F.col("vacant").isNotNull())
+    last = F.max(F.struct("retrieved_at", "occupied", "vacant")).alias("last")
+    slots = known.groupBy("site", "car_park", slot_start(F.col("retrieved_at")).alias("slot")).agg(last)
+    # At most one row per half hour reaches the window, however often a site is polled.
+    step = F.make_dt_interval(mins=F.lit(SLOT_MINUTES))
+    following = F.lead("slot").over(Window.partitionBy("site", "car_park").orderBy("slot"))
+    filled = slots.withColumn("until", F.coalesce(following - step, F.col("slot")))
+    return filled.select("site", "car_park", F.explode(F.sequence("slot", "until", step)).alias("slot_start"),
+                         "last.occupied", "last.vacant", F.col("last.retrieved_at").alias("observed_at"))
+
+
+def alternatives_when_full(parking: DataFrame) -> DataFrame:
+    """For each car park that fills up, the space that the site's others had at those moments.
+
+    All rows of one site and time are one observation; a car park's space is its least
+    ``vacant`` there, and it is full without any. The pairs are made within the observation.
+    """
+    spaces = parking.where(F.col("vacant").isNotNull()).groupBy("site", "retrieved_at").agg(
+        *[F.min(F.when(F.col("car_park") == c, F.col("vacant"))).alias(c) for c in EXPECTED_CAR_PARKS])
+    seen = F.filter(F.array(*[F.struct(F.lit(c).alias("car_park"), F.col(c).alias("space")) for c in EXPECTED_CAR_PARKS]),
+                    lambda x: x["space"].isNotNull())
+    pairs = F.flatten(F.transform(F.filter("seen", lambda x: x["space"] <= 0), lambda full: F.transform(
+        F.filter("seen", lambda x: x["car_park"] != full["car_park"]),
+        lambda other: F.struct(full["car_park"].alias("full_car_park"), other["car_park"].alias("other_car_park"),
+                               other["space"].alias("space")))))
+    met = spaces.select("site", seen.alias("seen")).select("site", F.inline(pairs))
+    return met.groupBy("site", "full_car_park", "other_car_park").agg(
+        F.count(F.lit(1)).alias("times_full"), F.count_if(F.col("space") > 0).alias("times_free"),
+        F.avg("space").alias("avg_vacant"))

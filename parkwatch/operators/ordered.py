@@ -67,3 +67,30 @@ def previous_across_chunks(df: DataFrame, keys, chunk_col: str, order_cols,
     j = local.join(carry, [*keys, chunk_col])
     return j.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
                         ).drop("_prev", "_first", "_carry")
+
+
+def nearest_across_chunks(df: DataFrame, keys, chunk_col: str, order_cols, value_col: str,
+                          before: str, after: str) -> DataFrame:
+    """Add ``before`` and ``after``: the last non-null ``value_col`` of an earlier row per
+    ``keys`` in ``order_cols`` order, and the first of a later row (NULL if there is none).
+
+    Computed per (keys, chunk) like the other functions here; where a chunk has no such
+    value, that of the nearest chunk which has one is carried in.
+    """
+    keys, order_cols = list(keys), list(order_cols)
+    value, order = F.col(value_col), F.struct(*order_cols)
+    chunk = Window.partitionBy(*keys, chunk_col)
+    # Both directions look back over sorted rows: a frame that reaches forward to the end
+    # would be evaluated anew for every row.
+    back = chunk.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = chunk.orderBy(*[F.desc(c) for c in order_cols]).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn(before, F.last(value, ignorenulls=True).over(back)) \
+        .withColumn(after, F.last(value, ignorenulls=True).over(ahead))
+    known = F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))
+    ends = df.groupBy(*keys, chunk_col).agg(F.min(known)["value"].alias("_first"), F.max(known)["value"].alias("_last"))
+    past = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    future = Window.partitionBy(*keys).orderBy(F.desc(chunk_col)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, chunk_col, F.last("_last", ignorenulls=True).over(past).alias("_before"),
+                          F.last("_first", ignorenulls=True).over(future).alias("_after"))
+    return local.join(carried, [*keys, chunk_col]).withColumns({
+        before: F.coalesce(before, "_before"), after: F.coalesce(after, "_after")}).drop("_before", "_after")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.text import REGION_PAIR_PATTERN
+from parkwatch.functions.text import EXPECTED_CAR_PARKS, REGION_PAIR_PATTERN
 from parkwatch.operators import ordered
 
 
@@ -43,6 +43,17 @@ def first_pairs(pairs: Column) -> Column:
     return F.filter(pairs, lambda x: F.array_position(ids, x["region_id"]) == x["pos"] + 1)
 
 
+def first_labels(pairs: Column) -> Column:
+    """The letter a page gives each region id, from its ``page_pairs``: array<struct<region_id, letter>>."""
+    return F.transform(first_pairs(pairs), lambda x: F.struct(x["region_id"].alias("region_id"), x["letter"].alias("letter")))
+
+
+def page_labels(captures: DataFrame) -> DataFrame:
+    """``run_id, site, captured_at, labels`` of every capture; the page is scanned once."""
+    pairs = captures.select("run_id", "site", "captured_at", page_pairs(F.col("page_body")).alias("pairs"))
+    return pairs.select("run_id", "site", "captured_at", first_labels(F.col("pairs")).alias("labels"))
+
+
 def fallback_maps(fallback: DataFrame) -> DataFrame:
     """One row per site: its fallback pairs array<struct<region_id, car_park>>, copies removed."""
     return fallback.groupBy("site").agg(
@@ -212,3 +223,45 @@ def unknown_region_catalog(labelled: DataFrame, captures: DataFrame,
         F.coalesce("in_fallback", F.lit(False)).alias("in_fallback"),
         F.coalesce("in_any_page", F.lit(False)).alias("in_any_page"),
     )
+
+
+def refreshed_fallback(captures: DataFrame, fallback: DataFrame) -> DataFrame:
+    """The fallback map brought up to date: ``site, region_id, car_park, page_run_id``.
+
+    A page is complete when it names at least one id for each of A, B, C, E and F. The newest
+    complete page of a site replaces the site's whole map, but for D, which is private; sites
+    without one keep their entries, whose ``page_run_id`` is NULL. Page and old entries are
+    never mixed within a site.
+    """
+    public = F.filter("labels", lambda x: x["letter"].isin(*EXPECTED_CAR_PARKS))
+    complete = F.size(F.array_distinct(F.transform("labels", lambda x: x["letter"]))) == len(EXPECTED_CAR_PARKS)
+    # One plain aggregate: Spark keeps one page per site and task before it shuffles anything.
+    newest = F.max(F.when(complete, F.struct("captured_at", "run_id", "labels"))).alias("page")
+    pages = page_labels(captures).withColumn("labels", public).groupBy("site").agg(newest).where("page is not null")
+    fresh = pages.select("site", F.col("page.run_id").alias("page_run_id"), F.inline("page.labels")) \
+        .select("site", "region_id", F.col("letter").alias("car_park"), "page_run_id")
+    old = fallback.groupBy("site", "region_id").agg(F.min("car_park").alias("car_park"))
+    kept = old.join(pages.select("site"), "site", "left_anti").withColumn("page_run_id", F.lit(None).cast("bigint"))
+    return fresh.unionByName(kept)
+
+
+def car_park_region_changes(captures: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Runs whose page gives a letter other region ids than the page before that named it.
+
+    Whole sets of ids are compared, in capture order; a change back is a change. ``in_fallback``
+    tells whether the site's fallback map already has every new id under that letter.
+    """
+    letters = F.array_distinct(F.transform("labels", lambda x: x["letter"]))
+    sets = page_labels(captures).withColumn("letters", letters).select("run_id", "site", "captured_at", F.inline(F.transform("letters", lambda letter: F.struct(
+        letter.alias("letter"),
+        F.array_sort(F.transform(F.filter("labels", lambda x: x["letter"] == letter), lambda x: x["region_id"])).alias("ids")))))
+    sets = sets.withColumns({"day": F.to_date("captured_at"), "seen": F.struct("ids", "captured_at")}) \
+        .repartition("site", "letter", "day")
+    # By day with values carried over, so that a heavily polled site is not sorted in one task.
+    compared = ordered.previous_across_chunks(sets, ["site", "letter"], "day", ["captured_at", "run_id"], "seen", "before")
+    changed = compared.where("before.ids != ids")
+    known = fallback.groupBy("site", F.col("car_park").alias("letter")).agg(F.collect_set("region_id").alias("known"))
+    return changed.join(known, ["site", "letter"], "left").select(
+        "site", "letter", "run_id", F.col("captured_at").alias("changed_at"), F.col("before.captured_at").alias("last_seen_at"),
+        F.col("before.ids").alias("old_region_ids"), F.col("ids").alias("new_region_ids"),
+        F.coalesce(F.size(F.array_except("ids", "known")) == 0, F.lit(False)).alias("in_fallback"))

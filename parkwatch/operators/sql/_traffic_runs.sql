@@ -30,7 +30,6 @@ tc AS (
 ), day_ok AS (
   SELECT tc.run_id, list_bool_and(list_transform(tc.days, lambda dj: json_type(dj) = 'OBJECT'
             AND json_exists(dj, '$.datestamp') AND json_type(dj, '$.hours') = 'ARRAY'
-            AND (json_type(dj, '$.datestamp') = 'NULL' OR try_cast(json_extract_string(dj, '$.datestamp') AS DATE) IS NOT NULL)
          ) || [true]) AS ok
   FROM tc
 ), truns AS (
@@ -39,7 +38,7 @@ tc AS (
   FROM tc JOIN day_ok USING (run_id) LEFT JOIN hour_ok USING (run_id)
 ), trow AS (
   SELECT r.run_id, r.site, r.retrieved_at, tv.day_pos, tv.hour_pos,
-         CAST(json_extract_string(tv.dj, '$.datestamp') AS DATE) AS datestamp, tv.hour,
+         try_cast(json_extract_string(tv.dj, '$.datestamp') AS DATE) AS datestamp, tv.hour,
          round(CAST(json_extract(tv.hj, '$.occupancy') AS DOUBLE), 6) AS occupancy,
          json_extract_string(tv.hj, '$.alertLevel') AS alert_level
   FROM truns r JOIN tv USING (run_id)

@@ -127,7 +127,7 @@ def append_history(spark: SparkSession, existing: DataFrame, new_rows: DataFrame
     """Seed ``target`` with ``existing`` rows when it does not exist yet, append
     ``new_rows`` and return the table as stored afterwards."""
     columns = existing.columns
-    if not _exists(spark, target):
+    if not exists(spark, target):
         sinks.append_rows(existing, target, fmt)
     sinks.append_rows(new_rows.select(*columns), target, fmt)
     reader = spark.read.schema(existing.schema)
@@ -136,7 +136,7 @@ def append_history(spark: SparkSession, existing: DataFrame, new_rows: DataFrame
     return reader.parquet(target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -204,6 +204,26 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
         .select(*LATEST_COLUMNS)
 
 
+def replace_by_key(spark: SparkSession, table: str, changed: DataFrame, keys: list[str], date_col: str) -> None:
+    """Put the ``changed`` rows in the place of the stored rows with the same ``keys``.
+
+    The table is partitioned by ``date_col``, a function of the keys; only the dates that
+    ``changed`` touches are read and rewritten. The table is created if need be.
+    """
+    shared_dir(spark)
+    changed = changed.checkpoint(eager=True)
+    if exists(spark, table):
+        dates = [r[0] for r in changed.select(date_col).distinct().collect()]  # bounded by the calendar
+        touched = F.col(date_col).isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col(date_col).isNull()
+        old = spark.read.schema(changed.schema).parquet(table).where(touched).alias("old")
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        # the checkpoint cuts the lineage to the stored files before their partitions are overwritten
+        changed = old.join(changed.alias("new"), same, "left_anti").select("old.*").unionByName(changed).checkpoint(eager=True)
+    sinks.write_partitioned_by_date(changed, table, date_col, replace=True)
+
+
 def merge_latest_forecast(spark: SparkSession, table: str, source: DataFrame) -> DataFrame:
     """Merge forecast rows into a stored latest-forecast table (partitioned by datestamp).
 
@@ -214,7 +234,7 @@ def merge_latest_forecast(spark: SparkSession, table: str, source: DataFrame) ->
     """
     shared_dir(spark)
     src = current_forecast(source).select(*LATEST_COLUMNS).checkpoint(eager=True)
-    if not _exists(spark, table):
+    if not exists(spark, table):
         sinks.write_partitioned_by_date(src, table, "datestamp", replace=True)
         return read_latest(spark, table)
     dates = [r[0] for r in src.select("datestamp").distinct().collect()]  # bounded by the calendar

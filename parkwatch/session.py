@@ -42,45 +42,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "parkw
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-    elif checkpoint_dir:
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
+    """The cluster's shared folder for checkpoints and intermediate tables.
 
-    When a local session names none, one is set under its warehouse folder, so that
-    checkpoints and written intermediates have a home. On a cluster such a folder might be
-    on one machine only, so there the setting is required.
+    That is ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir``. A local
+    session that names none gets one under its warehouse folder. On a cluster such a folder
+    might be on one machine only, so there the setting is required.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-    else:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if not root and not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = os.path.join(warehouse.replace("file:", "", 1), "parkwatch-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-    return root
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/parkwatch-checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root or context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -74,14 +74,12 @@ CORRUPT_FIELD = "_corrupt_record"
 
 PARKING_PAYLOAD_DDL = (
     "totalOccupied VARIANT, totalVacant VARIANT, "
-    "occupancy ARRAY<STRUCT<id: VARIANT, occupied: VARIANT, vacant: VARIANT>>, "
-    f"{CORRUPT_FIELD} STRING"
+    "occupancy ARRAY<STRUCT<id: VARIANT, occupied: VARIANT, vacant: VARIANT>>"
 )
 
 TRAFFIC_PAYLOAD_DDL = (
     "traffic STRUCT<days: ARRAY<STRUCT<datestamp: VARIANT, "
-    "hours: ARRAY<STRUCT<timestamp: VARIANT, occupancy: DOUBLE, alertLevel: VARIANT>>>>>, "
-    f"{CORRUPT_FIELD} STRING"
+    "hours: ARRAY<STRUCT<timestamp: VARIANT, occupancy: DOUBLE, alertLevel: VARIANT>>>>>"
 )
 
 # Keys each payload level is declared to carry; anything else is drift.

@@ -269,3 +269,29 @@ def test_arrays_with_other_elements_are_counted_and_hide_no_keys(spark):
     assert {r.run_id: r.n_elements for r in feeds.decode_payloads(df).collect()} == {1: 2, 2: 2}
     drift = [(r.level, r.json_key, r.runs) for r in audit.payload_key_drift(df).collect() if r.feed == "parking"]
     assert drift == [("parking_element", "new", 2)]
+
+
+def test_forecast_arrays_are_counted_whatever_they_hold(spark):
+    # Bodies with entries of other types, made up for this test.
+    one = '{"datestamp":"2024-01-01","hours":[{"timestamp":"T05","occupancy":0.1,"alertLevel":"RED"},9,null]}'
+    bodies = [f'{{"traffic":{{"days":[{one},7]}}}}', f'{{"traffic":{{"days":[{one}]}}}}', '{"traffic":{"days":[]}}',
+              '{"traffic":{"days":7}}', '{"traffic":{"days":[{"hours":null},{"hours":[]}]}}']
+    df = captures_df(spark, [capture(i, traffic_body=b) for i, b in enumerate(bodies)])
+    assert rows_of(feeds.decode_payloads(df), "run_id", "n_days", "n_hours") == [
+        (0, 2, 3), (1, 1, 3), (2, 0, 0), (3, None, None), (4, 2, 0)]
+
+
+def test_a_body_that_repeats_a_key_shows_all_its_keys(spark):
+    from parkwatch.operators import audit
+
+    # Keys made up for this test.
+    body = '{"totalOccupied":1,"totalOccupied":2,"new":1,"occupancy":[{"id":"x","id":"y","other":1}]}'
+    drift = audit.payload_key_drift(captures_df(spark, [capture(1, body)]))
+    assert rows_of(drift, "level", "json_key", "runs") == [("parking_element", "other", 1), ("parking_top", "new", 1)]
+
+
+def test_a_date_that_cannot_be_read_is_null_and_rejects_nothing(spark):
+    df = captures_df(spark, [capture(1, traffic_body=traffic([
+        day("soon", [hour("2024-01-01T05:00", 0.25)]), day("2024-01-02", [hour("2024-01-02T06:00", 0.5)])]))])
+    assert {r.feed: r.accepted for r in feeds.validate_feeds(df).collect()}["traffic"] is True
+    assert rows_of(feeds.ingest_traffic(df), "hour", "datestamp") == [(5, None), (6, dt.date(2024, 1, 2))]

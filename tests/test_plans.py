@@ -88,3 +88,17 @@ def test_sequence_windows_are_split_by_day(spark, tables_root, static_plans):
     # window by car park alone runs over the per-day totals
     assert any(re.search(r"car_park#\d+, day#", k) for k in keys)
     assert len(shuffles(text)) <= 4
+
+
+def test_forecast_errors_shuffle_the_forecasts_once(spark, tables_root, static_plans):
+    d = os.path.join(tables_root, "sf0.01")
+    observed = occupancy.observed_ratios(read_table(spark, d, "parking_history"))
+    text = plan(forecast.forecast_accuracy_by_lead(read_table(spark, d, "traffic_history"), observed))
+    versions = [s for s in re.findall(r"Exchange (hashpartitioning\([^\n]*)", text) if "datestamp" in s]
+    assert len([s for s in versions if "REPARTITION_BY_COL" in s]) == 1
+    assert "Scan parquet" in text and text.count("ReadSchema") == 2
+
+
+def test_compacted_forecasts_take_one_shuffle(spark, tables_root, static_plans):
+    traffic = read_table(spark, os.path.join(tables_root, "sf0.01"), "traffic_history")
+    assert len(shuffles(plan(forecast.compact_forecast(traffic)))) == 1

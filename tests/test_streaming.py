@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
@@ -34,7 +35,7 @@ def test_stream_ingest_equals_batch_across_restart(spark, tables_root, scratch):
     fb = read_table(spark, d, "region_fallback")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     # first run sees three files, the restart picks up the rest from the checkpoint
-    stream = streams.read_captures_stream(spark, os.path.join(src, "part-00[0-2]"),
+    stream = streams.read_captures_stream(spark, os.path.join(src, "part-00[0-2].parquet"),
                                           max_files_per_trigger=1)
     streams.ingest_stream(spark, stream, fb, out, ck)
     stream = streams.read_captures_stream(spark, src, max_files_per_trigger=2)
@@ -190,5 +191,34 @@ def test_captures_are_replayed_in_landing_order(spark, scratch):
     df = captures_df(spark, [capture(1, captured_at=taken, landed_at=dt.datetime(2024, 3, 1)),
                              capture(2, captured_at=taken), capture(3, captured_at=taken)])
     landing = os.path.join(scratch, "landing")
-    seen = [(month, spark.read.parquet(landing).count()) for month in streams.replay_by_landing(df, landing)]
-    assert seen == [("2024-01", 2), ("2024-03", 3)]
+    seen = [(month.rpartition("=")[2], sorted(r.run_id for r in spark.read.parquet(month).collect()))
+            for month in streams.replay_by_landing(df, landing)]
+    assert seen == [("2024-01", [2, 3]), ("2024-03", [1])]
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_their_own_table_only(spark, tables_root, scratch, as_folder):
+    """An older table with a longer name lies beside the captures."""
+    captures = read_table(spark, os.path.join(tables_root, "sf0.001"), "captures").select("run_id")
+    source = os.path.join(scratch, "captures.parquet")
+    for path in (source, source + ".old"):
+        captures.repartition(2).write.parquet(path if as_folder else path + ".parts")
+        if not as_folder:
+            pq.write_table(pq.read_table(path + ".parts"), path)
+    out = os.path.join(scratch, "seen")
+    streams.read_captures_stream(spark, source).select("run_id").writeStream.format("parquet").option("path", out) \
+        .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(rows(spark.read.parquet(out))) == sorted(rows(captures))
+
+
+STREAMED = ["ingest_captures_stream", "streaming_red_hours", "streaming_occupancy_windows", "streaming_coverage_audit",
+            "streaming_latest_forecast", "watermarked_occupancy_windows"]
+
+
+def test_streams_over_an_empty_table_give_empty_results(spark, scratch):
+    from parkwatch import jobs
+    from test_history_rules import write_tables
+
+    write_tables(scratch)
+    for name in STREAMED:
+        assert rows(getattr(jobs, name)(spark, scratch)) == [], name
