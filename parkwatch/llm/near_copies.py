@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.llm.storage import has_unique_ids, numbered, stored, with_row_ids
+from parkwatch.llm.storage import has_unique_ids, keyed_rows, stored, unpacked
 from parkwatch.llm.words import Words, mix, quoted, slices, window_hashes
 
 SHINGLE = 5
@@ -391,9 +391,8 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     source = documents.select("doc_id", F.col(quoted(text)).alias("text"))
     if has_unique_ids(source):
         return _row_groups(source.withColumnRenamed("doc_id", "row_id")).toDF("doc_id", "n_shingles", "component_id")
-    rows = numbered(source)
-    ids = rows.select(F.col("row id").alias("row_id"), "doc_id")
-    groups = _row_groups(rows.select(F.col("row id").alias("row_id"), "text"))
+    rows = keyed_rows(source)
+    groups, ids = _row_groups(rows.select("row_id", "text")), rows.select("row_id", "rest.doc_id")
     return groups.join(ids, "row_id").join(ids.toDF("first_row", "component_id"), "first_row") \
         .select("doc_id", "n_shingles", "component_id")
 
@@ -404,11 +403,9 @@ def keep_one_per_group(documents: DataFrame, text: str = "text") -> DataFrame:
     A document without an id stays if no other of its group has one; of several, one stays. Of
     rows that share a doc_id and have no words, one stays; those without an id all do.
     """
-    rows = with_row_ids(documents, text)
-    groups = stored(_row_groups(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text"))), "groups")
-    ids = rows.select(F.col("row id").alias("row_id"), "doc_id")
-    wordless = groups.where("n_shingles = 0").join(ids, "row_id") \
+    rows = keyed_rows(documents, text)
+    groups = stored(_row_groups(rows.select("row_id", "text")), "groups")
+    wordless = groups.where("n_shingles = 0").join(rows.select("row_id", "rest.doc_id"), "row_id") \
         .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("row_id"))).agg(F.min("row_id").alias("row_id"))
     kept = stored(groups.where("n_shingles > 0 and row_id = first_row").select("row_id").union(wordless.select("row_id")), "kept")
-    return rows.join(kept.withColumnRenamed("row_id", "row id"), "row id", "left_semi") \
-        .select(*[F.col(quoted(c)) for c in documents.columns])
+    return unpacked(rows.join(kept, "row_id", "left_semi"), documents.columns, text)

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkwatch.llm import (decontaminate, host_rules, mixing, near_copies, quality, repeated_text, token_counts,
-                           toxicity, url_rules)
+from parkwatch.llm import (centroids, decontaminate, host_rules, line_dedup, mixing, near_copies, phrases, quality,
+                           repeated_text, token_counts, toxicity, url_rules)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,18 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of each document."""
     return quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines removed from each document because many documents have them."""
+    return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, and its distance to the centroid."""
+    return centroids.cluster_report(table(spark, tables_dir, "embeddings"))

@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from parkwatch.llm.storage import with_row_ids
-from parkwatch.llm.words import WHITE_SPACE, Words, covered, mix, quoted, slices, window_hashes
+from parkwatch.llm.storage import keyed_rows, unpacked
+from parkwatch.llm.words import WHITE_SPACE, Words, covered, mix, quoted, slices, window_hashes, without
 
 WINDOW = 13
 _MINIMISER = 3  # words
@@ -184,24 +184,21 @@ def remove_repeats(documents: DataFrame, k: int = WINDOW, text: str = "text") ->
     rows that share one are documents of their own, and one of them counts as the first. Rows
     without one come after all others.
     """
-    rows = with_row_ids(documents, text)
-    spans = repeated_spans(rows.select(F.col("row id").alias("row_id"), F.col(quoted(text)).alias("text")), k) \
-        .groupBy(F.col("row_id").alias("row id")).agg(F.collect_list(F.struct("start", "end")).alias("spans to cut"))
-    own = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed")]
-    source = rows.join(spans, "row id", "left") \
-        .select(*[F.col(quoted(c)) for c in own], "spans to cut")
-    at = own.index(text)
+    rows = keyed_rows(documents, text)
+    spans = repeated_spans(rows, k).groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    source = rows.join(spans, "row_id", "left").select("text", "rest", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            columns, texts = batch.columns[:-1], batch.column(at)
-            cut, n, removed = _cut(texts, batch.column(len(own)))
-            columns[at] = pc.if_else(texts.is_valid(), cut, pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n), pa.array(removed.astype(np.int64))],
-                                             names=[*own, "n_words", "n_removed"])
-
-    fields = [StructField(f.name, StringType()) if f.name == text else f for f in source.schema.fields[:-1]]
-    return source.mapInArrow(run, StructType([*fields, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
+        for batch in slices(batches, "text"):
+            texts, rest, gone = batch.columns
+            cut, n, removed = _cut(texts, gone)
+            yield pa.RecordBatch.from_arrays(
+                [pc.if_else(texts.is_valid(), cut, pa.scalar(None, pa.string())), rest, pa.array(n), pa.array(removed.astype(np.int64))],
+                names=["text", "rest", "n_words", "n_removed"])
+
+    cut = source.mapInArrow(run, StructType([*source.schema.fields[:2], StructField("n_words", LongType()),
+                                             StructField("n_removed", LongType())]))
+    return unpacked(cut, without(documents, ["n_words", "n_removed"]), text, ("n_words", "n_removed"))
 
 
 def drop_repeats(documents: DataFrame, k: int = WINDOW) -> DataFrame:

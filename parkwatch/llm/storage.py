@@ -22,18 +22,21 @@ def has_unique_ids(documents: DataFrame) -> bool:
     return documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1").isEmpty()
 
 
-def numbered(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with column ``row id``: unique numbers that sort like ``doc_id``, nulls last.
+def keyed_rows(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents as ``row_id, text, rest``, where ``rest`` packs their other columns.
 
-    Rows of one doc_id come in the order of a hash of their text. The result is stored, as a
-    second run could number equal rows in another order.
+    Row ids are unique numbers that sort like ``doc_id``, nulls last: doc_id itself if it can
+    serve. Otherwise rows of one doc_id come in the order of a hash of their text, and the
+    result is stored, as a second run could number equal rows in another order.
     """
-    rows = documents.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col(quoted(text))))
-    return stored(rows.withColumn("row id", F.monotonically_increasing_id()), "rows")
+    rest = F.struct(*[F.col(quoted(c)) for c in documents.columns if c != text]).alias("rest")
+    rows = documents.select(F.col(quoted(text)).cast("string").alias("text"), rest)
+    if has_unique_ids(documents):
+        return rows.select(F.col("rest.doc_id").cast("long").alias("row_id"), "text", "rest")
+    rows = rows.orderBy(F.asc_nulls_last("rest.doc_id"), F.xxhash64("text"))
+    return stored(rows.select(F.monotonically_increasing_id().alias("row_id"), "text", "rest"), "rows")
 
 
-def with_row_ids(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with a unique ``row id``: doc_id itself if it can serve, else as ``numbered``."""
-    if has_unique_ids(documents):
-        return documents.withColumn("row id", F.col("doc_id").cast("long"))
-    return numbered(documents, text)
+def unpacked(rows: DataFrame, columns: list[str], text: str = "text", more: tuple[str, ...] = ()) -> DataFrame:
+    """``keyed_rows`` as documents again: their ``columns``, then ``more`` columns of ``rows``."""
+    return rows.select(*[F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in columns], *more)
