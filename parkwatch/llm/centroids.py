@@ -122,11 +122,14 @@ def _new_centroids(measured: DataFrame, centroids: np.ndarray, simplex: Simplex)
         used = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), _lists(total[used])], ["cluster", "n", "total"])
 
-    sums = measured.select("vector", "apex").mapInArrow(add, "cluster long, n long, total array<long>").groupBy("cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(F.col("total")[j].cast("decimal(38,0)")).alias(f"x{j}") for j in range(centroids.shape[1])])
+    sums = measured.select("vector", "apex").mapInArrow(add, "cluster long, n long, total array<long>") \
+        .select("cluster", F.posexplode(F.concat(F.array("n"), "total")).alias("at", "part")) \
+        .groupBy("cluster", "at").agg(F.sum(F.col("part").cast("decimal(38,0)")).alias("sum")).collect()  # a row per component
+    n = {row["cluster"]: int(row["sum"]) for row in sums if row["at"] == 0}
     moved = centroids.copy()
-    for row in sums.collect():  # one row per cluster
-        moved[row["cluster"]] = [int(x) // row["n"] for x in row[2:]]
+    for row in sums:
+        if row["at"]:
+            moved[row["cluster"], row["at"] - 1] = int(row["sum"]) // n[row["cluster"]]
     return moved
 
 

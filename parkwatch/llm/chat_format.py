@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwatch.llm.storage import stored
+
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
 
@@ -41,40 +43,44 @@ def branch_nodes(messages: DataFrame, best: int = 1) -> DataFrame:
     message_id``, where ``up`` counts the replies from the message down to the leaf.
 
     A message whose parent is null or missing is a root. Messages on a reply cycle, or below
-    one, reach no root and are in no branch. A null score counts as 0; ties go to the smaller leaf.
+    one, reach no root and are in no branch. A null score counts as 0; ties go to the smaller
+    leaf. Messages without a ``tree_id`` form one tree. Each round is written before the next
+    one starts, so plans stay the same size however long the branches are.
     """
-    node = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    known = node.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    # Packed in a struct, null tree ids equal each other.
+    node = messages.select(F.struct("tree_id").alias("tree"), "message_id", "parent_id",
+                           F.coalesce("score", F.lit(0.0)).alias("score"))
+    known = node.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     # Each row sees the 2^k messages from its own upwards: their number, score and the next one.
-    seen = node.join(known, ["tree_id", "parent_id"], "left").select(
-        "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("next_id"),
-        F.lit(1).cast("long").alias("n"), F.col("score").alias("total")).checkpoint()
-    leaves = seen.select("tree_id", "message_id").join(
-        seen.select("tree_id", F.col("next_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
+    seen = stored(node.join(known, ["tree", "parent_id"], "left").select(
+        "tree", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("next_id"),
+        F.lit(1).cast("long").alias("n"), F.col("score").alias("total")), "reply-steps")
+    leaves = seen.select("tree", "message_id").join(
+        seen.select("tree", F.col("next_id").alias("message_id")), ["tree", "message_id"], "left_anti")
     steps, open_rows = [seen], seen.where("next_id is not null").count()
     while open_rows:
-        far = seen.select("tree_id", F.col("message_id").alias("next_id"), F.col("next_id").alias("then_id"),
+        far = seen.select("tree", F.col("message_id").alias("next_id"), F.col("next_id").alias("then_id"),
                           F.col("n").alias("more"), F.col("total").alias("added"))
-        seen = seen.join(far, ["tree_id", "next_id"], "left").select(
-            "tree_id", "message_id", F.col("then_id").alias("next_id"),
+        seen = stored(seen.join(far, ["tree", "next_id"], "left").select(
+            "tree", "message_id", F.col("then_id").alias("next_id"),
             (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")).checkpoint()
+            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")), "reply-steps")
         before, open_rows = open_rows, seen.where("next_id is not null").count()
         if open_rows == before:  # only cycles are left
             break
         steps.append(seen)
-    ranked = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("n")), "message_id")
-    paths = leaves.join(seen.where("next_id is null"), ["tree_id", "message_id"]) \
-        .withColumn("branch_rank", F.row_number().over(ranked)).where(F.col("branch_rank") <= best) \
-        .select("tree_id", F.col("message_id").alias("leaf_id"), "branch_rank", F.lit(0).cast("long").alias("up"),
-                "message_id")
+    ranked = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("n")), "message_id")
+    paths = stored(leaves.join(seen.where("next_id is null"), ["tree", "message_id"])
+                   .withColumn("branch_rank", F.row_number().over(ranked)).where(F.col("branch_rank") <= best)
+                   .select("tree", F.col("message_id").alias("leaf_id"), "branch_rank", F.lit(0).cast("long").alias("up"),
+                           "message_id"), "branches")
     # From the leaf alone to the whole branch: the longest jump first, then half of it, and so on.
     for k in reversed(range(len(steps))):
-        jump = steps[k].where("next_id is not null").select("tree_id", "message_id", "next_id")
-        further = paths.join(jump, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", "branch_rank", (F.col("up") + 2 ** k).alias("up"), F.col("next_id").alias("message_id"))
-        paths = paths.unionByName(further)
-    return paths
+        jump = steps[k].where("next_id is not null").select("tree", "message_id", "next_id")
+        further = paths.join(jump, ["tree", "message_id"]).select(
+            "tree", "leaf_id", "branch_rank", (F.col("up") + 2 ** k).alias("up"), F.col("next_id").alias("message_id"))
+        paths = stored(paths.unionByName(further), "branches")
+    return paths.select("tree.tree_id", "leaf_id", "branch_rank", "up", "message_id")
 
 
 def format_branches(messages: DataFrame, best: int = 1, trained_role: str = "assistant") -> DataFrame:
@@ -85,12 +91,12 @@ def format_branches(messages: DataFrame, best: int = 1, trained_role: str = "ass
     the character ranges ``[start, end)`` of the texts of ``trained_role``. Null roles and texts
     count as empty. An empty table gives no rows.
     """
-    said = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
+    said = messages.select(F.struct("tree_id").alias("tree"), "message_id", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"))
     turn = F.struct((-F.col("up")).alias("at"),
                     F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE)).alias("head"),
                     escape(F.col("text")).alias("body"), (F.col("role") == trained_role).alias("trained"))
-    whole = branch_nodes(messages, best).join(said, ["tree_id", "message_id"]) \
+    whole = branch_nodes(messages, best).withColumn("tree", F.struct("tree_id")).join(said, ["tree", "message_id"]) \
         .groupBy("tree_id", "leaf_id", "branch_rank").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 

@@ -22,7 +22,9 @@ from parkwatch.llm.words import WHITE_SPACE, Words, covered, mix, quoted, slices
 
 WINDOW = 13
 _MINIMISER = 3  # words
-_SLICE = 16 << 20
+_SLICE = 4 << 20  # bytes of text that a task works on at once
+_BUCKET = 16 << 20  # bytes of the input's text for each bucket
+_REMEMBERED = 1 << 18  # common runs that a task remembers, to send each once
 _RUN = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
 _SPAN = "row_id long, start long, end long"
 
@@ -57,12 +59,13 @@ def _run_names(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[n
 
 
 def _packed_runs(documents: DataFrame, k: int, n_buckets: int) -> DataFrame:
-    """Runs of windows by bucket; spans that a smaller document of the same slice decides
-    already are passed along, so that a passage in very many documents is sent once per slice."""
+    """Runs of windows by bucket; spans that a smaller document of the same task decides
+    already are passed along, so that a passage in very many documents is sent about once per task."""
     schema = pa.schema([("bucket", pa.int64()), ("runs", pa.binary()), ("size", pa.int64()), ("words", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=1)
+        sent_names, sent_docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # common runs, sorted, and their smallest document
         for batch in slices(batches, "text", _SLICE):
             words = Words(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -86,8 +89,20 @@ def _packed_runs(documents: DataFrame, k: int, n_buckets: int) -> DataFrame:
             name = _run_names(hashes, first, last + 1)
             order = np.lexsort((doc, name[1], name[0]))
             other = np.append(True, (name[0][order][1:] != name[0][order][:-1]) | (name[1][order][1:] != name[1][order][:-1]))
+            group = np.cumsum(other) - 1
+            common = np.bincount(group) > 1
+            one = mix(name[0] ^ mix(name[1]))
+            names, smallest = one[order][other], doc[order][other].astype(np.int64)
+            if len(sent_names):
+                at = np.minimum(np.searchsorted(sent_names, names), len(sent_names) - 1)
+                known = sent_names[at] == names
+                smallest[known] = np.minimum(smallest[known], sent_docs[at[known]])
+                common |= known
             decided = np.zeros(len(first), bool)
-            decided[order] = doc[order] > doc[order][other][np.cumsum(other) - 1]
+            decided[order] = doc[order] > smallest[group]
+            if len(sent_names) < _REMEMBERED:
+                sent_names, at = np.unique(np.concatenate([names[common], sent_names]), return_index=True)
+                sent_docs = np.concatenate([smallest[common], sent_docs])[at]
             at = first - words.first[words.doc[first]]
             if decided.any():
                 spans = np.stack([doc, at, at + last - first + 1], axis=1)[decided]
@@ -155,8 +170,9 @@ def repeated_spans(rows: DataFrame, k: int = WINDOW) -> DataFrame:
 
     ``rows`` has row_id, a unique whole number, and text. Words are parted by ASCII white space.
     """
-    n_buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _packed_runs(rows.select("row_id", "text"), k, n_buckets).groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = 8 + size // _BUCKET
+    return _packed_runs(rows.select("row_id", "text"), k, n_buckets).repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
