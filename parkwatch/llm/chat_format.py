@@ -61,10 +61,12 @@ def branch_nodes(messages: DataFrame, best: int = 1) -> DataFrame:
     while open_rows:
         far = seen.select("tree", F.col("message_id").alias("next_id"), F.col("next_id").alias("then_id"),
                           F.col("n").alias("more"), F.col("total").alias("added"))
-        seen = stored(seen.join(far, ["tree", "next_id"], "left").select(
+        # Rows that have reached their root are done, so rounds shrink with the branches left.
+        further = seen.where("next_id is not null").join(far, ["tree", "next_id"], "left").select(
             "tree", "message_id", F.col("then_id").alias("next_id"),
             (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")), "reply-steps")
+            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
+        seen = stored(further.unionByName(seen.where("next_id is null")), "reply-steps")
         before, open_rows = open_rows, seen.where("next_id is not null").count()
         if open_rows == before:  # only cycles are left
             break
