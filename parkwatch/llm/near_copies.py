@@ -23,8 +23,8 @@ from parkwatch.llm.words import Words, mix, quoted, slices, window_hashes
 SHINGLE = 5
 LEAST_SHARED = 0.75  # of a set's own n-grams, for any link
 # Linked: 100 * shared >= 75 * (n1 + n2 - shared), which is 7 * shared >= 3 * (n1 + n2).
-_COUNTERS, _PART = 1 << 24, 1 << 16  # a table of fixed size tells frequent n-grams apart
-_TO_COUNTER = np.uint64(40)  # the first 24 bits of a hash
+_MOST_COUNTERS, _PART = 1 << 27, 1 << 20  # the table that tells frequent n-grams apart takes 64 MB at most
+_WORD_BYTES = 8  # of text for each counter
 _FAMILY = 40  # sets that share one early n-gram: up to here, each pair is looked at by itself
 _LARGE_BLOCK = 1000  # texts; larger blocks are split again
 _ENTRY = np.dtype([("gram", "<u4"), ("early", "<u4"), ("size", "<i8"), ("set", "<i8")])
@@ -43,46 +43,53 @@ def _gram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([grams, *whole])[order], doc[order]
 
 
-def gram_classes(documents: DataFrame) -> np.ndarray:
-    """How frequent the n-grams of each counter are, as a power of two over the usual load.
+class GramClasses:
+    """How frequent n-grams are, as a power of two over the usual load of a counter (0 to 15).
 
-    Counted over all texts. Each task sends a table of fixed size, and so does the sum.
+    There is about a counter for each word of the corpus, up to 2^27. Two counters share a byte.
     """
+
+    def __init__(self, packed: np.ndarray):
+        self.packed, self.shift = packed, np.uint64(64 - (2 * len(packed)).bit_length() + 1)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        at = (grams >> self.shift).astype(np.int64)
+        return (self.packed[at >> 1] >> ((at & 1) << 2).astype(np.uint8)) & 15
+
+
+def gram_classes(documents: DataFrame) -> GramClasses:
+    """Counted over all texts; tasks send the counters that they have raised."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_counters = min(_MOST_COUNTERS, max(_PART, 1 << (size // _WORD_BYTES).bit_length()))
+    shift, usual = np.uint64(64 - n_counters.bit_length() + 1), np.log2(max(1.0, size / _WORD_BYTES / n_counters))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNTERS, np.uint32)
+        codec = pa.Codec("zstd", compression_level=1)
         for batch in slices(batches, "text"):
-            np.add(total, np.bincount((_gram_hashes(batch.column(0))[0] >> _TO_COUNTER).astype(np.int64),
-                                      minlength=_COUNTERS), out=total, casting="unsafe")
-        yield from _send(total)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total.setdefault(part, np.zeros(_PART, np.int64))[:] += np.frombuffer(counts.as_buffer(), "<u2")
-        for part, counts in total.items():
-            # Eighths of a power of two are close enough to sort counts into classes.
-            steps = np.round(8 * np.log2(np.maximum(counts, 1))).clip(0, 255).astype(np.uint8)
-            yield _rows(part=[part], total=[int(counts.sum())], steps=[steps.tobytes()])
-
-    def _send(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for part in range(_COUNTERS // _PART):
-            own = total[part * _PART:(part + 1) * _PART]
-            if own.any():
-                yield _rows(part=[part], counts=[np.minimum(own, 65535).astype("<u2").tobytes()])
-
-    sums = documents.select("text").mapInArrow(count, "part long, counts binary").repartition("part") \
-        .mapInArrow(add, "part long, total long, steps binary").collect()
-    usual = 1.5 * max(1.0, sum(row["total"] for row in sums) / _COUNTERS)
-    by_step = np.clip(np.arange(256) / 8 - np.log2(usual), 0, 31).astype(np.uint8)
-    classes = np.zeros(_COUNTERS, np.uint8)
-    for row in sums:
-        classes[row["part"] * _PART:(row["part"] + 1) * _PART] = by_step[np.frombuffer(row["steps"], np.uint8)]
-    return classes
-
-
-def _rows(**columns: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
+            at, n = np.unique((_gram_hashes(batch.column(0))[0] >> shift).astype(np.int64), return_counts=True)
+            cut = np.searchsorted(at, np.arange(0, n_counters + 1, _PART))
+            for part in np.flatnonzero(np.diff(cut)).tolist():
+                own = slice(cut[part], cut[part + 1])
+                # Distances and counts are small numbers, which pack well.
+                steps = np.stack([np.diff(at[own], prepend=part * _PART), n[own]]).astype("<u4")
+                yield pa.RecordBatch.from_pydict({"part": [part], "n": [steps.nbytes], "steps": [codec.compress(steps.tobytes(), asbytes=True)]})
+
+    def add(table: pa.Table) -> pa.Table:
+        codec, total = pa.Codec("zstd"), np.zeros(_PART, np.int64)
+        for n, steps in zip(table["n"].to_pylist(), table["steps"]):
+            far, counts = np.frombuffer(codec.decompress(steps.as_buffer(), n, asbytes=True), "<u4").reshape(2, -1)
+            total[np.cumsum(far, dtype=np.int64)] += counts
+        classes = np.ceil(np.log2(np.maximum(total, 1)) - usual - 1e-9).clip(0, 15).astype(np.uint8)
+        packed = classes[::2] | classes[1::2] << 4
+        return pa.table({"part": [table["part"][0].as_py()], "packed": [codec.compress(packed.tobytes(), asbytes=True)]})
+
+    parts = documents.select("text").mapInArrow(count, "part long, n long, steps binary") \
+        .groupBy("part").applyInArrow(add, "part long, packed binary").collect()
+    packed, codec = np.zeros(n_counters // 2, np.uint8), pa.Codec("zstd")
+    for row in parts:
+        at = row["part"] * _PART // 2
+        packed[at:at + _PART // 2] = np.frombuffer(codec.decompress(row["packed"], _PART // 2, asbytes=True), np.uint8)
+    return GramClasses(packed)
 
 
 def _early(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +97,12 @@ def _early(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return size - (3 * size + 3) // 4 + 1, size - (6 * size + 6) // 7 + 1
 
 
-def _offers(documents: DataFrame, classes: np.ndarray, n_buckets: int) -> DataFrame:
+def _offers(documents: DataFrame, classes: GramClasses, n_buckets: int) -> DataFrame:
     """The early n-grams of every distinct set, packed by bucket, and (row_id, set, size) rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, doc = _gram_hashes(batch.column(1))
-            rank = classes[(grams >> _TO_COUNTER).astype(np.int64)].astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
+            rank = classes.of(grams).astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
             first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             sets = [np.unique(rank[a:b]) for a, b in zip(first[:-1], first[1:])]
             size = np.array([len(s) for s in sets])
@@ -350,7 +357,7 @@ def _split(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _split_again(source: DataFrame, sent: DataFrame, n_texts: int) -> DataFrame:
     """``sent`` with its large blocks split further.
 
-    The n-gram counters have a fixed size, so among fewer texts they tell rare n-grams from
+    The number of n-gram counters is bounded, so among fewer texts they tell rare n-grams from
     frequent ones more sharply. Ends when a split no longer halves the texts in large blocks.
     """
     done = []
