@@ -25,7 +25,9 @@ LEAST_SHARED = 0.75  # of a set's own n-grams, for any link
 # Linked: 100 * shared >= 75 * (n1 + n2 - shared), which is 7 * shared >= 3 * (n1 + n2).
 _MOST_COUNTERS, _PART = 1 << 27, 1 << 20  # the table that tells frequent n-grams apart takes 64 MB at most
 _WORD_BYTES = 8  # of text for each counter
+_SLICE = 4 << 20  # bytes of text that a task works on at once
 _FAMILY = 40  # sets that share one early n-gram: up to here, each pair is looked at by itself
+_SHORT_LIST = 2_000_000  # rows of two numbers, about 64 MB
 _LARGE_BLOCK = 1000  # texts; larger blocks are split again
 _ENTRY = np.dtype([("gram", "<u4"), ("early", "<u4"), ("size", "<i8"), ("set", "<i8")])
 
@@ -65,7 +67,7 @@ def gram_classes(documents: DataFrame) -> GramClasses:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", compression_level=1)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             at, n = np.unique((_gram_hashes(batch.column(0))[0] >> shift).astype(np.int64), return_counts=True)
             cut = np.searchsorted(at, np.arange(0, n_counters + 1, _PART))
             for part in np.flatnonzero(np.diff(cut)).tolist():
@@ -100,7 +102,7 @@ def _early(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _offers(documents: DataFrame, classes: GramClasses, n_buckets: int) -> DataFrame:
     """The early n-grams of every distinct set, packed by bucket, and (row_id, set, size) rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             grams, doc = _gram_hashes(batch.column(1))
             rank = classes.of(grams).astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
             first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
@@ -311,7 +313,7 @@ def _join_block(table: pa.Table) -> pa.Table:
     text has; the second keeps the sets that may share enough of theirs, mostly a few.
     """
     def sets() -> Iterator[np.ndarray]:
-        for batch in slices(iter(table.to_batches()), "text"):
+        for batch in slices(iter(table.to_batches()), "text", _SLICE):
             grams, doc = _gram_hashes(batch.column("text"))
             first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             yield from (np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:]))
@@ -379,7 +381,9 @@ def _row_groups(source: DataFrame) -> DataFrame:
     reaches over links, itself included."""
     members, first, sent = _split(source)
     sent = _split_again(source, sent, first.count())
-    roots = stored(source.join(sent, "row_id").groupBy("block").applyInArrow(_join_block, "row_id long, root long"), "roots")
+    # A short list of texts is sent to where the texts are; beyond that, Spark joins by a shuffle.
+    listed = F.broadcast(sent) if sent.count() <= _SHORT_LIST else sent
+    roots = stored(source.join(listed, "row_id").groupBy("block").applyInArrow(_join_block, "row_id long, root long"), "roots")
     component = first.join(roots.withColumnRenamed("row_id", "first_id"), "first_id", "left") \
         .select("set", F.coalesce("root", "first_id").alias("first_row"))
     return members.join(component, "set", "left").select(
