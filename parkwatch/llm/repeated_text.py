@@ -23,7 +23,8 @@ from parkwatch.llm.words import WHITE_SPACE, Words, covered, mix, quoted, slices
 WINDOW = 13
 _MINIMISER = 3  # words
 _SLICE = 4 << 20  # bytes of text that a task works on at once
-_BUCKET = 16 << 20  # bytes of the input's text for each bucket
+_BUCKET = 4 << 20  # bytes of the input's text for each bucket, which one task holds at a time
+_MOST_TASKS = 20_000
 _REMEMBERED = 1 << 18  # common runs that a task remembers, to send each once
 _RUN = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
 _SPAN = "row_id long, start long, end long"
@@ -172,7 +173,7 @@ def repeated_spans(rows: DataFrame, k: int = WINDOW) -> DataFrame:
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 8 + size // _BUCKET
-    return _packed_runs(rows.select("row_id", "text"), k, n_buckets).repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
+    return _packed_runs(rows.select("row_id", "text"), k, n_buckets).repartition(min(n_buckets, _MOST_TASKS), "bucket").groupBy("bucket").applyInArrow(_repeats(k), _SPAN)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
