@@ -12,7 +12,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField
 
@@ -29,6 +28,8 @@ def piece_scores(path: str) -> dict[str, float]:
 
     Files that store merge ranks instead of log probabilities get Zipf's law over the ranks.
     """
+    import sentencepiece  # needed for token counts only
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
