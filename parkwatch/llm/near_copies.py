@@ -376,14 +376,17 @@ def _split_again(source: DataFrame, sent: DataFrame, n_texts: int) -> DataFrame:
     return sent
 
 
+def _to_the_texts(rows: DataFrame) -> DataFrame:
+    """A short list of rows is sent to where the texts are; beyond that, Spark joins by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= _SHORT_LIST else rows
+
+
 def _row_groups(source: DataFrame) -> DataFrame:
     """``row_id, n_shingles, first_row``: the smallest row that each row of ``source`` (row_id, text)
     reaches over links, itself included."""
     members, first, sent = _split(source)
     sent = _split_again(source, sent, first.count())
-    # A short list of texts is sent to where the texts are; beyond that, Spark joins by a shuffle.
-    listed = F.broadcast(sent) if sent.count() <= _SHORT_LIST else sent
-    roots = stored(source.join(listed, "row_id").groupBy("block").applyInArrow(_join_block, "row_id long, root long"), "roots")
+    roots = stored(source.join(_to_the_texts(sent), "row_id").groupBy("block").applyInArrow(_join_block, "row_id long, root long"), "roots")
     component = first.join(roots.withColumnRenamed("row_id", "first_id"), "first_id", "left") \
         .select("set", F.coalesce("root", "first_id").alias("first_row"))
     return members.join(component, "set", "left").select(
@@ -419,4 +422,4 @@ def keep_one_per_group(documents: DataFrame, text: str = "text") -> DataFrame:
     wordless = groups.where("n_shingles = 0").join(rows.select("row_id", "rest.doc_id"), "row_id") \
         .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("row_id"))).agg(F.min("row_id").alias("row_id"))
     kept = stored(groups.where("n_shingles > 0 and row_id = first_row").select("row_id").union(wordless.select("row_id")), "kept")
-    return unpacked(rows.join(kept, "row_id", "left_semi"), documents.columns, text)
+    return unpacked(rows.join(_to_the_texts(kept), "row_id", "left_semi"), documents.columns, text)
