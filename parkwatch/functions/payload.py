@@ -83,6 +83,16 @@ def array_texts(text: Column, path: str) -> Column:
     return value
 
 
+def fields(text: Column, ddl: str) -> Column:
+    """The named fields of one JSON object given as text; NULL fields where it is not an object."""
+    return F.from_json(text, ddl, _STRICT)
+
+
+def json_number(v: Column) -> Column:
+    """The value of a VARIANT field that holds a JSON number, NULL for any other type."""
+    return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(v, "$", "double"))
+
+
 def key_missing(v: Column) -> Column:
     """True when a VARIANT field's key was absent (a JSON null decodes to a variant null)."""
     return v.isNull()

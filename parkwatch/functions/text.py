@@ -35,3 +35,13 @@ def hour_from_text(ts_text: Column) -> Column:
         .when(ts_text.contains("T"), piece.try_cast("int"))
         .otherwise(F.lit(0))
     )
+
+
+def date_and_hour(ts_text: Column) -> tuple[Column, Column]:
+    """The date and the hour that a timestamp text begins with, NULL where it does not.
+
+    The date is followed by ``T`` or one space and an hour of one or two digits; what comes
+    after the hour, an offset included, is ignored.
+    """
+    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{1,2})(?!\d)"
+    return (F.regexp_extract(ts_text, pattern, 1).try_cast("date"), F.regexp_extract(ts_text, pattern, 2).try_cast("int"))

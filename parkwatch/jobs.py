@@ -178,6 +178,13 @@ def compact_forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(changes.schema).parquet(table).select(*changes.columns)
 
 
+def recover_forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast history with every hour's true time, good hours of rejected feeds included; returns
+    what was written."""
+    path = os.path.join(new_work_dir(spark, "recover_forecast"), "traffic_history")
+    return _written(feeds.recovered_forecasts(_t(spark, tables_dir, "captures")), path)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -298,6 +305,11 @@ def feed_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.feed_latency_profile(_t(spark, tables_dir, "captures"))
 
 
+def frozen_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a site's parking feed kept repeating one snapshot."""
+    return audit.frozen_snapshots(_t(spark, tables_dir, "captures"))
+
+
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON keys in the feeds that the declared schemas do not name."""
     return audit.payload_key_drift(_t(spark, tables_dir, "captures"))
@@ -409,6 +421,11 @@ def alternatives_when_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.alternatives_when_full(_t(spark, tables_dir, "parking_history"))
 
 
+def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupancy of every site and week, and its change over the hours observed in both weeks."""
+    return occupancy.weekly_trend(occupancy.observed_ratios(_t(spark, tables_dir, "parking_history")))
+
+
 def site_totals_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published site totals once per site and retrieval time, with the site's rate."""
     return occupancy.site_totals_series(_t(spark, tables_dir, "parking_history"))
@@ -464,6 +481,18 @@ def forecast_accuracy_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def known_a_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parking observation beside what was known of it a day earlier."""
+    return forecast.known_a_day_before(_t(spark, tables_dir, "traffic_history"),
+                                       occupancy.known_rates(_t(spark, tables_dir, "parking_history")))
+
+
+def notice_before_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether and how long before the forecast had warned of each time a car park filled up."""
+    return forecast.notice_before_full(_t(spark, tables_dir, "traffic_history"),
+                                       occupancy.full_episodes(_t(spark, tables_dir, "parking_history")))
+
+
 def peak_forecast_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest hour of each site and day in the current forecast."""
     return forecast.peak_forecast_hour(_t(spark, tables_dir, "traffic_history"))

@@ -18,6 +18,7 @@ from parkwatch.functions.clock import (
     slot_start,
 )
 from parkwatch.functions.text import EXPECTED_CAR_PARKS, UNKNOWN_CAR_PARK
+from parkwatch.operators import ordered
 from parkwatch.operators.feeds import decoded_runs, select_where
 from parkwatch.sources.schemas import DECLARED_KEYS
 
@@ -284,3 +285,28 @@ def payload_key_drift(captures: DataFrame) -> DataFrame:
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
     )
+
+
+def frozen_snapshots(captures: DataFrame) -> DataFrame:
+    """Stretches of two or more runs in which a site's parking feed repeated one snapshot.
+
+    A snapshot is the totals and every element's id and counts, as the feed wrote them, in any
+    order of the elements. Rejected feeds are passed over and end nothing.
+    """
+    d = decoded_runs(captures)
+    elements = F.sort_array(F.transform("p.occupancy", lambda e: F.struct(
+        *[P.variant_text(e[name]).alias(name) for name in ("id", "occupied", "vacant")])))
+    snapshot = F.struct(P.variant_text(F.col("p.totalOccupied")).alias("occupied"),
+                        P.variant_text(F.col("p.totalVacant")).alias("vacant"), elements.alias("elements"))
+    shown = select_where(d, F.col("parking_accepted"), F.col("site"), F.col("run_id"), F.col("captured_at"),
+                               F.to_date("captured_at").alias("day"), snapshot.alias("snapshot"))
+    # By day with values carried over, so that a heavily polled site is not sorted in one task.
+    order = ["captured_at", "run_id"]
+    compared = ordered.previous_across_chunks(shown.repartition("site", "day"), ["site"], "day", order, "snapshot", "before")
+    fresh = (~F.col("before").eqNullSafe(F.col("snapshot"))).cast("int")
+    numbered = ordered.chunked_running_sum(compared.select("site", "day", *order, fresh.alias("fresh")), ["site"], "day", order,
+                                           "fresh", "stretch")
+    stretches = numbered.groupBy("site", "stretch").agg(
+        F.min(F.struct(*order)).alias("first"), F.max("captured_at").alias("frozen_until"), F.count(F.lit(1)).alias("runs"))
+    return stretches.where("runs > 1").select(
+        "site", F.col("first.run_id").alias("first_run_id"), F.col("first.captured_at").alias("frozen_from"), "frozen_until", "runs")

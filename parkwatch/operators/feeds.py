@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parkwatch.functions import payload as P
 from parkwatch.functions.clock import LOCAL_OFFSET_HOURS, local_retrieval_time
 from parkwatch.functions.numeric import round_half_even_exact
-from parkwatch.functions.text import hour_from_text
+from parkwatch.functions.text import date_and_hour, hour_from_text
 from parkwatch.operators.regions import with_run_map
 
 
@@ -294,3 +294,29 @@ def label_car_parks(captures: DataFrame, fallback: DataFrame) -> DataFrame:
     return d.select("run_id", F.inline("elements")).select(
         "run_id", "pos", "region_id", "car_park"
     )
+
+
+def recovered_forecasts(captures: DataFrame) -> DataFrame:
+    """Forecast rows with each hour's true time, also from feeds that one bad entry got rejected.
+
+    An entry counts if its occupancy is a JSON number and its timestamp text begins with a date
+    and an hour, which alone give ``datestamp`` and ``hour`` (24 is hour 0 of the next day).
+    ``repaired`` marks the rows that the ingest lacks or dates otherwise. Days and hours are taken
+    apart as texts, because one value of another type would void a typed array as a whole.
+    """
+    run = ["run_id", "site", "retrieved_at", "traffic_accepted"]
+    days = decoded_runs(captures).select(*run, F.explode(F.when(
+        F.col("traffic_state") == P.STATE_OK, P.array_texts(F.col("traffic_body"), "traffic.days"))).alias("day"))
+    parsed = days.select(*run, P.fields(F.col("day"), "datestamp VARIANT, hours ARRAY<STRING>").alias("day"))
+    entries = parsed.select(*run, P.day_date(F.col("day")).alias("fed_date"), F.explode("day.hours").alias("h"))
+    h = F.col("h")
+    read = entries.withColumn("h", P.fields(h, "timestamp VARIANT, occupancy VARIANT, alertLevel VARIANT")).select(
+        *run, "fed_date", P.hour_text(h).alias("text"), P.json_number(h["occupancy"]).alias("ratio"),
+        P.variant_text(h["alertLevel"]).alias("alert_level"))
+    date, hour = date_and_hour(F.col("text"))
+    timed = read.withColumns({"date": date, "read_hour": hour}).where("date is not null and read_hour <= 24 and ratio is not null")
+    timed = timed.withColumns({"datestamp": F.date_add("date", F.when(F.col("read_hour") == 24, 1).otherwise(0)),
+                               "hour": F.col("read_hour") % 24})
+    as_fed = F.col("fed_date").eqNullSafe(F.col("datestamp")) & hour_from_text(F.col("text")).eqNullSafe(F.col("hour"))
+    return timed.select("run_id", "site", "retrieved_at", "datestamp", "hour", round_half_even_exact(F.col("ratio"), 6).alias("occupancy"),
+                        "alert_level", (~(F.col("traffic_accepted") & as_fed)).alias("repaired"))

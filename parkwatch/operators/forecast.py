@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.clock import at_hour, epoch_micros, ntz_literal
+from parkwatch.functions.clock import at_hour, epoch_micros, ntz_literal, shift_hours
+from parkwatch.functions.text import EXPECTED_CAR_PARKS
 
 KEY = ["site", "datestamp", "hour"]
 HOUR_MICROS = 3600 * 1_000_000
@@ -274,3 +275,50 @@ def forecast_accuracy_by_lead(traffic: DataFrame, observed: DataFrame) -> DataFr
     return versions.join(observed.select(*KEY, "observed_ratio"), KEY) \
         .groupBy("site", F.datediff("datestamp", F.to_date("retrieved_at")).alias("lead_days")).agg(
             F.count(F.lit(1)).alias("pairs"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))
+
+
+def known_a_day_before(traffic: DataFrame, rates: DataFrame) -> DataFrame:
+    """The observations of ``occupancy.known_rates`` with the forecast of their hour as it stood 24
+    hours before each of them.
+
+    Versions and observations of an hour are sorted together, so no version is paired with every
+    observation.
+    """
+    start = at_hour(F.col("datestamp"), F.col("hour"))
+    early = traffic.where(F.col("hour").between(0, 23) & (F.col("retrieved_at") < shift_hours(start, -23)))
+    versions = early.select(*KEY, F.col("retrieved_at").alias("at"), F.lit(0).alias("asks"), "occupancy",
+                            F.struct("occupancy").alias("version"))
+    t = F.col("retrieved_at")
+    asked = rates.select("site", F.to_date(t).alias("datestamp"), F.hour(t).alias("hour"), shift_hours(t, -24).alias("at"),
+                         F.lit(1).alias("asks"), F.struct("car_park", "retrieved_at", "rate", "last_rate", "usual_rate").alias("seen"))
+    so_far = Window.partitionBy(*KEY).orderBy("at", "asks", "occupancy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = versions.unionByName(asked, allowMissingColumns=True).withColumn("last", F.last("version", ignorenulls=True).over(so_far))
+    return both.where("asks = 1").select("site", "seen.car_park", "seen.retrieved_at", "seen.rate",
+                                         F.col("last.occupancy").alias("forecast"), "seen.last_rate", "seen.usual_rate")
+
+
+def notice_before_full(traffic: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Whether the forecast had warned of each time a car park filled up, and for how long.
+
+    ``episodes`` is ``occupancy.full_episodes``. The forecast warned if the last version before the
+    episode is RED for its hour; the warning dates from the first of the unbroken RED versions
+    that end there.
+    """
+    full = episodes.where(F.col("car_park").isin(*EXPECTED_CAR_PARKS)).select(
+        "site", "car_park", "episode_start", F.to_date("episode_start").alias("datestamp"), F.hour("episode_start").alias("hour"))
+    in_time = traffic.where(F.col("hour").between(0, 23) & (F.col("retrieved_at") < at_hour(F.col("datestamp"), F.col("hour") + 1)))
+    # Partitioned as the join needs it, which also serves the versions and their order.
+    versions = in_time.repartition(*KEY).groupBy(*KEY, "retrieved_at").agg(F.max(F.struct("occupancy", "alert_level")).alias("v")) \
+        .withColumn("red", F.coalesce(F.col("v.alert_level") == "RED", F.lit(False)))
+    by_time = Window.partitionBy(*KEY).orderBy("retrieved_at")
+    turned = versions.withColumn("turned_red", F.when(F.col("red") & ~F.lag("red", 1, False).over(by_time), F.col("retrieved_at")))
+    since = F.last("turned_red", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    warnings = turned.select(*KEY, "retrieved_at", F.when(F.col("red"), since).alias("since"))
+    before = full.join(warnings, KEY, "left").withColumn(
+        "version", F.when(F.col("retrieved_at") < F.col("episode_start"), F.struct("retrieved_at", "since")))
+    found = before.groupBy("site", "car_park", "episode_start").agg(F.count("version").alias("versions"), F.max("version").alias("last"))
+    warned_since = F.col("last.since")
+    return found.select(
+        "site", "car_park", "episode_start", "versions", F.when(F.col("versions") > 0, warned_since.isNotNull()).alias("warned"),
+        warned_since.alias("warned_since"),
+        F.floor((epoch_micros(F.col("episode_start")) - epoch_micros(warned_since)) / 60_000_000).alias("notice_minutes"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.functions.clock import SLOT_MINUTES, epoch_micros, slot_start
+from parkwatch.functions.clock import SLOT_MINUTES, epoch_micros, shift_hours, slot_start
 from parkwatch.functions.text import EXPECTED_CAR_PARKS
 from parkwatch.operators import ordered
 from parkwatch.sources.schemas import PARKING_COLUMNS
@@ -335,3 +335,44 @@ def alternatives_when_full(parking: DataFrame) -> DataFrame:
     return met.groupBy("site", "full_car_park", "other_car_park").agg(
         F.count(F.lit(1)).alias("times_full"), F.count_if(F.col("space") > 0).alias("times_free"),
         F.avg("space").alias("avg_vacant"))
+
+
+def weekly_trend(observed: DataFrame) -> DataFrame:
+    """Mean occupancy of every site and week, and its change against the week before over the
+    hours observed in both. ``observed`` is ``observed_ratios``; weeks start on Monday.
+
+    Each observed hour also stands for itself a week later, so the pairs come from one grouping.
+    """
+    ratio, none = F.col("observed_ratio"), F.lit(None).cast("double")
+    both = observed.select("site", "hour", F.inline(F.array(
+        F.struct(F.col("datestamp").alias("date"), ratio.alias("now"), none.alias("before")),
+        F.struct(F.date_add("datestamp", 7).alias("date"), none.alias("now"), ratio.alias("before")))))
+    hours = both.groupBy("site", "date", "hour").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    change = F.col("now") - F.col("before")
+    return hours.where("now is not null").groupBy("site", F.date_sub("date", F.weekday("date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("now").alias("avg_ratio"), F.count(change).alias("matched_hours"),
+        F.avg(change).alias("change"))
+
+
+def known_rates(parking: DataFrame) -> DataFrame:
+    """Every observation of a car park with its rate and what its own history told a day before.
+
+    ``last_rate`` is the latest rate known 24 hours earlier, ``usual_rate`` the mean of those known
+    for the same weekday and hour. Of rows with the same time the fullest counts.
+    """
+    usable = parking.where(F.col("car_park").isin(*EXPECTED_CAR_PARKS) & (F.col("occupied") + F.col("vacant") > 0))
+    seen = usable.groupBy("site", "car_park", "retrieved_at").agg(F.max(F.struct("occupied", "vacant")).alias("n"))
+    t = F.col("retrieved_at")
+    rates = seen.select("site", "car_park", "retrieved_at", (F.col("n.occupied") / (F.col("n.occupied") + F.col("n.vacant"))).alias("rate"))
+    # The same weekday and hour were known a day before exactly if they lie on an earlier date.
+    earlier = Window.partitionBy("site", "car_park", F.weekday(t), F.hour(t)).orderBy(F.unix_date(F.to_date(t))) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    usual = rates.withColumn("usual_rate", F.avg("rate").over(earlier))
+    # Each observation is once a known rate and once a question asked a day before it.
+    events = usual.select("*", F.inline(F.array(
+        F.struct(t.alias("at"), F.lit(0).alias("asks"), F.col("rate").alias("known")),
+        F.struct(shift_hours(t, -24).alias("at"), F.lit(1).alias("asks"), F.lit(None).cast("double").alias("known")))))
+    answered = ordered.nearest_across_chunks(
+        events.withColumn("day", F.to_date("at")).repartition("site", "car_park", "day"), ["site", "car_park"], "day",
+        ["at", "asks"], "known", "last_rate", "next_rate")
+    return answered.where("asks = 1").select("site", "car_park", "retrieved_at", "rate", "last_rate", "usual_rate")
