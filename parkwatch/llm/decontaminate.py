@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from parkwatch.llm.storage import stored
 from parkwatch.llm.words import NOT_ALPHANUMERIC, Words, annotate, covered, mix, quoted
 
 WINDOW = 10
@@ -149,7 +150,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, k: int = WINDOW,
     """Adds ``n_words``, ``hit_spans`` (word ranges ``[start, end)``) and ``hit_items`` to the documents.
 
     ``benchmark`` has item_id and text. It is searched for in blocks of about ``block_chars``
-    characters, one pass each, so its size is not limited; the documents are never shuffled.
+    characters, one pass each, so its size is not limited; the documents are never shuffled. With
+    more than one block they are written once for each further block.
     Null and empty texts have no words and no hits; items without words match nothing. Item ids
     are returned as text, once each, sorted; items whose id is null are searched for but not
     named. Columns with one of the new names are replaced. ``keep`` limits the columns returned.
@@ -157,21 +159,21 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, k: int = WINDOW,
     made = ["n_words", "hit_spans", "hit_items"]
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").alias("text"))
     n_blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    kept = [c for c in (documents.columns if keep is None else keep) if c.lower() not in made]
-    found = documents.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(text)).alias("searched text"))
+    kept = [F.col(quoted(c)) for c in (documents.columns if keep is None else keep) if c.lower() not in made]
+    fields = [StructField("n_words", LongType()), StructField("spans", _SPANS), StructField("items", ArrayType(StringType()))]
+    # The caller's columns travel packed, so that none can clash with those made here.
+    found = documents.select(F.struct(*kept).alias("document"), F.col(quoted(text)).alias("text"))
     for i in range(n_blocks):
+        if i:  # written before the next block is read, so that only one block's tables exist at a time
+            found = stored(found.drop("n_words"), "benchmark_search")
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == i).collect()
-        tables = Benchmark([r["id"] for r in rows], [r["text"] for r in rows], k)
-        fields = [StructField(f"n_words {i}", LongType()), StructField(f"spans {i}", _SPANS),
-                  StructField(f"items {i}", ArrayType(StringType()))]
-        found = annotate(found, "searched text", fields, tables.find,
-                         keep=[c for c in found.columns if i < n_blocks - 1 or c != "searched text"])
-    spans, ids = F.col("spans 0"), F.col("items 0")
-    if n_blocks > 1:
-        spans = _merge(F.concat(*[f"spans {i}" for i in range(n_blocks)]))
-        ids = F.array_sort(F.array_distinct(F.concat(*[f"items {i}" for i in range(n_blocks)])))
-    return found.select(*[F.col(quoted(c)) for c in kept], F.col("n_words 0").alias("n_words"),
-                        spans.alias("hit_spans"), ids.alias("hit_items"))
+        found = annotate(found, "text", fields, Benchmark([r["id"] for r in rows], [r["text"] for r in rows], k).find,
+                         keep=[c for c in found.columns if i < n_blocks - 1 or c != "text"])
+        spans, ids = F.col("spans"), F.col("items")
+        if i:
+            spans, ids = _merge(F.concat("hit_spans", spans)), F.array_sort(F.array_distinct(F.concat("hit_items", ids)))
+        found = found.withColumns({"hit_spans": spans, "hit_items": ids}).drop("spans", "items")
+    return found.select("document.*", *made)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, k: int = WINDOW, text: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from parkwatch.llm.labelled import MAX_LABELLED, held_out, labelled_documents
 from parkwatch.llm.storage import stored
-from parkwatch.llm.words import NOT_ALPHANUMERIC, Words, annotate, covered, mix, slices
+from parkwatch.llm.words import NOT_ALPHANUMERIC, Words, annotate, covered, mix, quoted, slices
 
 THRESHOLD = 0.3
 MAX_LEXICON = 5_000
@@ -141,11 +141,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
         rows = features(texts, lexicon)
         return [pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))]
 
-    measured = annotate(documents, text, [field], measure, keep)
-    fields = [f for f in measured.columns if f.lower() not in ("features", "score")]
+    # The caller's columns travel packed, so that none can clash with those made here.
+    kept = [F.col(quoted(c)) for c in (documents.columns if keep is None else keep) if c.lower() != "score"]
+    packed = documents.select(F.struct(*kept).alias("document"), F.col(quoted(text)).alias("text"))
+    measured = annotate(packed, "text", [field], measure, keep=["document"])
     seen = [r["label"] for r in known.select("label").distinct().collect()]
     if len(seen) < 2:
-        return measured.select(*fields, F.lit(float(seen[0]) if seen else None).cast("double").alias("score"))
+        return measured.select("document.*", F.lit(float(seen[0]) if seen else None).cast("double").alias("score"))
     sample = stored(annotate(known, "text", [field], measure, keep=["label", "teaches"])
                     .withColumn("features", array_to_vector("features")).withColumn("label", F.col("label").cast("double"))
                     .coalesce(4), "features")
@@ -154,8 +156,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     raw = vector_to_array("odds")[1]
     steps = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(
         trees.transform(sample.where("not teaches")).select("label", raw.alias("raw")))
-    judged = trees.transform(measured.select(*fields, array_to_vector("features").alias("features")))
-    return steps.transform(judged.select(*fields, raw.alias("raw"))).drop("raw")
+    judged = trees.transform(measured.select("document", array_to_vector("features").alias("features")))
+    return steps.transform(judged.select("document", raw.alias("raw"))).select("document.*", "score")
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:

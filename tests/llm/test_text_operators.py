@@ -188,6 +188,17 @@ def test_benchmark_windows(spark, documents, texts, block_chars):
         assert row.hit_items == sorted(str(i) for i in ids if i is not None)
 
 
+def test_benchmark_search_keeps_columns_of_any_name(spark):
+    names = ["document", "spans", "items", "searched text", "a.b"]
+    docs = spark.createDataFrame([("one two three", 1, 2, 3, 4, 5), (None, 6, 7, 8, 9, 10)], ["text", *names])
+    items = spark.createDataFrame([("x", "two three"), ("y", "one two"), ("z", "four")], ["item_id", "text"])
+    for block_chars in (100, 5):
+        found = decontaminate.find_benchmark(docs, items, k=2, block_chars=block_chars)
+        assert found.columns == ["text", *names, "n_words", "hit_spans", "hit_items"]
+        assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [
+            ("one two three", 1, 2, 3, 4, 5, 3, [(0, 3)], ["x", "y"]), (None, 6, 7, 8, 9, 10, 0, [], [])]
+
+
 def test_token_counts_match_the_best_segmentation(spark):
     pieces = {"▁a": -2.0, "b": -1.5, "ab": -2.5, "▁": -1.0, "a": -2.0, "bab": -2.2, "é": -3.0}
     counter = token_counts.UnigramCounter(pieces)
@@ -267,6 +278,15 @@ def test_held_out_accuracy(labelled, judge, label):
     assert nothing.where("score is not null").count() == 0 and nothing.count() == documents.count()
 
 
+def test_toxicity_keeps_columns_of_any_name(labelled):
+    docs, labels = labelled[0].drop("score"), labelled[1]
+    names = ["class", "raw", "odds", "margin", "features", "document", "label"]
+    named = docs.select("*", *[(F.col("doc_id") + i).alias(name) for i, name in enumerate(names)])
+    scored = toxicity.score_toxicity(named, labels)
+    assert scored.columns == [*named.columns, "score"]
+    assert scored.drop("score").exceptAll(named).isEmpty() and scored.where("score is not null").count() == docs.count()
+
+
 def test_rates_meet_the_targets(labelled):
     documents, labels = labelled
     rates = mixing.language_rates(documents, labels)
