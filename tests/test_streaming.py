@@ -182,6 +182,29 @@ def test_latest_forecast_table_survives_an_empty_first_batch(spark, tables_root,
     assert diff_rows(rows(spark.read.parquet(table).select(*expected.columns)), rows(expected)) == ""
 
 
+@pytest.mark.parametrize("rows_per_file", [None, 20])
+def test_streamed_windows_take_few_files_a_date(spark, scratch, monkeypatch, rows_per_file):
+    """The windows of a date come from every partition of the stream's state."""
+    import datetime as dt
+
+    from fixtures import ALL_FIVE, capture, captures_df, fallback_df, parking
+    from parkwatch.sources import sinks
+
+    if rows_per_file:
+        monkeypatch.setattr(sinks, "ROWS_PER_FILE", rows_per_file)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    taken = [dt.datetime(2024, 1, day, hour) for day in (1, 2, 3) for hour in range(14)]  # local days: 10:00 to 23:00
+    captures_df(spark, [capture(i, parking(ALL_FIVE), captured_at=at) for i, at in enumerate(taken)]).coalesce(1).write.parquet(src)
+    streams.running_occupancy_windows(spark, streams.read_captures_stream(spark, src), fallback_df(spark), out,
+                                      os.path.join(scratch, "ck"))
+    table = os.path.join(out, "occupancy_windows")
+    files = [len([f for f in os.listdir(os.path.join(table, date)) if f.endswith(".parquet")])
+             for date in os.listdir(table) if date.startswith("key_date=")]
+    assert len(files) == 3
+    assert all(1 < n <= 4 for n in files) if rows_per_file else files == [1, 1, 1]
+    assert spark.read.parquet(table).select("site", "car_park", "window_start").distinct().count() == 3 * 14 * 5
+
+
 def test_captures_are_replayed_in_landing_order(spark, scratch):
     import datetime as dt
 
