@@ -270,7 +270,11 @@ def forecast_accuracy_by_lead(traffic: DataFrame, observed: DataFrame) -> DataFr
     """
     ahead = traffic.where(F.col("hour").between(0, 23) & (F.col("retrieved_at") < at_hour(F.col("datestamp"), F.col("hour"))))
     # Partitioned as the join needs it, which also serves the versions: one shuffle of the forecasts.
-    versions = ahead.repartition(*KEY).groupBy(*KEY, "retrieved_at").agg(F.max("occupancy").alias("occupancy"))
+    # The last of a version's rows is found by sorting, which the join needs as well: nearly every row
+    # is a version of its own, so a hash table of them would take several times the memory.
+    following = F.lead("retrieved_at").over(Window.partitionBy(*KEY).orderBy("retrieved_at", "occupancy"))
+    versions = ahead.repartition(*KEY).withColumn("following", following) \
+        .where(F.col("following").isNull() | (F.col("following") > F.col("retrieved_at")))
     error = F.col("occupancy") - F.col("observed_ratio")
     return versions.join(observed.select(*KEY, "observed_ratio"), KEY) \
         .groupBy("site", F.datediff("datestamp", F.to_date("retrieved_at")).alias("lead_days")).agg(

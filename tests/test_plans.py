@@ -97,6 +97,9 @@ def test_forecast_errors_shuffle_the_forecasts_once(spark, tables_root, static_p
     versions = [s for s in re.findall(r"Exchange (hashpartitioning\([^\n]*)", text) if "datestamp" in s]
     assert len([s for s in versions if "REPARTITION_BY_COL" in s]) == 1
     assert "Scan parquet" in text and text.count("ReadSchema") == 2
+    # no hash table of all versions: they are sorted once, for the choice of versions and the join
+    assert not re.search(r"HashAggregate\(keys=\[site#\d+, datestamp#\d+, hour#\d+, retrieved_at#\d+", text)
+    assert len(re.findall(r"Sort \[site#\d+ [^\n]*hour#\d+ ASC[^\n]*retrieved_at", text)) == 1
 
 
 def test_compacted_forecasts_take_one_shuffle(spark, tables_root, static_plans):
